@@ -63,10 +63,14 @@ def register_view(spark: SparkSession, target: str, name: str = VIEW_NAME) -> Da
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide scratch folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide folder for job outputs: ``spark.checkpoint.dir``, else the warehouse.
+
+    Both are settings of the cluster and name storage that every executor
+    reaches; the library never picks a machine-local folder itself.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
+        d = spark.conf.get("spark.sql.warehouse.dir") + "/_beatwise"
     return d.rstrip("/")
 
 
