@@ -45,7 +45,7 @@ _STREET_FIELDS = [
 _OUTCOME_FIELDS = [("month", "date"), ("outcome_type", "string")]
 
 
-def merge_feeds(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+def merge_feeds(street: DataFrame, outcomes: DataFrame, with_outcome_flag: bool = False) -> DataFrame:
     """The merged crime table from typed street and outcome rows.
 
     ``street`` needs crime_id, month, districtName, crime_type, last_outcome,
@@ -57,7 +57,8 @@ def merge_feeds(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     Outcome ids without a street row add nothing.
 
     Both feeds go through a single aggregation keyed by crime_id, so the merge
-    costs one shuffle and no join.
+    costs one shuffle and no join. ``with_outcome_flag`` adds ``hasOutcome``,
+    true when some outcome row names the crime.
     """
     s = street.select(
         "crime_id",
@@ -71,6 +72,7 @@ def merge_feeds(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
     both = s.unionByName(o).where(F.col("crime_id").isNotNull())
     picked = both.groupBy("crime_id").agg(F.max("s").alias("s"), F.max("o").alias("o"))
+    flag = [F.col("o").isNotNull().alias("hasOutcome")] if with_outcome_flag else []
     return picked.where(F.col("s").isNotNull()).select(
         F.col("crime_id").alias("crimeId"),
         F.col("s.districtName").alias("districtName"),
@@ -80,4 +82,5 @@ def merge_feeds(street: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.when(F.col("o").isNotNull(), F.col("o.outcome_type"))
         .otherwise(F.col("s.last_outcome"))
         .alias("lastOutcome"),
+        *flag,
     )

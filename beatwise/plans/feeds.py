@@ -39,6 +39,11 @@ def merged_crimes(street_reports: DataFrame, outcome_reports: DataFrame) -> Data
     return merge_feeds(typed_street(street_reports), typed_outcomes(outcome_reports))
 
 
+def merged_crimes_flagged(street_reports: DataFrame, outcome_reports: DataFrame) -> DataFrame:
+    """The merged table plus ``hasOutcome``: whether any outcome row names the crime."""
+    return merge_feeds(typed_street(street_reports), typed_outcomes(outcome_reports), True)
+
+
 # Precedence of a crime's chosen street row: the merge's order, then the
 # remaining output columns so that rows tying on all of them are identical.
 CHOSEN_ORDER = [
