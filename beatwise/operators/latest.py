@@ -45,35 +45,46 @@ _STREET_FIELDS = [
 _OUTCOME_FIELDS = [("month", "date"), ("outcome_type", "string")]
 
 
-def merge_feeds(street: DataFrame, outcomes: DataFrame, with_outcome_flag: bool = False) -> DataFrame:
-    """The merged crime table from typed street and outcome rows.
+STREET_STATE = "struct<" + ", ".join(f"{n}: {t}" for n, t in _STREET_FIELDS) + ">"
+OUTCOME_STATE = "struct<" + ", ".join(f"{n}: {t}" for n, t in _OUTCOME_FIELDS) + ">"
+
+
+def feed_entries(street: DataFrame | None, outcomes: DataFrame | None) -> DataFrame:
+    """Both feeds as (crime_id, s, o) rows: a street row fills ``s``, an outcome row ``o``."""
+    parts = []
+    if street is not None:
+        parts.append(street.select(
+            "crime_id",
+            F.struct(*[F.col(n) for n, _ in _STREET_FIELDS]).alias("s"),
+            _null_struct(_OUTCOME_FIELDS).alias("o"),
+        ))
+    if outcomes is not None:
+        parts.append(outcomes.select(
+            "crime_id",
+            _null_struct(_STREET_FIELDS).alias("s"),
+            F.struct(*[F.col(n) for n, _ in _OUTCOME_FIELDS]).alias("o"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("crime_id").isNotNull())
+
+
+def merge_state(entries: DataFrame) -> DataFrame:
+    """(crime_id, s, o): the winning street row and outcome row of every crime id.
+
+    ``max`` is associative, so merging an earlier state with new entries
+    gives the same state as merging all entries at once; this is what makes
+    incremental and streamed updates exact.
+    """
+    return entries.groupBy("crime_id").agg(F.max("s").alias("s"), F.max("o").alias("o"))
 
-    ``street`` needs crime_id, month, districtName, crime_type, last_outcome,
-    latitude, longitude; ``outcomes`` needs crime_id, month, outcome_type.
-    One row per distinct non-NULL street crime_id. Its street values come from
-    the street row that ranks first by STREET_ORDER; ``lastOutcome`` is the
-    outcome_type of the outcome row that ranks first by OUTCOME_ORDER, even a
-    NULL one, or the street last_outcome when no outcome row names the id.
-    Outcome ids without a street row add nothing.
 
-    Both feeds go through a single aggregation keyed by crime_id, so the merge
-    costs one shuffle and no join. ``with_outcome_flag`` adds ``hasOutcome``,
-    true when some outcome row names the crime.
-    """
-    s = street.select(
-        "crime_id",
-        F.struct(*[F.col(n) for n, _ in _STREET_FIELDS]).alias("s"),
-        _null_struct(_OUTCOME_FIELDS).alias("o"),
-    )
-    o = outcomes.select(
-        "crime_id",
-        _null_struct(_STREET_FIELDS).alias("s"),
-        F.struct(*[F.col(n) for n, _ in _OUTCOME_FIELDS]).alias("o"),
-    )
-    both = s.unionByName(o).where(F.col("crime_id").isNotNull())
-    picked = both.groupBy("crime_id").agg(F.max("s").alias("s"), F.max("o").alias("o"))
+def state_to_table(state: DataFrame, with_outcome_flag: bool = False, keep_state: bool = False) -> DataFrame:
+    """The merged table's six columns from a merge state; ids without a street row drop out."""
     flag = [F.col("o").isNotNull().alias("hasOutcome")] if with_outcome_flag else []
-    return picked.where(F.col("s").isNotNull()).select(
+    kept = [F.col("s").alias("_street"), F.col("o").alias("_outcome")] if keep_state else []
+    return state.where(F.col("s").isNotNull()).select(
         F.col("crime_id").alias("crimeId"),
         F.col("s.districtName").alias("districtName"),
         F.col("s.latitude").alias("latitude"),
@@ -83,4 +94,25 @@ def merge_feeds(street: DataFrame, outcomes: DataFrame, with_outcome_flag: bool
         .otherwise(F.col("s.last_outcome"))
         .alias("lastOutcome"),
         *flag,
+        *kept,
     )
+
+
+def merge_feeds(street: DataFrame, outcomes: DataFrame, with_outcome_flag: bool = False,
+                keep_state: bool = False) -> DataFrame:
+    """The merged crime table from typed street and outcome rows.
+
+    ``street`` needs crime_id, month, districtName, crime_type, last_outcome,
+    latitude, longitude; ``outcomes`` needs crime_id, month, outcome_type.
+    One row per distinct non-NULL street crime_id. Its street values come from
+    the street row that ranks first by STREET_ORDER; ``lastOutcome`` is the
+    outcome_type of the outcome row that ranks first by OUTCOME_ORDER, even a
+    NULL one, or the street last_outcome when no outcome row names the id.
+    Outcome ids without a street row add nothing.
+
+    Both feeds go through a single aggregation keyed by crime_id, so the merge
+    costs one shuffle and no join. ``with_outcome_flag`` adds ``hasOutcome``,
+    true when some outcome row names the crime; ``keep_state`` adds the
+    winning rows as ``_street`` and ``_outcome`` for later incremental merges.
+    """
+    return state_to_table(merge_state(feed_entries(street, outcomes)), with_outcome_flag, keep_state)

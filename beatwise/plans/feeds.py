@@ -34,9 +34,13 @@ def typed_outcomes(outcome_reports: DataFrame) -> DataFrame:
     )
 
 
-def merged_crimes(street_reports: DataFrame, outcome_reports: DataFrame) -> DataFrame:
-    """One row per crime id of the street feed, with the winning outcome (see ``merge_feeds``)."""
-    return merge_feeds(typed_street(street_reports), typed_outcomes(outcome_reports))
+def merged_crimes(street_reports: DataFrame, outcome_reports: DataFrame, keep_state: bool = False) -> DataFrame:
+    """One row per crime id of the street feed, with the winning outcome (see ``merge_feeds``).
+
+    ``keep_state`` adds the winning rows (``_street``, ``_outcome``) that the
+    stored table keeps for incremental updates.
+    """
+    return merge_feeds(typed_street(street_reports), typed_outcomes(outcome_reports), keep_state=keep_state)
 
 
 def merged_crimes_flagged(street_reports: DataFrame, outcome_reports: DataFrame) -> DataFrame:

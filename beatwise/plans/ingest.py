@@ -84,29 +84,35 @@ def feeds_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_crimes(tables.street_reports(spark, data_dir), tables.outcome_reports(spark, data_dir))
 
 
+def feeds_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table with its winning rows, as the table store keeps it."""
+    return merged_crimes(
+        tables.street_reports(spark, data_dir), tables.outcome_reports(spark, data_dir), keep_state=True)
+
+
 def ingest_merged_crimes_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest the feeds under ``data_dir`` into ``target`` (written once) and read it back."""
     target = target or job_target(spark, "merged_crimes")
-    ingest(feeds_merged(spark, data_dir), target, "once")
+    ingest(feeds_stored(spark, data_dir), target, "once")
     return load_table(spark, target)
 
 
 def rebuild_merged_crimes_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the table at ``target`` with a fresh build from the current feeds."""
     target = target or job_target(spark, "merged_crimes")
-    ingest(feeds_merged(spark, data_dir), target, "rebuild")
+    ingest(feeds_stored(spark, data_dir), target, "rebuild")
     return load_table(spark, target)
 
 
 def resume_ingest_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Finish an ingest that was stopped: keep a complete table, rebuild an incomplete one."""
     target = target or job_target(spark, "merged_crimes")
-    ingest(feeds_merged(spark, data_dir), target, "resume")
+    ingest(feeds_stored(spark, data_dir), target, "resume")
     return load_table(spark, target)
 
 
 def load_crimes_view_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest if needed, then read the table back and register it as the view ``data``."""
     target = target or job_target(spark, "merged_crimes")
-    ingest(feeds_merged(spark, data_dir), target, "resume")
+    ingest(feeds_stored(spark, data_dir), target, "resume")
     return register_view(spark, target)

@@ -74,3 +74,15 @@ def typed_csv_schema(columns: list[str]) -> T.StructType:
         [T.StructField("file_name", _S), T.StructField("line_no", T.LongType())]
         + [T.StructField(c, kinds.get(c, _S)) for c in columns]
     )
+
+# The winning rows kept beside the merged columns, so later deliveries merge exactly.
+STREET_STATE = T.StructType([
+    T.StructField("month", T.DateType()), T.StructField("districtName", _S),
+    T.StructField("crime_type", _S), T.StructField("last_outcome", _S),
+    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
+])
+OUTCOME_STATE = T.StructType([T.StructField("month", T.DateType()), T.StructField("outcome_type", _S)])
+STORED = T.StructType(
+    MERGED.fields
+    + [T.StructField("_street", STREET_STATE), T.StructField("_outcome", OUTCOME_STATE)]
+)

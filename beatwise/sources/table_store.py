@@ -2,7 +2,7 @@
 
 Layout under the table root::
 
-    <root>/<build-id>/districtName=<value>/part-*.parquet   data, one folder per build
+    <root>/build=<id>/districtName=<value>/part-*.parquet   data, one folder per build
     <root>/_commits/<version>.json                          one file per commit
 
 A build is written by one Spark job. Only after that job has committed (Spark
@@ -114,7 +114,8 @@ def table_state(spark: SparkSession, root: str) -> str:
 
 
 def new_build_id() -> str:
-    return f"build-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    """A new build folder name; 'build=<id>' keeps every data path in key=value form."""
+    return f"build={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
 def write_build(df: DataFrame, root: str, build_id: str) -> list[str]:
@@ -137,6 +138,14 @@ def write_build(df: DataFrame, root: str, build_id: str) -> list[str]:
     return sorted(n for n in fs.list_names(build_id) if n.startswith(f"{PARTITION_COLUMN}="))
 
 
+def folder_district(folder: str) -> str:
+    """The district a partition folder holds ('districtName=a%20b' -> 'a b'; the NULL folder -> '')."""
+    from urllib.parse import unquote
+
+    value = folder.split("=", 1)[1]
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
+
 def commit(spark: SparkSession, root: str, partitions: dict[str, str], applied_files: list[str]) -> Commit:
     """Record a new version of the table. Fails if another writer took the version first."""
     fs = _FS(spark, root)
@@ -146,21 +155,26 @@ def commit(spark: SparkSession, root: str, partitions: dict[str, str], applied_f
     return c
 
 
-def read_table(spark: SparkSession, root: str, commit_: Commit | None = None) -> DataFrame:
-    """The table as of its newest commit (or the given one), in the merged column order.
-
-    Spark stores the district '' as its NULL partition; it comes back as ''.
-    """
+def _read(spark: SparkSession, root: str, schema, commit_: Commit | None) -> DataFrame:
     c = commit_ or latest_commit(spark, root)
     if c is None:
         raise IncompleteTableError(f"no completed build at {root}")
     base = root.rstrip("/")
     if not c.partitions:
-        return spark.createDataFrame([], schemas.MERGED)
+        return spark.createDataFrame([], schema)
     paths = [f"{base}/{build}/{folder}" for folder, build in sorted(c.partitions.items())]
-    df = spark.read.schema(schemas.MERGED).option("basePath", base).parquet(*paths)
-    return df.select(
-        "crimeId",
-        F.coalesce(F.col(PARTITION_COLUMN), F.lit("")).alias(PARTITION_COLUMN),
-        "latitude", "longitude", "crimeType", "lastOutcome",
-    )
+    df = spark.read.schema(schema).option("basePath", base).parquet(*paths)
+    return df.withColumn(PARTITION_COLUMN, F.coalesce(F.col(PARTITION_COLUMN), F.lit("")))
+
+
+def read_table(spark: SparkSession, root: str, commit_: Commit | None = None) -> DataFrame:
+    """The table as of its newest commit (or the given one), in the merged column order.
+
+    Spark stores the district '' as its NULL partition; it comes back as ''.
+    """
+    return _read(spark, root, schemas.MERGED, commit_).select(*schemas.MERGED_COLUMNS)
+
+
+def read_stored(spark: SparkSession, root: str, commit_: Commit | None = None) -> DataFrame:
+    """All stored columns: the merged columns plus the winning rows ``_street`` and ``_outcome``."""
+    return _read(spark, root, schemas.STORED, commit_).select(*schemas.STORED.fieldNames())
