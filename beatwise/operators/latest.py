@@ -80,13 +80,26 @@ def merge_state(entries: DataFrame) -> DataFrame:
     return entries.groupBy("crime_id").agg(F.max("s").alias("s"), F.max("o").alias("o"))
 
 
+# District value under which a stored table keeps outcome state of ids that
+# have no street row yet. No real district name contains '/', because names
+# come from the last part of a file path.
+PENDING_DISTRICT = "/pending"
+
+
 def state_to_table(state: DataFrame, with_outcome_flag: bool = False, keep_state: bool = False) -> DataFrame:
-    """The merged table's six columns from a merge state; ids without a street row drop out."""
+    """The merged table's six columns from a merge state.
+
+    Ids without a street row drop out, unless ``keep_state``: then they are
+    kept with districtName PENDING_DISTRICT, so a street row arriving later
+    still meets the outcome rows that came before it.
+    """
     flag = [F.col("o").isNotNull().alias("hasOutcome")] if with_outcome_flag else []
     kept = [F.col("s").alias("_street"), F.col("o").alias("_outcome")] if keep_state else []
-    return state.where(F.col("s").isNotNull()).select(
+    rows = state if keep_state else state.where(F.col("s").isNotNull())
+    district = F.when(F.col("s").isNull(), F.lit(PENDING_DISTRICT)).otherwise(F.col("s.districtName"))
+    return rows.select(
         F.col("crime_id").alias("crimeId"),
-        F.col("s.districtName").alias("districtName"),
+        district.alias("districtName"),
         F.col("s.latitude").alias("latitude"),
         F.col("s.longitude").alias("longitude"),
         F.col("s.crime_type").alias("crimeType"),

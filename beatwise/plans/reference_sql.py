@@ -11,6 +11,12 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
+STREAMING = HERE.parent / "streaming"
+
+
+def _path(name: str) -> Path:
+    p = HERE / f"{name}.sql"
+    return p if p.exists() else STREAMING / f"{name}.sql"
 
 
 def _needs(text: str) -> list[str]:
@@ -21,7 +27,7 @@ def _needs(text: str) -> list[str]:
 
 
 def _collect(name: str, seen: list[str]) -> None:
-    for dep in _needs((HERE / f"{name}.sql").read_text()):
+    for dep in _needs(_path(name).read_text()):
         if dep not in seen:
             _collect(dep, seen)
             seen.append(dep)
@@ -29,16 +35,16 @@ def _collect(name: str, seen: list[str]) -> None:
 
 def reference_sql(name: str) -> str:
     """The SQL text of ``<name>.sql`` with its dependencies inlined as CTEs."""
-    body = (HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    body = _path(name).read_text().strip().rstrip(";")
     deps: list[str] = []
     _collect(name, deps)
     if not deps:
         return body
     ctes = ",\n".join(
-        f"{d} AS (\n{(HERE / f'{d}.sql').read_text().strip().rstrip(';')}\n)" for d in deps
+        f"{d} AS (\n{_path(d).read_text().strip().rstrip(';')}\n)" for d in deps
     )
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+    return sorted(p.stem for p in [*HERE.glob("*.sql"), *STREAMING.glob("*.sql")])

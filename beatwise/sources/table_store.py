@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from beatwise import schemas
 
 PARTITION_COLUMN = "districtName"
+# Partition of outcome state for ids without a street row yet (see operators.latest).
+PENDING_DISTRICT = "/pending"
 COMMITS = "_commits"
 
 
@@ -155,14 +157,15 @@ def commit(spark: SparkSession, root: str, partitions: dict[str, str], applied_f
     return c
 
 
-def _read(spark: SparkSession, root: str, schema, commit_: Commit | None) -> DataFrame:
+def _read(spark: SparkSession, root: str, schema, commit_: Commit | None, pending: bool) -> DataFrame:
     c = commit_ or latest_commit(spark, root)
     if c is None:
         raise IncompleteTableError(f"no completed build at {root}")
     base = root.rstrip("/")
-    if not c.partitions:
+    parts = {f: b for f, b in c.partitions.items() if pending or folder_district(f) != PENDING_DISTRICT}
+    if not parts:
         return spark.createDataFrame([], schema)
-    paths = [f"{base}/{build}/{folder}" for folder, build in sorted(c.partitions.items())]
+    paths = [f"{base}/{build}/{folder}" for folder, build in sorted(parts.items())]
     df = spark.read.schema(schema).option("basePath", base).parquet(*paths)
     return df.withColumn(PARTITION_COLUMN, F.coalesce(F.col(PARTITION_COLUMN), F.lit("")))
 
@@ -172,9 +175,9 @@ def read_table(spark: SparkSession, root: str, commit_: Commit | None = None) ->
 
     Spark stores the district '' as its NULL partition; it comes back as ''.
     """
-    return _read(spark, root, schemas.MERGED, commit_).select(*schemas.MERGED_COLUMNS)
+    return _read(spark, root, schemas.MERGED, commit_, False).select(*schemas.MERGED_COLUMNS)
 
 
 def read_stored(spark: SparkSession, root: str, commit_: Commit | None = None) -> DataFrame:
-    """All stored columns: the merged columns plus the winning rows ``_street`` and ``_outcome``."""
-    return _read(spark, root, schemas.STORED, commit_).select(*schemas.STORED.fieldNames())
+    """All stored columns, pending outcome state included: merged columns plus ``_street``, ``_outcome``."""
+    return _read(spark, root, schemas.STORED, commit_, True).select(*schemas.STORED.fieldNames())
