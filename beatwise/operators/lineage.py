@@ -8,30 +8,24 @@ from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(spark) -> str | None:
-    """The session's ``spark.checkpoint.dir`` (also applied to the SparkContext if it lacks one)."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    """The session's checkpoint folder: ``spark.checkpoint.dir`` or the SparkContext's."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` materialized, with a plan that starts from stored data.
+    """``df`` computed once and written as Parquet, read back with a plan that starts from storage.
 
-    Uses a reliable checkpoint in ``spark.checkpoint.dir``; without one, the
-    rows are written as Parquet under the cluster's shared job folder. Never
-    a local checkpoint, so a lost executor cannot lose the data.
+    The table goes to the cluster's checkpoint folder (``spark.checkpoint.dir``,
+    else the shared job folder), never to a machine-local place, so a lost
+    executor cannot lose it; it is computed once, unlike an RDD checkpoint of
+    an unpersisted plan.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    from beatwise.plans.ingest import shared_dir
+    base = checkpoint_dir(spark)
+    if not base:
+        from beatwise.plans.ingest import shared_dir
 
-    path = f"{shared_dir(spark)}/lineage/{uuid.uuid4().hex}"
+        base = shared_dir(spark)
+    path = f"{base.rstrip('/')}/beatwise-lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwise.functions.geo import EARTH_RADIUS_KM, haversine_km
+from beatwise.operators.lineage import cut_lineage
 
 # Grid cell sizes in degrees, finest first; a final 180-degree grid is always added.
 DEFAULT_LEVELS = (0.05, 0.5, 5.0)
@@ -70,40 +71,47 @@ def nearest_site(
     point_coords: Sequence[str] = ("latitude", "longitude"),
     site_coords: Sequence[str] = ("centroid_lat", "centroid_lon"),
     levels: Sequence[float] = DEFAULT_LEVELS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """(point_id, nearest_site, distance_km) for every point with coordinates, exactly.
+    """(point_id, *carry, nearest_site, distance_km) for every point with coordinates, exactly.
 
     Point latitudes must lie within -90..90; ``point_id`` must be unique.
-    Sites with NULL coordinates are ignored.
+    ``carry`` columns of the points ride along unchanged. Sites with NULL
+    coordinates are ignored.
     """
     plat, plon = point_coords
     slat, slon = site_coords
     pts = points.where(F.col(plat).isNotNull() & F.col(plon).isNotNull()).select(
         F.col(point_id).alias("_pid"), F.col(plat).alias("_plat"), F.col(plon).alias("_plon"),
-        _wrapped_lon(F.col(plon)).alias("_pwlon"))
+        _wrapped_lon(F.col(plon)).alias("_pwlon"), *carry)
+    keys = ["_pid", "_plat", "_plon", "_pwlon", *carry]
     sts = sites.where(F.col(slat).isNotNull() & F.col(slon).isNotNull()).select(
         F.col(site_id).alias("_sid"), F.col(slat).alias("_slat"), F.col(slon).alias("_slon"),
         _wrapped_lon(F.col(slon)).alias("_swlon"))
 
     found: list[DataFrame] = []
     remaining = pts
-    for size in [*levels, _WHOLE_GLOBE]:
+    for i, size in enumerate([*levels, _WHOLE_GLOBE]):
+        if i > 0 and not remaining.take(1):
+            break
         keyed = remaining.select(
             "*", _cell(F.col("_plat"), size).alias("_cy"), _cell(F.col("_pwlon"), size).alias("_cx"))
         cand = keyed.join(_sites_by_block(sts, size), ["_cy", "_cx"], "left").select(
-            "_pid", "_plat", "_plon", "_pwlon", "_sid",
+            *keys, "_sid",
             haversine_km(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon")).alias("_d"))
-        best = cand.groupBy("_pid", "_plat", "_plon", "_pwlon").agg(
+        best = cand.groupBy(*keys).agg(
             F.min(F.when(F.col("_sid").isNotNull(), F.struct("_d", "_sid"))).alias("_b"))
         if size == _WHOLE_GLOBE:
             settled = F.lit(True)
         else:
             settled = F.coalesce(F.col("_b._d") < _block_bound_km(F.col("_plat"), F.col("_pwlon"), size),
                                  F.lit(False))
-        flagged = best.withColumn("_ok", settled)
+        # Materialize each level once: the settled points and the rest both come from it.
+        flagged = cut_lineage(best.withColumn("_ok", settled))
         found.append(flagged.where("_ok").select(
-            F.col("_pid"), F.col("_b._sid").alias("_sid"), F.col("_b._d").alias("_d")))
-        remaining = flagged.where(~F.col("_ok")).select("_pid", "_plat", "_plon", "_pwlon")
+            "_pid", *carry, F.col("_b._sid").alias("_sid"), F.col("_b._d").alias("_d")))
+        remaining = flagged.where(~F.col("_ok")).select(*keys)
     result = reduce(DataFrame.unionByName, found)
     return result.select(
-        F.col("_pid").alias(point_id), F.col("_sid").alias("nearest_site"), F.col("_d").alias("distance_km"))
+        F.col("_pid").alias(point_id), *carry, F.col("_sid").alias("nearest_site"),
+        F.col("_d").alias("distance_km"))

@@ -55,7 +55,7 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
     The draw depends only on the key and the seed, so a recomputed partition
     (after a lost executor, say) keeps exactly the same rows.
     """
-    u = (F.xxhash64(F.lit(seed), F.col(key)) & F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(2.0 ** 63)
+    u = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(2.0 ** 63)
     return df.where(u < F.lit(fraction))
 
 

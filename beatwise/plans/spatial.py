@@ -34,9 +34,10 @@ def coordinates_outside_area_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def nearest_area_assignment(chosen: DataFrame, areas: DataFrame) -> DataFrame:
     """Each located crime's nearest area centroid, its distance, and whether it is the filed area."""
-    pts = _located(chosen).where(F.col("latitude").between(-90.0, 90.0))
-    nearest = nearest_site(pts, areas, "crime_id", "lsoa_code")
-    return nearest.join(pts.select("crime_id", F.col("lsoa_code").alias("filed")), "crime_id").select(
+    pts = _located(chosen).where(F.col("latitude").between(-90.0, 90.0)).withColumnRenamed(
+        "lsoa_code", "filed")
+    nearest = nearest_site(pts, areas, "crime_id", "lsoa_code", carry=["filed"])
+    return nearest.select(
         "crime_id",
         F.col("nearest_site").alias("nearest_lsoa_code"),
         "distance_km",
