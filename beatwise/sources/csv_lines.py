@@ -22,10 +22,12 @@ from beatwise import schemas
 from beatwise.functions.parsing import parse_coordinate, parse_month
 
 # One field: a quoted part (closed) plus any text up to the next comma, or
-# unquoted text not starting with a quote, or nothing.
-_FIELD = r'(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|)'
+# unquoted text not starting with a quote, or nothing. Loops run over
+# character classes, not groups, so long fields never deepen the regex stack.
+_QUOTED_PART = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED_PART}[^,]*+|[^",][^,]*+|)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
-_QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
+_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 STREET_SUFFIX = "-street.csv"
 OUTCOME_SUFFIX = "-outcomes.csv"
@@ -33,7 +35,7 @@ OUTCOME_SUFFIX = "-outcomes.csv"
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^﻿", "")
+    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
 
 
 def split_fields(line: Column) -> Column:
