@@ -116,3 +116,13 @@ def load_crimes_view_job(spark: SparkSession, data_dir: str, target: str | None
     target = target or job_target(spark, "merged_crimes")
     ingest(feeds_stored(spark, data_dir), target, "resume")
     return register_view(spark, target)
+
+
+def csv_ingest_job(spark: SparkSession, csv_root: str, target: str | None = None) -> DataFrame:
+    """Ingest monthly CSV files under ``csv_root`` (``*/*-street.csv``, ``*/*-outcomes.csv``) and read back."""
+    from beatwise.sources.csv_files import scan_outcome_csv, scan_street_csv
+
+    target = target or job_target(spark, "merged_crimes")
+    stored = merged_crimes(scan_street_csv(spark, csv_root), scan_outcome_csv(spark, csv_root), keep_state=True)
+    ingest(stored, target, "once")
+    return load_table(spark, target)

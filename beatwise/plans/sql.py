@@ -52,3 +52,15 @@ def adhoc_sql_query_job(
 def adhoc_district_counts_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The documented example query over ``data``: districtName, crime_count."""
     return adhoc_sql_query_job(spark, data_dir, DISTRICT_COUNTS_SQL, target)
+
+
+def sql_parameterized_top_cells_job(
+    spark: SparkSession, data_dir: str, district: str = "kestmoor metropolitan", top: int = 3,
+    target: str | None = None,
+) -> DataFrame:
+    """The busiest-cells report as SQL over ``data``, with the table, district and limit bound."""
+    from beatwise.operators.ranking import check_top
+
+    ingest.load_crimes_view_job(spark, data_dir, target)
+    return run_sql(spark, TOP_CELLS_SQL, {"table": ingest.VIEW_NAME, "district": district,
+                                          "top": check_top(top)})

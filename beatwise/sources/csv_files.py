@@ -20,6 +20,7 @@ def _scan(spark: SparkSession, root: str, suffix: str, schema) -> DataFrame:
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .option("multiLine", False)
         .csv(path)
     )
