@@ -36,11 +36,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = hooked.join(
             hooked.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left"
         ).select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        new = cut_lineage(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        # The round's labels are written with a flag saying whether each one moved,
+        # so checking for a fixed point is a scan of what was just written.
+        flagged = jumped.join(labels.withColumnRenamed("label", "old"), "id").select(
+            "id", "label", (F.col("label") != F.col("old")).alias("moved"))
+        written = cut_lineage(flagged)
+        labels = written.select("id", "label")
+        if not written.where("moved").take(1):
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")

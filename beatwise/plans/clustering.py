@@ -96,7 +96,8 @@ def district_mix_clusters(merged: DataFrame, k: int = 4, seed: int = 7) -> DataF
     shares = wide.select("districtName", *[(F.col(f"`{t}`") / total).alias(f"s{i}") for i, t in enumerate(types)])
     features = VectorAssembler(inputCols=[f"s{i}" for i in range(len(types))], outputCol="features").transform(shares)
     n = features.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    model = KMeans(k=max(1, min(k, n)), seed=seed, initMode="random", featuresCol="features",
+                   predictionCol="cluster").fit(features)
     return model.transform(features).select("districtName", F.col("cluster").cast("int").alias("cluster"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.operators.lineage import cut_lineage
-from beatwise.plans.feeds import chosen_street_rows, merged_crimes
+from beatwise.plans.feeds import CHOSEN_ORDER, typed_outcomes, typed_street
 from beatwise.plans.timeseries import crimes_by_month, monthly_grid
 from beatwise.sources import tables
 
@@ -33,15 +33,28 @@ CANDIDATE_FEATURES = [
 
 
 def outcome_examples(street_reports: DataFrame, outcome_reports: DataFrame) -> DataFrame:
-    """Merged crimes with a lastOutcome, joined to their chosen street row's features."""
-    merged = merged_crimes(street_reports, outcome_reports).where(F.col("lastOutcome").isNotNull())
-    chosen = chosen_street_rows(street_reports).select(
-        F.col("crime_id").alias("crimeId"), "crime_type", "districtName", "lsoa_code",
-        F.month("month").alias("calendar_month"), F.year("month").alias("year"),
-        (F.year("month") * 12 + F.month("month")).alias("month_index"))
-    return merged.select("crimeId", F.col("lastOutcome").alias("label")).join(
-        chosen, "crimeId").select("crimeId", "label", "crime_type", F.col("districtName"), "lsoa_code",
-                                  "calendar_month", "year", "month_index")
+    """Merged crimes with a lastOutcome, with features of their chosen street row.
+
+    One aggregation by crime_id gives both: the chosen street row's order
+    starts with the merge's order, so its leading fields are the merge
+    winner's, and the winning outcome row decides the label as in the merge.
+    """
+    s = typed_street(street_reports).select(
+        "crime_id", F.struct(*[F.col(c) for c in CHOSEN_ORDER]).alias("s"),
+        F.lit(None).cast("struct<month: date, outcome_type: string>").alias("o"))
+    o = typed_outcomes(outcome_reports).select(
+        "crime_id", F.lit(None).cast(s.schema["s"].dataType).alias("s"),
+        F.struct("month", "outcome_type").alias("o"))
+    per_id = s.unionByName(o).where(F.col("crime_id").isNotNull()).groupBy("crime_id").agg(
+        F.max("s").alias("s"), F.max("o").alias("o"))
+    label = F.when(F.col("o").isNotNull(), F.col("o.outcome_type")).otherwise(F.col("s.last_outcome"))
+    month = F.col("s.month")
+    return per_id.where(F.col("s").isNotNull()).select(
+        F.col("crime_id").alias("crimeId"), label.alias("label"), F.col("s.crime_type").alias("crime_type"),
+        F.col("s.districtName").alias("districtName"), F.col("s.lsoa_code").alias("lsoa_code"),
+        F.month(month).alias("calendar_month"), F.year(month).alias("year"),
+        (F.year(month) * 12 + F.month(month)).alias("month_index"),
+    ).where(F.col("label").isNotNull())
 
 
 def _modes(train: DataFrame, features: list[str], name: str) -> DataFrame:
@@ -77,6 +90,49 @@ def _with_fallback(pred: DataFrame, train: DataFrame) -> DataFrame:
     return pred.withColumn("predicted", F.coalesce("predicted", F.lit(top[0] if top else None)))
 
 
+MIN_SUPPORTS = (1, 10)
+
+
+def _key(features: list[str]):
+    """One text key for a combination of feature values (NULL kept apart from every value)."""
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(f).cast("string"), F.lit("\u0000")) for f in features])
+
+
+def _keyed(df: DataFrame) -> DataFrame:
+    """Each example once per candidate feature set: (crimeId, label, type_key, cand, key)."""
+    keys = F.array(*[F.struct(F.lit(i).alias("cand"), _key(f).alias("key"))
+                     for i, f in enumerate(CANDIDATE_FEATURES)])
+    return df.select("crimeId", "label", _key(["crime_type"]).alias("type_key"), F.explode(keys).alias("k")).select(
+        "crimeId", "label", "type_key", "k.cand", "k.key")
+
+
+def _candidate_scores(fit: DataFrame, val: DataFrame) -> list[tuple]:
+    """Validation accuracy of every candidate model, from one aggregation over all candidates at once.
+
+    Returns (accuracy, -number of features, features, min_support) tuples.
+    """
+    counts = _keyed(fit).groupBy("cand", "key", "label").agg(F.count(F.lit(1)).alias("n"))
+    modes = counts.groupBy("cand", "key").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("label"))).alias("b"), F.sum("n").alias("support")
+    ).select("cand", "key", F.col("b.label").alias("p_fine"), "support")
+    type_cand = CANDIDATE_FEATURES.index(["crime_type"])
+    by_type = modes.where(F.col("cand") == type_cand).select(
+        F.col("key").alias("type_key"), F.col("p_fine").alias("p_type"))
+    scored = _keyed(val).join(modes, ["cand", "key"], "left").join(by_type, "type_key", "left")
+    hits = [
+        F.avg(F.coalesce((F.when(F.col("support") >= ms, F.col("p_fine")).otherwise(F.col("p_type"))
+                          == F.col("label")).cast("double"), F.lit(0.0))).alias(f"acc{ms}")
+        for ms in MIN_SUPPORTS
+    ]
+    rows = scored.groupBy("cand").agg(*hits).collect()
+    out = []
+    for r in rows:
+        features = CANDIDATE_FEATURES[r["cand"]]
+        for ms in MIN_SUPPORTS:
+            out.append((r[f"acc{ms}"] or 0.0, -len(features), features, ms))
+    return out
+
+
 def outcome_category_classifier(examples: DataFrame, holdout_prefix: str = "f") -> DataFrame:
     """Predicted last outcome for every held-out crime (crimeId starting with ``holdout_prefix``)."""
     examples = cut_lineage(examples)
@@ -86,14 +142,7 @@ def outcome_category_classifier(examples: DataFrame, holdout_prefix: str = "f")
     # Model selection on a validation slice of the training data (ids starting with 'e').
     fit = train.where(~F.col("crimeId").startswith("e"))
     val = train.where(F.col("crimeId").startswith("e"))
-    scores = []
-    for features in CANDIDATE_FEATURES:
-        for min_support in (1, 10):
-            p = _predict(fit, val, features, min_support)
-            acc = p.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0] or 0.0
-            scores.append((acc, -len(features), features, min_support))
-            if features == ["crime_type"]:
-                break
+    scores = _candidate_scores(fit, val)
     scores.sort(key=lambda s: (s[0], s[1]), reverse=True)
     _, _, features, min_support = scores[0]
     pred = _predict(train, holdout, features, min_support)
