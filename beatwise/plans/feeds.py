@@ -73,8 +73,3 @@ def chosen_street_rows(street_reports: DataFrame, extra: tuple[str, ...] = ()) -
 def chosen_outcome_rows(outcome_reports: DataFrame) -> DataFrame:
     """One outcome row per non-NULL crime_id: latest month, then greatest outcome text."""
     return latest_per_key(typed_outcomes(outcome_reports), "crime_id", ["month", "outcome_type"])
-
-
-def street_has_id(street_reports: DataFrame) -> DataFrame:
-    """Distinct non-NULL crime ids of the street feed (for semi and anti joins)."""
-    return street_reports.where(F.col("crime_id").isNotNull()).select("crime_id").distinct()
