@@ -88,8 +88,9 @@ def district_mix_clusters(merged: DataFrame, k: int = 4, seed: int = 7) -> DataF
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    counts = merged.groupBy("districtName", F.coalesce("crimeType", F.lit("(none)")).alias("t")).agg(
-        F.count(F.lit(1)).alias("n"))
+    # One row per (district, type): computed once, then read by the pivot, the fit and the labels.
+    counts = cut_lineage(merged.groupBy("districtName", F.coalesce("crimeType", F.lit("(none)")).alias("t")).agg(
+        F.count(F.lit(1)).alias("n")))
     wide = counts.groupBy("districtName").pivot("t").agg(F.first("n")).na.fill(0)
     types = [c for c in wide.columns if c != "districtName"]
     total = sum((F.col(f"`{t}`") for t in types), F.lit(0))
