@@ -28,10 +28,12 @@ def _stored_entries(stored: DataFrame) -> DataFrame:
 
 
 def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, applied_files: list[str],
-                   only_changed_outcomes: bool = False) -> table_store.Commit:
+                   only_changed_outcomes: bool = False,
+                   stream_batch: tuple[str, int] | None = None) -> table_store.Commit:
     """Merge (crime_id, s, o) entries into the table at ``target`` and commit the result.
 
     Only districts holding an affected crime (before or after) are rewritten.
+    ``stream_batch`` (name, epoch) records the micro-batch applied, in the same commit.
     With ``only_changed_outcomes``, crimes whose winning outcome row stays the
     same are left out of the rewrite.
     """
@@ -54,8 +56,11 @@ def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, applied
         .distinct().collect()
     )
     applied = sorted(set(current.applied_files) | set(applied_files))
+    streams = dict(current.streams)
+    if stream_batch is not None:
+        streams[stream_batch[0]] = stream_batch[1]
     if not districts:
-        return table_store.commit(spark, target, current.partitions, applied)
+        return table_store.commit(spark, target, current.partitions, applied, streams)
     in_scope = F.col("districtName").isin(districts)
     kept = stored.where(in_scope).join(changed_ids, "crimeId", "left_anti")
     rewritten = kept.unionByName(new_rows.where(in_scope))
@@ -65,7 +70,7 @@ def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, applied
     partitions = {f: b for f, b in current.partitions.items()
                   if table_store.folder_district(f) not in affected}
     partitions.update({f: build for f in folders})
-    return table_store.commit(spark, target, partitions, applied)
+    return table_store.commit(spark, target, partitions, applied, streams)
 
 
 def _new_deliveries(lines: DataFrame, applied: list[str]) -> DataFrame:

@@ -45,11 +45,12 @@ class Commit:
     version: int
     partitions: dict[str, str]  # district folder name -> build id holding it
     applied_files: list[str] = field(default_factory=list)
+    streams: dict[str, int] = field(default_factory=dict)  # stream name -> last applied micro-batch
 
     def to_json(self) -> str:
         return json.dumps(
             {"version": self.version, "partitions": self.partitions,
-             "applied_files": self.applied_files},
+             "applied_files": self.applied_files, "streams": self.streams},
             sort_keys=True,
         )
 
@@ -104,7 +105,7 @@ def latest_commit(spark: SparkSession, root: str) -> Commit | None:
     if not versions:
         return None
     doc = json.loads(fs.read_text(COMMITS, f"{versions[-1]:020d}.json"))
-    return Commit(doc["version"], doc["partitions"], doc.get("applied_files", []))
+    return Commit(doc["version"], doc["partitions"], doc.get("applied_files", []), doc.get("streams", {}))
 
 
 def table_state(spark: SparkSession, root: str) -> str:
@@ -148,11 +149,13 @@ def folder_district(folder: str) -> str:
     return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
-def commit(spark: SparkSession, root: str, partitions: dict[str, str], applied_files: list[str]) -> Commit:
+def commit(spark: SparkSession, root: str, partitions: dict[str, str], applied_files: list[str],
+           streams: dict[str, int] | None = None) -> Commit:
     """Record a new version of the table. Fails if another writer took the version first."""
     fs = _FS(spark, root)
     versions = _versions(fs)
-    c = Commit((versions[-1] + 1) if versions else 1, dict(sorted(partitions.items())), sorted(set(applied_files)))
+    c = Commit((versions[-1] + 1) if versions else 1, dict(sorted(partitions.items())), sorted(set(applied_files)),
+               dict(sorted((streams or {}).items())))
     fs.create_text(c.to_json(), COMMITS, f"{c.version:020d}.json")
     return c
 

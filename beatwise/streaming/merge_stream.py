@@ -5,8 +5,8 @@ source over a landing folder). Each micro-batch is turned into merge entries
 and applied with the same max-merge upsert as batch deliveries, through
 ``foreachBatch``. Because the merge is a ``max`` over rows, applying a batch
 again after a restart gives the same table, and the order in which rows
-arrive never changes the result. Each applied batch is also recorded in the
-table's commit (``stream:<name>:<epoch>``), so a replayed batch is skipped.
+arrive never changes the result. The last applied micro-batch of each stream
+is recorded in the same commit as its data, so a replayed batch is skipped.
 Offsets and progress live in the query's checkpoint location.
 """
 
@@ -39,14 +39,13 @@ def merge_entries_stream(street_stream: DataFrame | None, outcome_stream: DataFr
 def _apply_batch(target: str, name: str):
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        marker = f"stream:{name}:{epoch}"
         current = table_store.latest_commit(spark, target)
-        if current is not None and marker in current.applied_files:
+        if current is not None and current.streams.get(name, -1) >= epoch:
             return
         # Cache the micro-batch: the upsert reads it twice (its ids and its rows).
         cached = batch.select("crime_id", "s", "o").persist()
         try:
-            upsert_entries(spark, target, cached, [marker])
+            upsert_entries(spark, target, cached, [], stream_batch=(name, epoch))
         finally:
             cached.unpersist()
 
