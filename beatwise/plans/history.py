@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.parsing import district_from_file, month_start, parse_coordinate, parse_month
 from beatwise.plans.feeds import chosen_street_rows
-from beatwise.plans.timeseries import nearest_rank
+from beatwise.plans.timeseries import nearest_ranks
 from beatwise.sources import tables
 
 _ENTRY = "struct<month_null: boolean, month: date, type_null: boolean, outcome_type: string>"
@@ -112,15 +112,14 @@ def months_to_first_outcome(delays: DataFrame) -> DataFrame:
     crimes of a type.
     """
     values = delays.groupBy("crime_type", "delay").agg(F.count(F.lit(1)).alias("k"))
-    stats = values.groupBy("crime_type").agg(
+    stats = nearest_ranks(values, ["crime_type"], "delay", "k", {"median_delay": 0.5}, (
         F.sum("k").cast("bigint").alias("crimes"),
         F.min("delay").alias("min_delay"),
         F.max("delay").alias("max_delay"),
         (F.sum(F.col("delay") * F.col("k")) / F.sum("k")).alias("mean_delay"),
-    )
-    median = nearest_rank(values, ["crime_type"], "delay", "k", 0.5, "median_delay")
-    return stats.join(median, stats["crime_type"].eqNullSafe(median["crime_type"])).select(
-        stats["crime_type"], "crimes", F.col("min_delay").cast("int").alias("min_delay"),
+    ))
+    return stats.select(
+        "crime_type", "crimes", F.col("min_delay").cast("int").alias("min_delay"),
         F.col("median_delay").cast("int").alias("median_delay"),
         F.col("max_delay").cast("int").alias("max_delay"), "mean_delay",
     )

@@ -202,6 +202,7 @@ def monthly_count_forecast(grid: DataFrame, target_year: int = 2023) -> DataFram
 
 
 def monthly_count_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = monthly_grid(crimes_by_month(tables.street_reports(spark, data_dir)))
+    # The grid (districts x 60 months) is written once; backtest and forecast both read it.
+    grid = cut_lineage(monthly_grid(crimes_by_month(tables.street_reports(spark, data_dir))))
     return monthly_count_forecast(grid, 2023)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwise.operators.lineage import cut_lineage
 from beatwise.operators.ranking import count_by
 from beatwise.plans import ingest
 
@@ -44,4 +45,5 @@ def cosine_pairs(vectors: DataFrame) -> DataFrame:
 
 
 def district_mix_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cosine_pairs(type_vectors(ingest.feeds_merged(spark, data_dir)))
+    # The vectors (districts x types) are written once; the pairs read them four times.
+    return cosine_pairs(cut_lineage(type_vectors(ingest.feeds_merged(spark, data_dir))))

@@ -3,7 +3,7 @@
 A crime's month is the first day of its parsed month. Series that need every
 month, zeros included, use a grid of each district with the months of a
 fixed period, generated per district with ``explode(sequence(...))`` (no
-cross join), then left-joined to the counts. Windows run per district over
+cross join) and filled from that district's month counts. Windows run per district over
 that grid, so each window partition holds one row per month.
 """
 
@@ -34,10 +34,13 @@ def monthly_grid(crimes: DataFrame, first: dt.date = FIRST_MONTH, last: dt.date
     dated = crimes.where(F.col("month").isNotNull())
     counts = dated.groupBy("districtName", "month").agg(F.count(F.lit(1)).alias("crimes"))
     months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
-    grid = dated.select("districtName").distinct().select(
-        "districtName", F.explode(months).alias("month"))
-    return grid.join(counts, ["districtName", "month"], "left").select(
-        "districtName", "month", F.coalesce("crimes", F.lit(0)).cast("bigint").alias("crimes"))
+    # Each district's months with crimes become one map (one entry per distinct
+    # month), so the crimes are read once and the grid needs no join.
+    per_district = counts.groupBy("districtName").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "crimes"))).alias("by_month"))
+    return per_district.select("districtName", "by_month", F.explode(months).alias("month")).select(
+        "districtName", "month",
+        F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0)).cast("bigint").alias("crimes"))
 
 
 def _by_month():
@@ -110,23 +113,26 @@ def monthly_spike_detection_job(spark: SparkSession, data_dir: str, sigmas: floa
     return spikes.select("districtName", "month", "crimes", "trailing_mean", "trailing_stddev")
 
 
-def nearest_rank(values: DataFrame, group: list[str], value: str, weight: str, p: float, name: str) -> DataFrame:
-    """Nearest-rank percentile per group from (group, value, weight) rows.
+def nearest_ranks(values: DataFrame, group: list[str], value: str, weight: str,
+                  percentiles: dict[str, float], extra: tuple = ()) -> DataFrame:
+    """Nearest-rank percentiles per group from (group, value, weight) rows, in one pass.
 
-    The smallest value whose cumulative weight reaches ``p`` of the group's
-    total. Works on value counts, so a group's size never matters.
+    For each name -> p, the smallest value whose cumulative weight reaches
+    ``p`` of the group's total. Works on value counts, so a group's size never
+    matters. ``extra`` aggregate columns are computed in the same aggregation.
     """
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum(weight).over(Window.partitionBy(*group))
-    cum = values.select(*group, value, F.sum(weight).over(w).alias("_cum"), total.alias("_total"))
-    reached = cum.where(F.col("_cum") >= F.ceil(F.lit(p) * F.col("_total")))
-    return reached.groupBy(*group).agg(F.min(value).alias(name))
+    cum = values.select(*group, value, weight, F.sum(weight).over(w).alias("_cum"), total.alias("_total"))
+    ranks = [
+        F.min(F.when(F.col("_cum") >= F.ceil(F.lit(p) * F.col("_total")), F.col(value))).alias(name)
+        for name, p in percentiles.items()
+    ]
+    return cum.groupBy(*group).agg(*ranks, *extra)
 
 
 def monthly_count_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-rank median and 90th percentile of each district's 60 monthly counts."""
     grid = monthly_grid(crimes_by_month(tables.street_reports(spark, data_dir)))
     values = grid.groupBy("districtName", "crimes").agg(F.count(F.lit(1)).alias("months"))
-    p50 = nearest_rank(values, ["districtName"], "crimes", "months", 0.5, "p50")
-    p90 = nearest_rank(values, ["districtName"], "crimes", "months", 0.9, "p90")
-    return p50.join(p90, "districtName").select("districtName", "p50", "p90")
+    return nearest_ranks(values, ["districtName"], "crimes", "months", {"p50": 0.5, "p90": 0.9})
