@@ -1,18 +1,22 @@
 """Pick one row per key by a fixed precedence, and merge the two feeds.
 
-Both use ``max(struct(...))`` grouped by the key instead of a window with
-``row_number``: struct ordering compares field by field and treats NULL as
-the smallest value, so the maximum is exactly "first by every field
-descending, NULLs last". As an aggregate it is combined map-side before the
-shuffle, so a key that holds a large share of the rows reaches the final
-aggregation as one partial row per input partition instead of all its rows.
+A full merge keeps the first row per key with ``row_number() == 1`` over a
+window partitioned by the key. Spark plans that as a partial group limit
+before the shuffle, so a key holding a large share of the rows reaches the
+shuffle as one row per input partition, and both feeds come out partitioned
+by crime_id, so joining them needs no further shuffle.
+
+Incremental merges use ``max(struct(...))`` instead: struct ordering compares
+field by field with NULL smallest, so the maximum is the same "first by every
+field descending, NULLs last" row, and because ``max`` is associative a
+stored winner merged with new rows equals the winner over all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,8 +28,10 @@ def latest_per_key(
     ``carry`` columns ride along; they also break any tie left by ``order``,
     so the result never depends on input order.
     """
-    picked = F.max(F.struct(*order, *[c for c in carry if c not in order])).alias("_pick")
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(picked).select(key, "_pick.*")
+    cols = [*order, *[c for c in carry if c not in order]]
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in cols])
+    first = df.where(F.col(key).isNotNull()).withColumn("_rank", F.row_number().over(w))
+    return first.where(F.col("_rank") == 1).select(key, *cols)
 
 
 # Precedence of street rows for one crime id, and of outcome rows.
@@ -123,9 +129,16 @@ def merge_feeds(street: DataFrame, outcomes: DataFrame, with_outcome_flag: bool
     NULL one, or the street last_outcome when no outcome row names the id.
     Outcome ids without a street row add nothing.
 
-    Both feeds go through a single aggregation keyed by crime_id, so the merge
-    costs one shuffle and no join. ``with_outcome_flag`` adds ``hasOutcome``,
+    Each feed is shuffled once by crime_id and reduced to its first row per
+    id; the two results share that partitioning, so their join adds no
+    shuffle. ``with_outcome_flag`` adds ``hasOutcome``,
     true when some outcome row names the crime; ``keep_state`` adds the
     winning rows as ``_street`` and ``_outcome`` for later incremental merges.
     """
-    return state_to_table(merge_state(feed_entries(street, outcomes)), with_outcome_flag, keep_state)
+    s = latest_per_key(street, "crime_id", [n for n, _ in _STREET_FIELDS]).select(
+        "crime_id", F.struct(*[F.col(n) for n, _ in _STREET_FIELDS]).alias("s"))
+    o = latest_per_key(outcomes, "crime_id", [n for n, _ in _OUTCOME_FIELDS]).select(
+        "crime_id", F.struct(*[F.col(n) for n, _ in _OUTCOME_FIELDS]).alias("o"))
+    # Kept state also needs outcome-only ids (they wait for a street row).
+    state = s.join(o, "crime_id", "full" if keep_state else "left")
+    return state_to_table(state, with_outcome_flag, keep_state)
