@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.functions.parsing import district_from_file, month_start, parse_coordinate, parse_month
+from beatwise.functions.parsing import month_start, parse_month
 from beatwise.plans.feeds import chosen_street_rows
 from beatwise.plans.timeseries import nearest_ranks
 from beatwise.sources import tables
@@ -66,43 +66,22 @@ def outcome_transition_counts_job(spark: SparkSession, data_dir: str) -> DataFra
     return outcome_transitions(outcome_history_per_crime_job(spark, data_dir))
 
 
-# The chosen street row's precedence fields, as in feeds.CHOSEN_ORDER.
-_STREET_PICK = (
-    "struct<month: date, districtName: string, crime_type: string, last_outcome: string, "
-    "latitude: double, longitude: double, lsoa_code: string, location: string, source_file: string>"
-)
-
-
 def first_outcome_delays(street_reports: DataFrame, outcome_reports: DataFrame) -> DataFrame:
     """(crime_id, crime_type, delay): months from a chosen street row's month to its earliest outcome month.
 
     Only crimes with a dated chosen row and at least one dated outcome row.
-    The chosen street row and the earliest outcome month come out of one
-    aggregation by crime_id.
+    The chosen rows and the earliest outcome months both come out
+    partitioned by crime_id, so their join adds no shuffle.
     """
-    s = street_reports.select(
-        "crime_id",
-        F.struct(
-            parse_month("month").alias("month"),
-            district_from_file("source_file").alias("districtName"),
-            "crime_type", "last_outcome",
-            parse_coordinate("latitude").alias("latitude"),
-            parse_coordinate("longitude").alias("longitude"),
-            "lsoa_code", "location", "source_file",
-        ).alias("s"),
-        F.lit(None).cast("date").alias("o"),
-    )
-    o = outcome_reports.select(
-        "crime_id", F.lit(None).cast(_STREET_PICK).alias("s"), parse_month("month").alias("o"))
-    per_id = (
-        s.unionByName(o).where(F.col("crime_id").isNotNull())
-        .groupBy("crime_id").agg(F.max("s").alias("s"), F.min("o").alias("first_outcome"))
-    )
-    crime_month = month_start("s.month")
+    chosen = chosen_street_rows(street_reports).where(F.col("month").isNotNull()).select(
+        "crime_id", "crime_type", "month")
+    first = parse_month("month")
+    earliest = outcome_reports.where(F.col("crime_id").isNotNull() & first.isNotNull()).groupBy("crime_id").agg(
+        F.min(first).alias("first_outcome"))
+    crime_month = month_start("month")
     out_month = month_start("first_outcome")
     delay = (F.year(out_month) - F.year(crime_month)) * 12 + F.month(out_month) - F.month(crime_month)
-    return per_id.where(F.col("s.month").isNotNull() & F.col("first_outcome").isNotNull()).select(
-        "crime_id", F.col("s.crime_type").alias("crime_type"), delay.cast("int").alias("delay"))
+    return chosen.join(earliest, "crime_id").select("crime_id", "crime_type", delay.cast("int").alias("delay"))
 
 
 def months_to_first_outcome(delays: DataFrame) -> DataFrame:

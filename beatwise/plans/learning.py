@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.operators.lineage import cut_lineage
-from beatwise.plans.feeds import CHOSEN_ORDER, typed_outcomes, typed_street
+from beatwise.plans.feeds import chosen_outcome_rows, chosen_street_rows
 from beatwise.plans.timeseries import crimes_by_month, monthly_grid
 from beatwise.sources import tables
 
@@ -35,23 +35,19 @@ CANDIDATE_FEATURES = [
 def outcome_examples(street_reports: DataFrame, outcome_reports: DataFrame) -> DataFrame:
     """Merged crimes with a lastOutcome, with features of their chosen street row.
 
-    One aggregation by crime_id gives both: the chosen street row's order
-    starts with the merge's order, so its leading fields are the merge
-    winner's, and the winning outcome row decides the label as in the merge.
+    The chosen street row's order starts with the merge's order, so its
+    leading fields are the merge winner's; with the winning outcome row it
+    gives the label as in the merge. Both sides come out partitioned by
+    crime_id, so their join adds no shuffle.
     """
-    s = typed_street(street_reports).select(
-        "crime_id", F.struct(*[F.col(c) for c in CHOSEN_ORDER]).alias("s"),
-        F.lit(None).cast("struct<month: date, outcome_type: string>").alias("o"))
-    o = typed_outcomes(outcome_reports).select(
-        "crime_id", F.lit(None).cast(s.schema["s"].dataType).alias("s"),
-        F.struct("month", "outcome_type").alias("o"))
-    per_id = s.unionByName(o).where(F.col("crime_id").isNotNull()).groupBy("crime_id").agg(
-        F.max("s").alias("s"), F.max("o").alias("o"))
-    label = F.when(F.col("o").isNotNull(), F.col("o.outcome_type")).otherwise(F.col("s.last_outcome"))
-    month = F.col("s.month")
-    return per_id.where(F.col("s").isNotNull()).select(
-        F.col("crime_id").alias("crimeId"), label.alias("label"), F.col("s.crime_type").alias("crime_type"),
-        F.col("s.districtName").alias("districtName"), F.col("s.lsoa_code").alias("lsoa_code"),
+    chosen = chosen_street_rows(street_reports)
+    outcome = chosen_outcome_rows(outcome_reports).select("crime_id", F.col("outcome_type").alias("o_type"),
+                                                          F.lit(True).alias("has_o"))
+    joined = chosen.join(outcome, "crime_id", "left")
+    label = F.when(F.col("has_o"), F.col("o_type")).otherwise(F.col("last_outcome"))
+    month = F.col("month")
+    return joined.select(
+        F.col("crime_id").alias("crimeId"), label.alias("label"), "crime_type", "districtName", "lsoa_code",
         F.month(month).alias("calendar_month"), F.year(month).alias("year"),
         (F.year(month) * 12 + F.month(month)).alias("month_index"),
     ).where(F.col("label").isNotNull())
