@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from beatwise.functions.parsing import district_from_file, parse_coordinate, parse_month
 from beatwise.operators.latest import latest_per_key, merge_feeds
