@@ -1,11 +1,13 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every round each vertex takes the
-smallest label among itself and its neighbours, then the label of its label.
-Labels are always vertex ids, so each vertex ends labelled with the smallest
-id of its component. Rounds needed grow with the logarithm of the component
-diameter rather than the diameter itself. Each round is a few joins and
-aggregations on the graph, and the labels' lineage is cut every round.
+Alternating large-star and small-star rounds (Kiveris et al., "Connected
+Components in MapReduce and Beyond", 2014). Large-star links every neighbour
+larger than a vertex to the smallest vertex of its neighbourhood; small-star
+links a vertex and its smaller neighbours to the smallest of them. Both keep
+connectivity and shrink the graph towards one star per component, centred on
+its smallest vertex, in a number of rounds that grows with the logarithm of
+the graph size rather than its diameter. Each step is a group-by and a join
+on the current edge list, which is written out (lineage cut) every round.
 """
 
 from __future__ import annotations
@@ -16,6 +18,31 @@ from pyspark.sql import functions as F
 from beatwise.operators.lineage import cut_lineage
 
 
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        e.select(F.col("b").alias("u"), F.col("a").alias("v")))
+
+
+def _pairs(df: DataFrame) -> DataFrame:
+    """Unordered pairs (a < b) from (x, y) rows, self-pairs and repeats dropped."""
+    return df.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where(
+        F.col("a") != F.col("b")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    s = _both_ways(e)
+    low = s.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return _pairs(s.where(F.col("v") > F.col("u")).join(low, "u").select(
+        F.col("v").alias("x"), F.col("m").alias("y")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    smaller = _both_ways(e).where(F.col("v") < F.col("u"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    moved = smaller.join(low, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
+    return _pairs(moved.unionByName(low.select(F.col("u").alias("x"), F.col("m").alias("y"))))
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(id, component): ``component`` is the smallest ``id`` connected to ``id``.
 
@@ -23,27 +50,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     has ``src`` and ``dst`` of that type. Edges are taken both ways; edges to
     unknown vertices are ignored.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    both = cut_lineage(both)
-    labels = cut_lineage(vertices.select("id", F.col("id").alias("label")))
+    ids = vertices.select("id")
+    known = edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
+        ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    e = cut_lineage(_pairs(known.select(F.col("src").alias("x"), F.col("dst").alias("y"))))
     for _ in range(max_rounds):
-        from_nbrs = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.min("label").alias("nbr"))
-        hooked = labels.join(from_nbrs, "id", "left").select(
-            "id", F.least("label", F.coalesce("nbr", "label")).alias("label"))
-        jumped = hooked.join(
-            hooked.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        # The round's labels are written with a flag saying whether each one moved,
-        # so checking for a fixed point is a scan of what was just written.
-        flagged = jumped.join(labels.withColumnRenamed("label", "old"), "id").select(
-            "id", "label", (F.col("label") != F.col("old")).alias("moved"))
-        written = cut_lineage(flagged)
-        labels = written.select("id", "label")
-        if not written.where("moved").take(1):
+        nxt = cut_lineage(_small_star(_large_star(e)))
+        # A fixed point: the round changed no edge.
+        if not nxt.subtract(e).take(1) and not e.subtract(nxt).take(1):
             break
+        e = nxt
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("component"))
+    # Every component is now a star around its smallest vertex.
+    centre = _both_ways(e).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
+    return ids.join(centre.withColumnRenamed("u", "id"), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
