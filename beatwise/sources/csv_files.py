@@ -8,26 +8,39 @@ look exactly like the stored ``street_reports`` / ``outcome_reports`` tables.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise import schemas
 
 
+def relative_path(root: str) -> F.Column:
+    """The path of the row's file below ``root`` (from ``_metadata.file_path``)."""
+    prefix = root.rstrip("/").split("://")[-1].lstrip("/")
+    path = F.url_decode(F.col("_metadata.file_path"))
+    return F.regexp_extract(path, "^(?:[a-z]+:)?/*" + re.escape(prefix) + "/(.*)$", 1)
+
+
 def _scan(spark: SparkSession, root: str, suffix: str, schema) -> DataFrame:
-    path = f"{root.rstrip('/')}/*/*-{suffix}.csv"
+    # One recursive listing of the root is far cheaper than expanding a
+    # '*/*-street.csv' glob into one path per file; the folder depth of the
+    # layout (exactly one folder below the root) is then kept by a filter.
     rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
         .option("multiLine", False)
-        .csv(path)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", f"*-{suffix}.csv")
+        .csv(root)
     )
-    file_path = F.url_decode(F.col("_metadata.file_path"))
-    return rows.select(
+    rel = relative_path(root)
+    return rows.where(rel.rlike(r"^[^/]+/[^/]+$")).select(
         *schema.fieldNames(),
-        F.regexp_extract(file_path, r"([^/]+/[^/]+)$", 1).alias("source_file"),
+        rel.alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
     )
 

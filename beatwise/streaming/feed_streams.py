@@ -19,7 +19,6 @@ midway is never read. Nothing is deleted.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,7 @@ from beatwise.functions.parsing import (
     district_from_file, folder_month_text, month_end_instant, parse_month,
 )
 from beatwise.sources import csv_lines, table_store
+from beatwise.sources.csv_files import relative_path
 
 # Rows of a month count when they arrive at most this long after the month ends.
 LATENESS_DAYS = 60
@@ -140,18 +140,12 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     file_name is the path below ``root``; a final newline ends the last line
     and does not start another.
     """
-    path = F.url_decode(F.col("_metadata.file_path"))
-    prefix = root.rstrip("/").split("://")[-1]
-    rel = F.regexp_extract(path, "^(?:[a-z]+:)?/*" + _escape(prefix.lstrip("/")) + "/(.*)$", 1)
+    rel = relative_path(root)
     body = F.regexp_replace(F.col("value"), "\n\\z", "")
     return files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def _escape(text: str) -> str:
-    return re.escape(text)
-
-
 def start_feed_files(spark: SparkSession, landing: str, out: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Parse CSV files landing under ``landing`` (each read whole) into street, outcomes, quarantine tables."""
