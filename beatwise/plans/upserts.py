@@ -40,15 +40,32 @@ def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, applied
     current = table_store.latest_commit(spark, target)
     if current is None:
         raise table_store.IncompleteTableError(f"no completed build at {target}")
+    # The affected crimes' old rows and new winners are read twice (to find the
+    # districts to rewrite, then to write them); they are kept in memory for the
+    # length of the update, so each is computed once.
+    cached: list[DataFrame] = []
+    try:
+        return _upsert(spark, target, current, entries, applied_files, only_changed_outcomes, stream_batch,
+                       cached)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def _upsert(spark, target, current, entries, applied_files, only_changed_outcomes, stream_batch, cached):
+    def keep(df: DataFrame) -> DataFrame:
+        cached.append(df.persist())
+        return df
+
     stored = table_store.read_stored(spark, target, current)
     ids = entries.select("crime_id").distinct()
-    old = stored.join(ids.withColumnRenamed("crime_id", "crimeId"), "crimeId", "left_semi")
+    old = keep(stored.join(ids.withColumnRenamed("crime_id", "crimeId"), "crimeId", "left_semi"))
     new_state = merge_state(_stored_entries(old).unionByName(entries))
     if only_changed_outcomes:
         before = _stored_entries(old).select("crime_id", F.col("o").alias("o_before"))
         new_state = new_state.join(before, "crime_id", "left").where(
             ~F.col("o").eqNullSafe(F.col("o_before"))).drop("o_before")
-    new_rows = state_to_table(new_state, keep_state=True)
+    new_rows = keep(state_to_table(new_state, keep_state=True))
     changed_ids = new_rows.select("crimeId")
     old_changed = old.join(changed_ids, "crimeId", "left_semi")
     districts = sorted(
