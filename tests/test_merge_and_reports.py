@@ -193,3 +193,16 @@ def test_sql_surface(spark, scratch_dir):
     assert got[0]["cn"] == "100.0%"
     assert sql.run_sql(spark, sql.TOP_CELLS_SQL,
                        {"table": "data", "district": "x' OR '1'='1", "top": 5}).count() == 0
+
+
+def test_hot_id_is_cut_before_the_shuffle(spark):
+    # Made-up feed where one id holds a third of the rows.
+    hot = [{"crime_id": "HOT", "month": f"20{10 + i % 12:02d}-{1 + i % 12:02d}", "crime_type": f"t{i % 7}"}
+           for i in range(300)]
+    rest = [{"crime_id": f"C{i}"} for i in range(600)]
+    df = feeds.merged_crimes(street(spark, hot + rest).repartition(6), outcomes(spark, []))
+    got = by_id(df)
+    assert len(got) == 601
+    assert got["HOT"]["crimeType"] == "t6"  # month 2021-12 holds types t0..t6; the greatest wins
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
