@@ -146,6 +146,6 @@ def test_reports_plans_stay_in_the_jvm(spark, sf001):
     merged_plan = reports.crimes_in_district_job(spark, sf001)
     merged_plan.collect()
     final = merged_plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    # One scan of each feed: the merge needs no join and no second pass.
+    # One scan of each feed: no second pass over either feed.
     assert final.count("FileScan parquet") == 2
 
