@@ -1,8 +1,9 @@
 """Outcome histories of crimes, transitions between outcomes, and delays to a first outcome.
 
-Facts from both feeds about one crime id are gathered by a single
-aggregation over the tagged union of the feeds, keyed by crime_id, instead
-of joining the feeds.
+Outcome histories gather both feeds' facts about a crime id with one
+aggregation over their tagged union, keyed by crime_id. Delays join the
+chosen street rows with each id's earliest outcome month; both sides come
+out partitioned by crime_id, so the join adds no shuffle.
 """
 
 from __future__ import annotations

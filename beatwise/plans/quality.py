@@ -1,8 +1,8 @@
 """Data-quality jobs over the feeds: parsing deliveries, rule checks and inventories.
 
-Every job is a single Spark plan over the stored tables. Where a job needs
-facts from both feeds about the same crime id, it tags and unions the two
-feeds and aggregates once by crime_id instead of joining them.
+Every job is a single Spark plan over the stored tables. Where a job only
+needs per-id facts from both feeds (orphan outcomes), it tags and unions the
+two feeds and aggregates once by crime_id instead of joining them.
 """
 
 from __future__ import annotations
