@@ -9,7 +9,9 @@ only the prefixes behind the edit are worked out anew.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,16 +21,36 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Unicode's white space; \s would add four control characters.
+_W = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Splits a text into the pieces that are encoded separately.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_W}\p{{L}}\p{{N}}]+|[{_W}]+(?![^{_W}])|[{_W}]+"
 
-#: Encoded pieces, and last tokens of prefixes, that a worker remembers; beyond that it starts to collect them anew.
-REMEMBERED_PIECES, REMEMBERED_PREFIXES = 300_000, 600_000
+#: Parts of a text that can be split and encoded alone: no piece reaches over white space that other text follows.
+_PART = re.compile(rf"[{_W}]?[^{_W}]+|[{_W}]+(?![^{_W}])")
+#: A space that white space or the end follows; a text without any can be cut at every space.
+_WIDE_SPACE = re.compile(rf" (?![^{_W}])")
+
+#: Encoded parts, and last tokens of prefixes, that a worker remembers; beyond that it starts to collect them anew.
+REMEMBERED_PARTS, REMEMBERED_PREFIXES = 300_000, 600_000
 
 #: Longer prefixes are not shared between pieces, as taking them out costs more than it saves.
 SHARED_BYTES = 24
 
 
+class Remembered(dict):
+    """Results of a function by argument; once there are too many, all are dropped."""
+
+    def __init__(self, work: Callable, most: int) -> None:
+        self.work, self.most = work, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.work(key)
+        return value
+
+
 class Vocabulary:
     """Token bytes and their ranks, with the merge rule that says which tokens may stand side by side."""
 
@@ -40,7 +62,8 @@ class Vocabulary:
             self.token[rank] = token
         self.longest = max(map(len, self.rank))
         self._edges: dict[int, tuple[list, list] | None] = {}
-        self._encoded: dict[str, bytes] = {}
+        self._parts = Remembered(self._encode_part, REMEMBERED_PARTS)
+        self._spaced = Remembered(lambda word: self._encode_part(f" {word}"), REMEMBERED_PARTS)
         self.last_of: dict[bytes, int] = {}
 
     def merge(self, data: bytes, parts_left: int = 1) -> list[bytes]:
@@ -96,19 +119,16 @@ class Vocabulary:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        found = regex.findall(SPLIT_PATTERN, text)
-        known = self._encoded
-        try:
-            return b"".join(map(known.__getitem__, found))
-        except KeyError:
-            if len(known) > REMEMBERED_PIECES:
-                known.clear()
-            if len(self.last_of) > REMEMBERED_PREFIXES:
-                self.last_of.clear()
-            for piece in found:
-                if piece not in known:
-                    known[piece] = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
-            return b"".join(map(known.__getitem__, found))
+        if _WIDE_SPACE.search(text):
+            return b"".join(map(self._parts.__getitem__, _PART.findall(text)))
+        first, *words = text.split(" ")
+        return self._encode_part(first) + b"".join(map(self._spaced.__getitem__, words))
+
+    def _encode_part(self, part: str) -> bytes:
+        if len(self.last_of) > REMEMBERED_PREFIXES:
+            self.last_of.clear()
+        ids = [i for piece in regex.findall(SPLIT_PATTERN, part) for i in self.encode_piece(piece.encode())]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_piece(self, data: bytes) -> list[int]:
         """A piece that is itself a token is that token; others follow from their prefix table."""
