@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.llm import bpe, licenses, secrets
+from beatwise.llm import archives, bpe, decontaminate, licenses, near_duplicates, quality, secrets, urls
+from beatwise.operators.lineage import checkpoint_dir, cut_lineage
+from beatwise.plans.ingest import shared_dir
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +58,44 @@ def token_ids(spark: SparkSession, data_dir: str, rank_path: str | None = None)
     return decoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its quality counts, whether it fails the base rules, and whether it is kept."""
+    measured = cut_lineage(quality.measure(documents(spark, data_dir)).select("doc_id", "lang", "source", "measured"))
+    judged = quality.judge(measured, quality.usual_ranges(measured))
+    m = F.col("measured")
+    return judged.select(
+        "doc_id", m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
+        m["line"]["again"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
+        quality.base_failed().alias("base_failed"), "kept")
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how many of its words are benchmark text, from how many items, and whether that is too much."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontaminate.judge(documents(spark, data_dir), benchmark).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page its host, path, the rule that fits, and whether it is allowed."""
+    return urls.judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet")).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back: its payload's size and digest, and the kind of record."""
+    folder = f"{checkpoint_dir(spark) or shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    records = archives.assign_records(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    index = archives.write_archives(records, folder)
+    return archives.read_archives(index, folder).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(index.schema["key"].dataType).alias("refers_to"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its number of shingles, its group of near-duplicates, and whether it is the one to keep."""
+    found = near_duplicates.near_duplicates(documents(spark, data_dir))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
