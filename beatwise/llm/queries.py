@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.llm import archives, bpe, decontaminate, licenses, near_duplicates, quality, secrets, urls
+from beatwise.llm import (
+    archives, bpe, decontaminate, language_model, licenses, near_duplicates, quality, secrets, urls,
+)
 from beatwise.operators.lineage import checkpoint_dir, cut_lineage
 from beatwise.plans.ingest import shared_dir
 
@@ -99,3 +101,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its number of shingles, its group of near-duplicates, and whether it is the one to keep."""
     found = near_duplicates.near_duplicates(documents(spark, data_dir))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its log10 probability under word counts and under the language model, and what both learned from."""
+    return language_model.score_texts(documents(spark, data_dir), group="lang")
