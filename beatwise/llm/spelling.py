@@ -15,7 +15,7 @@ import numpy as np
 #: Context lengths; places in the count table (its size bounds the model: 16 MB); steps of the correcting table.
 ORDERS, SLOTS, STEPS = 6, 1 << 21, 33
 #: Words handled at a time, bits per weight update, and the size of an update.
-WORDS, BATCH, RATE = 4000, 4096, 0.02
+WORDS, BATCH, RATE = 4000, 4096, 0.05
 _END = 0x20  # no word holds a space
 _U = np.uint64
 
@@ -52,19 +52,20 @@ class Speller:
     corrected: np.ndarray = field(default_factory=lambda: np.zeros((2, ORDERS + 1, STEPS)))
 
     def count(self, words: list[bytes]) -> None:
+        flat, one = self.counts.reshape(-1), np.float32(1)
         for start in range(0, len(words), WORDS):
             for places, bit, _ in _bits(words[start : start + WORDS]):
-                for own in places:
-                    np.add.at(self.counts, (bit, own), 1)
+                np.add.at(flat, (places + bit * SLOTS).reshape(-1), one)
 
     def _mix(self, places: np.ndarray, seen: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
         """Inputs, gates and mixed log-odds; `seen` takes each bit's own occurrence out of the counts."""
         zeros, ones = self.counts[0][places], self.counts[1][places]
         if seen is not None:
-            zeros, ones = np.maximum(zeros - (seen == 0), 0), np.maximum(ones - seen, 0)
-        inputs = np.log((ones + 0.4) / (zeros + 0.4))
-        gate = (zeros + ones > 0).sum(axis=0)
-        return inputs, gate, (self.weights[gate].T * inputs).sum(axis=0)
+            seen = seen.astype(np.float32)
+            zeros, ones = np.maximum(zeros - (1 - seen), 0), np.maximum(ones - seen, 0)
+        inputs = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
+        gate = np.count_nonzero(zeros + ones, axis=0)
+        return inputs, gate, np.einsum("ij,ji->i", self.weights[gate], inputs)
 
     def learn(self, words: list[bytes]) -> None:
         """Fit the weights online, and note what came true at each mixed prediction."""
@@ -74,10 +75,11 @@ class Speller:
                     y = bit[a : a + BATCH]
                     inputs, gate, odds = self._mix(places[:, a : a + BATCH], y)
                     step = _step(odds)
-                    np.add.at(self.corrected, (y, gate, step), 1)
-                    change, members = np.zeros_like(self.weights), np.bincount(gate, minlength=ORDERS + 1)
-                    np.add.at(change, gate, ((y - _squash(odds)) * inputs).T)
-                    self.weights += RATE * change / np.maximum(members, 1)[:, None]
+                    self.corrected += np.bincount(
+                        (y * (ORDERS + 1) + gate) * STEPS + step, minlength=self.corrected.size).reshape(self.corrected.shape)
+                    error = ((gate == np.arange(ORDERS + 1)[:, None]) * (y - _squash(odds))).astype(np.float32)
+                    members = np.bincount(gate, minlength=ORDERS + 1)
+                    self.weights += RATE * (error @ inputs.T) / np.maximum(members, 1)[:, None]
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability of each word with its end."""
