@@ -22,9 +22,10 @@ from beatwise.operators.lineage import cut_lineage
 
 #: Values in a sketch, and how many of them estimate a pair's similarity.
 SKETCH, ESTIMATE = 64, 32
-#: Neighbouring values in a key. Two sets at 0.85 with 20 values or more between them always share a run of 5 when
-#: sketched whole; smaller ones share a run of 3, and sets under 7 values are alike only when equal.
-RUN, SHORT_RUN, SMALL_SET, EQUAL_ONLY = 5, 3, 20, 7
+#: Neighbouring values in a key. Two sets with a similarity of 0.8 and 16 values or more between them always share a
+#: run of 4 when sketched whole, and miss one with a chance under one in a million when only 64 values are kept.
+#: Smaller sets share a run of 2, and sets under 5 values are alike only when equal.
+RUN, SHORT_RUN, SMALL_SET, EQUAL_ONLY = 4, 2, 20, 5
 #: How far below the threshold the estimate may lie: over four standard deviations.
 SLACK = 0.27
 #: Documents of each list that all its members are compared with, and members that one task compares at a time.

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm import (
-    archives, bpe, decontaminate, language_model, licenses, near_duplicates, quality, secrets, urls,
+    archives, bpe, decontaminate, language_model, licenses, near_duplicates, quality, repeated_passages,
+    secrets, urls,
 )
 from beatwise.operators.lineage import checkpoint_dir, cut_lineage
 from beatwise.plans.ingest import shared_dir
@@ -106,3 +107,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its log10 probability under word counts and under the language model, and what both learned from."""
     return language_model.score_texts(documents(spark, data_dir), group="lang")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its words, those removed because an earlier document holds the passage, and what is kept."""
+    found = repeated_passages.remove_repeated(documents(spark, data_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

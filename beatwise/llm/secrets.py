@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwise.llm.words import _LOWER, pieces, text_bytes
+from beatwise.llm.words import LOWER, pieces, text_bytes
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ class Index:
 
     def __init__(self, texts: pa.Array, wanted: np.ndarray) -> None:
         data, offsets = text_bytes(texts)
-        data = _LOWER[data].astype(np.uint32)
+        data = LOWER[data].astype(np.uint32)
         self.documents = np.arange(len(texts))
         codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:] if len(data) > 2 else data[:0]
         at = np.flatnonzero(wanted[codes])

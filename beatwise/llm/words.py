@@ -21,7 +21,8 @@ _ALL = np.arange(256)
 SPACED = ~np.isin(_ALL, [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 #: Word bytes: ASCII digits and lower-case letters, and every byte of a non-ASCII character.
 ALPHANUMERIC = ((_ALL >= 0x30) & (_ALL <= 0x39)) | ((_ALL >= 0x61) & (_ALL <= 0x7A)) | (_ALL >= 0x80)
-_LOWER = np.where((_ALL >= 0x41) & (_ALL <= 0x5A), _ALL + 32, _ALL).astype(np.uint8)
+#: Each byte with A-Z lower-cased.
+LOWER = np.where((_ALL >= 0x41) & (_ALL <= 0x5A), _ALL + 32, _ALL).astype(np.uint8)
 
 _BASE = 0x9E3779B97F4A7C55  # odd, so it has an inverse modulo 2^64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -90,7 +91,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool =
     """Find the words of every text; `lower` lower-cases A-Z first."""
     data, offsets = text_bytes(texts)
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = word_bytes[data]
     before = np.zeros(len(data) + 1, bool)
