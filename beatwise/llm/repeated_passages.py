@@ -21,6 +21,8 @@ from beatwise.operators.lineage import cut_lineage
 
 #: Words in a window, and in the groups whose smallest hash is a window's anchor.
 WINDOW, GROUP = 13, 3
+#: Shards per task, so that tasks are about equally full.
+SHARDS_PER_TASK = 16
 
 
 def _segments(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +70,7 @@ def shared_anchors(docs: DataFrame, shards: int) -> DataFrame:
             for part in pieces(batch):
                 _, anchor, owner, _, _ = _segments(split_words(part.column("text"), SPACED))
                 ids = part.column("id").to_numpy()[owner]
-                shard = (anchor % np.uint64(shards)).astype(np.int64)
+                shard = (anchor % np.uint64(shards * SHARDS_PER_TASK)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 yield _lists(["ids", "anchors"], [ids[order], anchor.view(np.int64)[order]], shard[order], "shard")
 
@@ -79,13 +81,11 @@ def shared_anchors(docs: DataFrame, shards: int) -> DataFrame:
         edge = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(ids) else np.zeros(0, np.int64)
         size = np.diff(np.append(edge, len(ids)))
         shared = np.repeat(ids[edge] != ids[edge + size - 1], size)
-        ids, anchors = ids[shared], anchors[shared]
-        order = np.lexsort((anchors, ids))
-        yield _lists(["anchors"], [anchors[order]], ids[order], "id")
+        yield _parted(ids[shared], {"anchors": anchors[shared]}, shards)
 
     sent = docs.mapInArrow(collect, "shard long, ids array<long>, anchors array<long>")
-    found = sent.repartition(shards, "shard").mapInArrow(compare, "id long, anchors array<long>")
-    return found.groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    found = sent.repartition(shards, "shard").mapInArrow(compare, "part long, ids array<long>, anchors array<long>")
+    return by_document(found, ("anchors",), shards)
 
 
 def first_holders(codes: np.ndarray, start: np.ndarray, size: np.ndarray, holder: np.ndarray) -> np.ndarray:
@@ -100,14 +100,34 @@ def first_holders(codes: np.ndarray, start: np.ndarray, size: np.ndarray, holder
     index = Index(text)
     windows = size - WINDOW + 1
     at = np.repeat(place - np.concatenate([[0], np.cumsum(windows)[:-1]]), windows) + np.arange(windows.sum())
-    low, high = np.zeros(len(at), np.int64), np.full(len(at), len(text))
+    first = np.repeat(holder, windows)
+    open_, low, high = np.arange(len(at)), np.zeros(len(at), np.int64), np.full(len(at), len(text))
     for k in range(WINDOW - 1, -1, -1):
-        low, high = index.extend(text[at + k], low, high)
-    owner = np.append(np.repeat(holder, size + 1)[index.order], np.iinfo(np.int64).max)
-    ranges, back = np.unique(low, return_inverse=True)
-    ends = np.zeros(len(ranges), np.int64)
-    ends[back] = high
-    return np.minimum.reduceat(owner, np.stack([ranges, ends], 1).ravel())[::2][back]
+        low, high = index.extend(text[at[open_] + k], low, high)
+        more = high - low > 1  # a single place can only be the window's own
+        open_, low, high = open_[more], low[more], high[more]
+    if len(open_):
+        owner = np.append(np.repeat(holder, size + 1)[index.order], np.iinfo(np.int64).max)
+        ranges, one, back = np.unique(low, return_index=True, return_inverse=True)
+        first[open_] = np.minimum.reduceat(owner, np.stack([ranges, high[one]], 1).ravel())[::2][back]
+    return first
+
+
+def by_document(found: DataFrame, columns: tuple[str, ...], shards: int) -> DataFrame:
+    """(id, *columns), one row per document, from rows (part, ids, *columns) that hold many documents' entries."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, *values = _read(batches, ["ids", *columns])
+        order = np.argsort(ids, kind="stable")
+        yield _lists(list(columns), [v[order] for v in values], ids[order], "id")
+
+    return found.repartition(shards, "part").mapInArrow(gather, ", ".join(["id long", *(f"{c} array<long>" for c in columns)]))
+
+
+def _parted(ids: np.ndarray, columns: dict[str, np.ndarray], shards: int) -> pa.RecordBatch:
+    """Entries packed for `by_document`."""
+    part = (mix(ids.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    return _lists(["ids", *columns], [ids[order], *(c[order] for c in columns.values())], part[order], "part")
 
 
 def repeated_spans(docs: DataFrame, shards: int) -> DataFrame:
@@ -123,7 +143,7 @@ def repeated_spans(docs: DataFrame, shards: int) -> DataFrame:
                 # Anchor and document together say whether the segment is wanted.
                 keep = np.isin(mix(anchor) + owner.astype(np.uint64), mix(known) + of.astype(np.uint64))
                 anchor, owner, first, last = (x[keep] for x in (anchor, owner, first, last))
-                shard = (anchor % np.uint64(shards)).astype(np.int64)
+                shard = (anchor % np.uint64(shards * SHARDS_PER_TASK)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 anchor, owner, first, last = (x[order] for x in (anchor, owner, first, last))
                 size = last - first
@@ -165,12 +185,13 @@ def repeated_spans(docs: DataFrame, shards: int) -> DataFrame:
         fresh = np.concatenate([[True], (doc[1:] != doc[:-1]) | (word[1:] > word[:-1] + 1)]) if len(doc) else np.zeros(0, bool)
         edge = np.flatnonzero(fresh)
         last = np.append(edge[1:], len(doc)) - 1
-        yield _lists(["begins", "ends"], [word[edge], word[last] + WINDOW if len(doc) else word], doc[edge], "id")
+        yield _parted(doc[edge], {"begins": word[edge], "ends": word[last[: len(edge)]] + WINDOW}, shards)
 
     wanted = docs.join(cut_lineage(shared_anchors(docs, shards)), "id").select("id", "text", "anchors")
     sent = wanted.mapInArrow(send, "shard long, ids array<long>, starts array<int>, sizes array<int>, codes array<int>")
-    found = sent.repartition(shards, "shard").mapInArrow(search, "id long, begins array<long>, ends array<long>")
-    return found.groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("begins", "ends")))
+    found = sent.repartition(shards, "shard").mapInArrow(
+        search, "part long, ids array<long>, begins array<long>, ends array<long>")
+    return by_document(found, ("begins", "ends"), shards)
 
 
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int | None = None) -> DataFrame:
