@@ -26,13 +26,15 @@ _W = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_W}\p{{L}}\p{{N}}]+|[{_W}]+(?![^{_W}])|[{_W}]+"
 
+_SPLIT = regex.compile(SPLIT_PATTERN).findall
+
 #: Parts of a text that can be split and encoded alone: no piece reaches over white space that other text follows.
 _PART = re.compile(rf"[{_W}]?[^{_W}]+|[{_W}]+(?![^{_W}])")
 #: A space that white space or the end follows; a text without any can be cut at every space.
 _WIDE_SPACE = re.compile(rf" (?![^{_W}])")
 
-#: Encoded parts, and last tokens of prefixes, that a worker remembers; beyond that it starts to collect them anew.
-REMEMBERED_PARTS, REMEMBERED_PREFIXES = 300_000, 600_000
+#: Encoded parts and pieces, and last tokens of prefixes, that a worker remembers; then it starts to collect anew.
+REMEMBERED_PARTS, REMEMBERED_PREFIXES = 200_000, 400_000
 
 #: Longer prefixes are not shared between pieces, as taking them out costs more than it saves.
 SHARED_BYTES = 24
@@ -62,9 +64,11 @@ class Vocabulary:
             self.token[rank] = token
         self.longest = max(map(len, self.rank))
         self._edges: dict[int, tuple[list, list] | None] = {}
+        self._pieces = Remembered(self._encode_piece, REMEMBERED_PARTS)
         self._parts = Remembered(self._encode_part, REMEMBERED_PARTS)
         self._spaced = Remembered(lambda word: self._encode_part(f" {word}"), REMEMBERED_PARTS)
         self.last_of: dict[bytes, int] = {}
+        self.pairs = Remembered(lambda pair: self.may_follow(pair >> 32, pair & 0xFFFFFFFF), REMEMBERED_PREFIXES)
 
     def merge(self, data: bytes, parts_left: int = 1) -> list[bytes]:
         """Plain BPE on the bytes of a token: join the neighbours of lowest rank, down to `parts_left` parts."""
@@ -125,15 +129,16 @@ class Vocabulary:
         return self._encode_part(first) + b"".join(map(self._spaced.__getitem__, words))
 
     def _encode_part(self, part: str) -> bytes:
-        if len(self.last_of) > REMEMBERED_PREFIXES:
-            self.last_of.clear()
-        ids = [i for piece in regex.findall(SPLIT_PATTERN, part) for i in self.encode_piece(piece.encode())]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self._pieces.__getitem__, _SPLIT(part)))
 
-    def encode_piece(self, data: bytes) -> list[int]:
+    def _encode_piece(self, piece: str) -> bytes:
         """A piece that is itself a token is that token; others follow from their prefix table."""
+        data = piece.encode()
         whole = self.rank.get(data)
-        return [whole] if whole is not None else PrefixTable(self, data).ids()
+        ids = [whole] if whole is not None else PrefixTable(self, data).ids()
+        if len(self.last_of) > REMEMBERED_PREFIXES:
+            self.last_of.clear()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that `encode` was given."""
@@ -153,23 +158,20 @@ class PrefixTable:
         start = len(self.data)
         data = self.data = self.data + more
         last, shared = self.last, self.vocabulary.last_of
+        rank, pairs, longest = self.vocabulary.rank.get, self.vocabulary.pairs, self.vocabulary.longest
         for end in range(start + 1, len(data) + 1):
-            if end > SHARED_BYTES:
-                last.append(self._last_token(end))
-            elif (token := shared.get(prefix := data[:end])) is not None:
+            if end <= SHARED_BYTES and (token := shared.get(data[:end])) is not None:
                 last.append(token)
+                continue
+            for begin in range(max(0, end - longest), end):
+                token = rank(data[begin:end])
+                if token is not None and pairs[last[begin] << 32 | token]:
+                    break
             else:
-                last.append(self._last_token(end))
-                shared[prefix] = last[end]
-
-    def _last_token(self, end: int) -> int:
-        """The one token that may end data[:end], given those of all shorter prefixes."""
-        v, data = self.vocabulary, self.data
-        for begin in range(max(0, end - v.longest), end):
-            token = v.rank.get(data[begin:end])
-            if token is not None and v.may_follow(self.last[begin], token):
-                return token
-        raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
+                raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
+            last.append(token)
+            if end <= SHARED_BYTES:
+                shared[data[:end]] = token
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Edit data[start:end]; the prefixes before `start` are kept."""
