@@ -58,13 +58,19 @@ def repeated_words(words: Column) -> Column:
             equal = equal & (F.get(words, place(x) + k) == F.get(words, place(y) + k))
         return F.coalesce(equal, F.lit(False))
 
-    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(
-        F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.lit(~_PLACE)).bitwiseOR(i.cast("long")))
-    twice = let(F.sort_array(keys), lambda s: F.filter(
-        s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1))))
-    covered = let(F.sort_array(F.transform(twice, place)), lambda p: F.aggregate(
-        F.transform(p, lambda x, i: F.least(F.lit(3), F.get(p, i + 1) - x)), F.lit(0).cast("long"), lambda a, x: a + x))
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(covered)
+    def covered(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(i.cast("long")))
+        twice = let(F.sort_array(keys), lambda s: F.filter(
+            s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1))))
+        return let(F.sort_array(F.transform(twice, place)), lambda p: F.aggregate(
+            F.transform(p, lambda x, i: F.least(F.lit(3), F.get(p, i + 1) - x)), F.lit(0).cast("long"), lambda a, x: a + x))
+
+    hashes = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
+                     1, F.size(words) - 2)
+    none = F.lit(0).cast("long")
+    # Most texts repeat nothing, which a count of distinct hashes shows at once.
+    return F.when(F.size(words) < 3, none).otherwise(let(hashes, lambda h: F.when(
+        F.size(F.array_distinct(h)) == F.size(h), none).otherwise(covered(h))))
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
