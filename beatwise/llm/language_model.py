@@ -57,8 +57,8 @@ class _Block:
         self.hashes.append(hashes)
         self.bytes += len(data)
 
-    def row(self) -> dict:
-        """Tokens, compressed, and each distinct word's count in the training texts of each group."""
+    def row(self, schema: pa.Schema) -> pa.RecordBatch:
+        """Tokens, compressed, and each distinct word with its counts in the training texts of each group."""
         names = np.fromiter(self.words, np.uint64, len(self.words))
         order = np.argsort(names)
         hashes, sizes = np.concatenate(self.hashes), np.concatenate(self.sizes)
@@ -66,18 +66,14 @@ class _Block:
         learned = np.array([-1 if held_out(k) else g for k, g in zip(self.keys, self.groups)])
         group = np.repeat(learned, sizes)
         counts = np.bincount(tokens[group >= 0] * GROUPS + group[group >= 0], minlength=GROUPS * len(names))
-        word, part = np.divmod(np.flatnonzero(counts), GROUPS)
-        never = np.setdiff1d(np.arange(len(names)), word)
-        texts = list(self.words.values())
-        ends = np.bincount(learned[learned >= 0], minlength=GROUPS)
-        return {
-            "block": uuid.uuid4().hex, "keys": self.keys, "sizes": sizes.tolist(),
-            "tokens": zstandard.ZstdCompressor(level=1).compress(tokens.astype("<u4").tobytes()),
-            "word": [texts[i] for i in [*word, *never]] + [END] * GROUPS,
-            "place": [*word.tolist(), *never.tolist()] + [len(names)] * GROUPS,
-            "part": [*part.tolist(), *[0] * len(never), *range(GROUPS)],
-            "n": [*counts[counts > 0].tolist(), *[0] * len(never), *ends.tolist()],
-        }
+        counts = np.concatenate([counts, np.bincount(learned[learned >= 0], minlength=GROUPS)])  # the end comes last
+        per_word = pa.ListArray.from_arrays(pa.array(np.arange(0, len(counts) + 1, GROUPS, np.int32)), pa.array(counts))
+        whole = pa.array([0, len(names) + 1], pa.int32())
+        packed = zstandard.ZstdCompressor(level=1).compress(tokens.astype("<u4").tobytes())
+        return pa.RecordBatch.from_arrays([
+            pa.array([uuid.uuid4().hex]), pa.array([self.keys], schema.field("keys").type), pa.array([sizes]),
+            pa.array([packed], pa.binary()), pa.ListArray.from_arrays(whole, pa.array([*self.words.values(), END])),
+            pa.ListArray.from_arrays(whole, per_word)], schema=schema)
 
 
 def _blocks(docs: DataFrame, key: str, text: str, group: str | None) -> DataFrame:
@@ -90,18 +86,17 @@ def _blocks(docs: DataFrame, key: str, text: str, group: str | None) -> DataFram
         for batch in batches:
             schema = schema or pa.schema([
                 ("block", pa.string()), ("keys", pa.list_(batch.schema.field("key").type)), ("sizes", pa.list_(pa.int64())),
-                ("tokens", pa.binary()), ("word", pa.list_(pa.string())), ("place", pa.list_(pa.int32())),
-                ("part", pa.list_(pa.int32())), ("n", pa.list_(pa.int64()))])
+                ("tokens", pa.binary()), ("word", pa.list_(pa.string())), ("n", pa.list_(pa.list_(pa.int64())))])
             for piece in pieces(batch):
                 block.add(piece)
                 if block.bytes >= BLOCK_BYTES:
-                    yield pa.RecordBatch.from_pylist([block.row()], schema)
+                    yield block.row(schema)
                     block = _Block()
         if block.keys:
-            yield pa.RecordBatch.from_pylist([block.row()], schema)
+            yield block.row(schema)
 
     return own.mapInArrow(run, f"block string, keys array<{kind}>, sizes array<long>, tokens binary, "
-                               "word array<string>, place array<int>, part array<int>, n array<long>")
+                               "word array<string>, n array<array<long>>")
 
 
 def _sum_arrays(words: DataFrame, work, shape: tuple[int, ...]) -> np.ndarray:
@@ -111,13 +106,14 @@ def _sum_arrays(words: DataFrame, work, shape: tuple[int, ...]) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = work([w.encode() for b in batches for w in b.column("word").to_pylist()]).astype("<f4").ravel()
         cut = np.array_split(total, slices)
-        yield pa.RecordBatch.from_arrays([pa.array(range(slices)), pa.array([c.tobytes() for c in cut])], ["slice", "data"])
+        packed = [zstandard.ZstdCompressor(level=1).compress(c.tobytes()) for c in cut]
+        yield pa.RecordBatch.from_arrays([pa.array(range(slices)), pa.array(packed)], ["slice", "data"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for b in batches:
             for i, data in zip(b.column("slice").to_pylist(), b.column("data").to_pylist()):
-                sums[i] = sums.get(i, 0) + np.frombuffer(data, "<f4")
+                sums[i] = sums.get(i, 0) + np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "<f4")
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(
             [s.astype("<f4").tobytes() for s in sums.values()], pa.binary())], ["slice", "data"])
 
@@ -128,7 +124,10 @@ def _sum_arrays(words: DataFrame, work, shape: tuple[int, ...]) -> np.ndarray:
 
 
 def learn_spelling(words: DataFrame) -> Speller:
-    """A spelling model of the distinct words in column `word`; its size is fixed, however many there are."""
+    """A spelling model of the distinct words in column `word`; its size is fixed, however many there are.
+
+    All words are counted. The weights come from those with a `count` of 1, which are most like words not yet seen.
+    """
     def count(own: list[bytes]) -> np.ndarray:
         speller = Speller()
         speller.count(own)
@@ -142,7 +141,7 @@ def learn_spelling(words: DataFrame) -> Speller:
         speller.learn(own)
         return np.concatenate([[len(own)], (speller.weights * len(own)).ravel(), speller.corrected.ravel()])
 
-    fitted = _sum_arrays(words, learn, (1 + (ORDERS + 1) * (ORDERS + 2 * STEPS),)).astype(float)
+    fitted = _sum_arrays(words.where("count = 1"), learn, (1 + (ORDERS + 1) * (ORDERS + 2 * STEPS),)).astype(float)
     split = 1 + (ORDERS + 1) * ORDERS
     if not fitted[0]:
         return Speller()
@@ -158,29 +157,27 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", group:
     of their own; it is used for learning only. A null text has no words but an end.
     """
     blocks = cut_lineage(_blocks(docs, key, text, group))
-    entries = blocks.select("block", F.explode(F.arrays_zip("word", "place", "part", "n")).alias("e")).select("block", "e.*")
-    counted = entries.groupBy("word", "part").agg(F.sum("n").alias("n"))
-    vocabulary = cut_lineage(counted.groupBy("word").agg(
-        F.sum("n").alias("count"), F.collect_list(F.when(F.col("n") > 0, F.struct("part", "n"))).alias("parts")))
+    entries = blocks.select("block", F.posexplode(F.arrays_zip("word", "n")).alias("place", "e")).select("block", "place", "e.*")
+    parts = [f"n{g}" for g in range(GROUPS)]
+    vocabulary = cut_lineage(entries.groupBy("word").agg(*(F.sum(F.col("n")[g]).alias(n) for g, n in enumerate(parts))).withColumn(
+        "count", sum(map(F.col, parts), F.lit(0))))
     known = vocabulary.where("count > 0")
-    total, distinct, once = known.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count(F.when(F.col("count") == 1, 1))).first()
-    sizes = np.zeros(GROUPS)
-    for r in known.select(F.explode("parts").alias("p")).groupBy("p.part").agg(F.sum("p.n").alias("n")).collect():
-        sizes[r["part"]] = r["n"]
+    distinct, once, *sizes = known.agg(F.count("*"), F.count(F.when(F.col("count") == 1, 1)), *(
+        F.coalesce(F.sum(n), F.lit(0)) for n in parts)).first()
+    total, sizes = sum(sizes), np.array(sizes, float)
     speller = docs.sparkSession.sparkContext.broadcast(learn_spelling(known.where(F.col("word") != END)))
     new = (once + 1) / (total + 2)  # the chance that a word is new, as seen in training
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            unknown = speller.value.log10([w.encode() for w in b.column("word").to_pylist()])
-            yield pa.RecordBatch.from_arrays([b.column("word"), pa.array(unknown)], ["word", "spelled"])
+            unknown = np.flatnonzero(b.column("count").to_numpy() == 0)
+            spelled = np.zeros(len(b))
+            spelled[unknown] = speller.value.log10([w.encode() for w in b.column("word").take(pa.array(unknown)).to_pylist()])
+            yield b.append_column("spelled", pa.array(spelled))
 
-    spelled = vocabulary.where("count = 0").select("word").mapInArrow(spell, "word string, spelled double")
-    facts = vocabulary.join(spelled, "word", "left").select("word", "count", "parts", "spelled")
-    answers = entries.select("block", "word", "place").distinct().join(facts, "word").groupBy("block").agg(
-        F.collect_list(F.struct("place", "count", "spelled")).alias("facts"),
-        F.flatten(F.collect_list(F.transform("parts", lambda p: F.struct("place", p["part"].alias("part"), p["n"].alias("n"))))).alias("parts"))
+    facts = vocabulary.mapInArrow(spell, f"word string, {', '.join(f'{n} long' for n in parts)}, count long, spelled double")
+    answers = entries.select("block", "place", "word").join(facts, "word").groupBy("block").agg(
+        F.collect_list(F.struct("place", "count", "spelled", *parts)).alias("facts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,21 +192,19 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", group:
 
 def _score_block(row: pa.RecordBatch, total: int, distinct: int, sizes: np.ndarray, new: float) -> pa.RecordBatch:
     column = lambda name: row.column(name).flatten()
-    numbers = lambda values, fill=0: values.fill_null(fill).to_numpy(zero_copy_only=False)
-    place, count, spelled = map(numbers, column("facts").flatten())
+    place, count, spelled, *parts = (x.to_numpy() for x in column("facts").flatten())
     words = len(place)
     counts, spell = np.zeros(words), np.zeros(words)
     counts[place], spell[place] = count, spelled
     own = np.zeros((words, GROUPS))
-    at, part, n = map(numbers, column("parts").flatten())
-    own[at, part] = n
+    own[place] = np.stack(parts, axis=1)
     with np.errstate(divide="ignore"):
         shared = counts[:, None] / max(total, 1)
         frequency = np.log10((own + BACKOFF * shared) / (sizes + BACKOFF)) + np.log10(1 - new)
     frequency[counts == 0] = (np.log10(new) + spell[counts == 0])[:, None]
     base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
     tokens = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.column("tokens")[0].as_py()), "<u4")
-    size, keys = numbers(column("sizes")), column("keys")
+    size, keys = column("sizes").to_numpy(), column("keys")
     first = np.concatenate([[0], np.cumsum(size)])
     end = words - 1  # the end token has the last place
 
