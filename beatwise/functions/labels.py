@@ -22,7 +22,8 @@ def percent_share(n: Column | str, total: Column | str) -> Column:
 
 def decimal_text(value: Column | str) -> Column:
     """Shortest decimal text with at least one decimal: 28.7, 100.0, 0.0."""
-    return _col(value).cast("string")
+    # A double from 1e7 up would print with an exponent.
+    return F.coalesce(_col(value).cast("double").try_cast("decimal(30,1)").cast("string"), _col(value).cast("string"))
 
 
 def percent_label(share: Column | str) -> Column:

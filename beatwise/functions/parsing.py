@@ -10,16 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A month is written 'YYYY-MM' (meaning its first day) or 'YYYY-MM-DD'.
-MONTH_PATTERN = r"^\d{4}-\d{2}$"
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+MONTH_PATTERN = r"^\d{4}-\d{2}\z"
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 # A coordinate is a plain decimal number with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Feed file names: 'YYYY-MM-<district-slug>-street.csv' (or '-outcomes.csv').
-STREET_FILE_PATTERN = r"^\d{4}-\d{2}-(.+)-street\.csv$"
-OUTCOME_FILE_PATTERN = r"^\d{4}-\d{2}-(.+)-outcomes\.csv$"
-ANY_FEED_FILE_PATTERN = r"^(\d{4}-\d{2})-(.+)-(street|outcomes)\.csv$"
+STREET_FILE_PATTERN = r"^\d{4}-\d{2}-(.+)-street\.csv\z"
+OUTCOME_FILE_PATTERN = r"^\d{4}-\d{2}-(.+)-outcomes\.csv\z"
+ANY_FEED_FILE_PATTERN = r"^(\d{4}-\d{2})-(.+)-(street|outcomes)\.csv\z"
 
 # A delivery folder named after its month: 'YYYY-MM/'.
 FOLDER_MONTH_PATTERN = r"^(\d{4}-\d{2})/"

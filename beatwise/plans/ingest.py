@@ -9,6 +9,7 @@ table. ``resume`` finishes whatever an interrupted ingest left behind.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,11 @@ log = logging.getLogger(__name__)
 VIEW_NAME = "data"
 
 
-def _build(merged: DataFrame, target: str, applied_files: list[str] | None = None) -> None:
+def _build(merged: DataFrame, target: str) -> None:
     spark = merged.sparkSession
     build = table_store.new_build_id()
     folders = table_store.write_build(merged, target, build)
-    table_store.commit(spark, target, {f: build for f in folders}, applied_files or [])
+    table_store.commit(spark, target, {f: build for f in folders})
 
 
 def ingest(merged: DataFrame, target: str, mode: str = "once") -> bool:
@@ -63,13 +64,14 @@ def register_view(spark: SparkSession, target: str, name: str = VIEW_NAME) -> Da
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for job outputs: ``spark.checkpoint.dir``, else the warehouse.
+    """The cluster-wide folder for job outputs: ``spark.checkpoint.dir``, else the warehouse on a local master.
 
-    Both are settings of the cluster and name storage that every executor
-    reaches; the library never picks a machine-local folder itself.
+    The warehouse may be a folder of one machine, so on a cluster the setting must be there.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir") + "/_beatwise"
     return d.rstrip("/")
 

@@ -29,9 +29,10 @@ def cosine_pairs(vectors: DataFrame) -> DataFrame:
     shared by all districts makes pairs with nothing in common appear with
     cosine 0. The inputs are per-district counts, bounded by districts x types.
     """
+    vectors = vectors.withColumn("n", F.col("n").cast("double"))  # products of large counts do not fit a long
     norms = vectors.groupBy("districtName").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
     zero = vectors.select("districtName").distinct().select(
-        "districtName", F.lit(_SHARED_ZERO).alias("component"), F.lit(0).cast("bigint").alias("n"))
+        "districtName", F.lit(_SHARED_ZERO).alias("component"), F.lit(0.0).alias("n"))
     v = vectors.unionByName(zero)
     a = v.select(F.col("districtName").alias("district_a"), "component", F.col("n").alias("na"))
     b = v.select(F.col("districtName").alias("district_b"), "component", F.col("n").alias("nb"))
@@ -41,7 +42,7 @@ def cosine_pairs(vectors: DataFrame) -> DataFrame:
     nb = norms.select(F.col("districtName").alias("district_b"), F.col("norm").alias("norm_b"))
     return dots.join(na, "district_a").join(nb, "district_b").select(
         "district_a", "district_b",
-        (F.col("dot").cast("double") / (F.col("norm_a") * F.col("norm_b"))).alias("cosine"))
+        (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("cosine"))
 
 
 def district_mix_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ merging those winners with newly delivered rows gives exactly the table that
 a full ingest over all rows would give. An update therefore reads only the
 stored rows of the crimes the delivery names, recomputes their winners,
 and rewrites only the districts that hold old or new versions of them. The
-new district folders and the list of applied files are published together
-in one commit.
+new district folders and the lines put in quarantine are published together in
+one commit. Applying rows again changes nothing, so a delivery can be sent
+again, whole or with further rows under the same file names.
 """
 
 from __future__ import annotations
@@ -27,15 +28,12 @@ def _stored_entries(stored: DataFrame) -> DataFrame:
                          F.col("_outcome").alias("o"))
 
 
-def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, applied_files: list[str],
-                   only_changed_outcomes: bool = False,
-                   stream_batch: tuple[str, int] | None = None) -> table_store.Commit:
+def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, quarantine: str | None = None) -> table_store.Commit:
     """Merge (crime_id, s, o) entries into the table at ``target`` and commit the result.
 
     Only districts holding an affected crime (before or after) are rewritten.
-    ``stream_batch`` (name, epoch) records the micro-batch applied, in the same commit.
-    With ``only_changed_outcomes``, crimes whose winning outcome row stays the
-    same are left out of the rewrite.
+    ``quarantine`` names the folder of unusable lines that the commit publishes.
+    Crimes whose winning rows stay the same are left out of the rewrite.
     """
     current = table_store.latest_commit(spark, target)
     if current is None:
@@ -45,14 +43,13 @@ def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, applied
     # length of the update, so each is computed once.
     cached: list[DataFrame] = []
     try:
-        return _upsert(spark, target, current, entries, applied_files, only_changed_outcomes, stream_batch,
-                       cached)
+        return _upsert(spark, target, current, entries, quarantine, cached)
     finally:
         for df in cached:
             df.unpersist()
 
 
-def _upsert(spark, target, current, entries, applied_files, only_changed_outcomes, stream_batch, cached):
+def _upsert(spark, target, current, entries, quarantine, cached):
     def keep(df: DataFrame) -> DataFrame:
         cached.append(df.persist())
         return df
@@ -61,10 +58,9 @@ def _upsert(spark, target, current, entries, applied_files, only_changed_outcome
     ids = entries.select("crime_id").distinct()
     old = keep(stored.join(ids.withColumnRenamed("crime_id", "crimeId"), "crimeId", "left_semi"))
     new_state = merge_state(_stored_entries(old).unionByName(entries))
-    if only_changed_outcomes:
-        before = _stored_entries(old).select("crime_id", F.col("o").alias("o_before"))
-        new_state = new_state.join(before, "crime_id", "left").where(
-            ~F.col("o").eqNullSafe(F.col("o_before"))).drop("o_before")
+    before = _stored_entries(old).select("crime_id", F.col("s").alias("s_before"), F.col("o").alias("o_before"))
+    new_state = new_state.join(before, "crime_id", "left").where(
+        ~F.col("s").eqNullSafe(F.col("s_before")) | ~F.col("o").eqNullSafe(F.col("o_before"))).drop("s_before", "o_before")
     new_rows = keep(state_to_table(new_state, keep_state=True))
     changed_ids = new_rows.select("crimeId")
     old_changed = old.join(changed_ids, "crimeId", "left_semi")
@@ -72,12 +68,8 @@ def _upsert(spark, target, current, entries, applied_files, only_changed_outcome
         r[0] for r in old_changed.select("districtName").union(new_rows.select("districtName"))
         .distinct().collect()
     )
-    applied = sorted(set(current.applied_files) | set(applied_files))
-    streams = dict(current.streams)
-    if stream_batch is not None:
-        streams[stream_batch[0]] = stream_batch[1]
     if not districts:
-        return table_store.commit(spark, target, current.partitions, applied, streams)
+        return table_store.commit(spark, target, current.partitions, quarantine)
     in_scope = F.col("districtName").isin(districts)
     kept = stored.where(in_scope).join(changed_ids, "crimeId", "left_anti")
     rewritten = kept.unionByName(new_rows.where(in_scope))
@@ -87,11 +79,7 @@ def _upsert(spark, target, current, entries, applied_files, only_changed_outcome
     partitions = {f: b for f, b in current.partitions.items()
                   if table_store.folder_district(f) not in affected}
     partitions.update({f: build for f in folders})
-    return table_store.commit(spark, target, partitions, applied, streams)
-
-
-def _new_deliveries(lines: DataFrame, applied: list[str]) -> DataFrame:
-    return lines.where(~F.col("file_name").isin(applied)) if applied else lines
+    return table_store.commit(spark, target, partitions, quarantine)
 
 
 def delivered_street_rows(lines: DataFrame) -> DataFrame:
@@ -109,20 +97,26 @@ def apply_delivery(spark: SparkSession, target: str, lines: DataFrame, quarantin
                    outcomes_only: bool = False) -> table_store.Commit:
     """Apply delivered CSV lines (both feeds, or outcome files only) to the table at ``target``.
 
-    Files already applied are skipped, so a delivery applied twice changes
-    nothing. Malformed lines are written to ``quarantine`` when given.
+    All rows are applied, also those of files sent before; a delivery applied
+    twice changes nothing. Malformed lines go to a new folder under
+    ``quarantine`` when given; ``read_quarantine`` reads those of committed
+    deliveries, so a delivery that was stopped and sent again counts once.
     """
-    current = table_store.latest_commit(spark, target)
-    applied = current.applied_files if current else []
-    fresh = _new_deliveries(lines, applied)
     if outcomes_only:
-        fresh = fresh.where(F.col("file_name").endswith(csv_lines.OUTCOME_SUFFIX))
-    files = [r[0] for r in fresh.select("file_name").distinct().collect()]
+        lines = lines.where(F.col("file_name").endswith(csv_lines.OUTCOME_SUFFIX))
+    folder = None
     if quarantine is not None:
-        csv_lines.malformed_lines(fresh).write.mode("append").parquet(quarantine)
-    street = None if outcomes_only else delivered_street_rows(fresh)
-    entries = feed_entries(street, delivered_outcome_rows(fresh))
-    return upsert_entries(spark, target, entries, files, only_changed_outcomes=outcomes_only)
+        folder = f"{quarantine.rstrip('/')}/{table_store.new_build_id()}"
+        csv_lines.malformed_lines(lines).write.parquet(folder)
+    street = None if outcomes_only else delivered_street_rows(lines)
+    entries = feed_entries(street, delivered_outcome_rows(lines))
+    return upsert_entries(spark, target, entries, folder)
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame | None:
+    """The malformed lines of all deliveries committed to the table at ``target``; None if there were none."""
+    folders = table_store.quarantine_folders(spark, target)
+    return spark.read.parquet(*folders).drop("build") if folders else None
 
 
 def _upsert_job(spark: SparkSession, data_dir: str, target: str | None, outcomes_only: bool) -> DataFrame:

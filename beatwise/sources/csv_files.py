@@ -8,19 +8,26 @@ look exactly like the stored ``street_reports`` / ``outcome_reports`` tables.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise import schemas
 
 
-def relative_path(root: str) -> F.Column:
-    """The path of the row's file below ``root`` (from ``_metadata.file_path``)."""
-    prefix = root.rstrip("/").split("://")[-1].lstrip("/")
-    path = F.url_decode(F.col("_metadata.file_path"))
-    return F.regexp_extract(path, "^(?:[a-z]+:)?/*" + re.escape(prefix) + "/(.*)$", 1)
+def relative_path(spark: SparkSession, root: str) -> F.Column:
+    """The path of the row's file below ``root`` (from ``_metadata.file_path``).
+
+    ``root`` may be relative or lack a scheme: its file system says what it stands for.
+    A file that does not lie below it raises an error, so no row can get lost.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    prefix = files.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    # Listed paths are URL-encoded but for '+', which decoding would turn into a space.
+    listed = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    own = F.regexp_replace(listed, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(own.startswith(prefix), F.substring(own, len(prefix) + 1, 2**31 - 1)).otherwise(
+        F.raise_error(F.concat(F.lit(f"not below {prefix}: "), own)))
 
 
 def _scan(spark: SparkSession, root: str, suffix: str, schema) -> DataFrame:
@@ -37,7 +44,7 @@ def _scan(spark: SparkSession, root: str, suffix: str, schema) -> DataFrame:
         .option("pathGlobFilter", f"*-{suffix}.csv")
         .csv(root)
     )
-    rel = relative_path(root)
+    rel = relative_path(spark, root)
     return rows.where(rel.rlike(r"^[^/]+/[^/]+$")).select(
         *schema.fieldNames(),
         rel.alias("source_file"),

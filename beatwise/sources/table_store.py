@@ -7,14 +7,15 @@ Layout under the table root::
 
 A build is written by one Spark job. Only after that job has committed (Spark
 leaves ``_SUCCESS`` in the build folder) is a commit file created; it maps
-every district folder of the table to the build that holds it, and lists the
-delivered files applied so far. Readers follow the newest commit, so they
+every district folder of the table to the build that holds it, and names the
+folder of the lines that its delivery put in quarantine. Readers follow the newest commit, so they
 never see a half-written build, and a rebuild or a per-district update
 replaces the table in one step. Nothing is ever deleted: superseded builds
 stay on storage until an operator removes them.
 
-Commit files are created with ``overwrite=false``, so two writers racing for
-the same version cannot both win. All file-system calls go through the
+Commit files are written under another name and then renamed without
+overwriting, so a stop leaves no half-written commit and two writers racing
+for the same version cannot both win. All file-system calls go through the
 Hadoop ``FileSystem`` API and work on HDFS, object stores and local disks.
 """
 
@@ -23,7 +24,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +46,11 @@ class IncompleteTableError(RuntimeError):
 class Commit:
     version: int
     partitions: dict[str, str]  # district folder name -> build id holding it
-    applied_files: list[str] = field(default_factory=list)
-    streams: dict[str, int] = field(default_factory=dict)  # stream name -> last applied micro-batch
+    quarantine: str | None = None  # folder of the lines this delivery could not use
 
     def to_json(self) -> str:
         return json.dumps(
-            {"version": self.version, "partitions": self.partitions,
-             "applied_files": self.applied_files, "streams": self.streams},
+            {"version": self.version, "partitions": self.partitions, "quarantine": self.quarantine},
             sort_keys=True,
         )
 
@@ -60,7 +60,7 @@ class _FS:
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
-        self._jvm = jvm
+        self._jvm, self._gateway = jvm, spark.sparkContext._gateway
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark._jsparkSession.sessionState().newHadoopConf()
         self.root = root.rstrip("/")
@@ -86,12 +86,17 @@ class _FS:
             stream.close()
 
     def create_text(self, text: str, *parts: str) -> None:
-        """Create a new file; fails if it already exists."""
-        out = self.fs.create(self.path(*parts), False)
+        """Create a new file, whole or not at all; fails if it already exists."""
+        *folder, name = parts
+        draft, final = self.path(*folder, f".{name}.{uuid.uuid4().hex}"), self.path(*parts)
+        out = self.fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        fs = self._jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(fs.Options.Rename, 0)
+        fs.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf()).rename(draft, final, options)
 
 
 def _versions(fs: _FS) -> list[int]:
@@ -100,18 +105,28 @@ def _versions(fs: _FS) -> list[int]:
 
 def latest_commit(spark: SparkSession, root: str) -> Commit | None:
     """The newest commit of the table at ``root``, or None if there is none."""
-    fs = _FS(spark, root)
-    versions = _versions(fs)
-    if not versions:
-        return None
-    doc = json.loads(fs.read_text(COMMITS, f"{versions[-1]:020d}.json"))
-    return Commit(doc["version"], doc["partitions"], doc.get("applied_files", []), doc.get("streams", {}))
+    return next(_commits(_FS(spark, root)), None)
+
+
+def _commits(fs: _FS) -> Iterator[Commit]:
+    """All commits, newest first; a file that a stop left unreadable counts as absent."""
+    for version in reversed(_versions(fs)):
+        try:
+            doc = json.loads(fs.read_text(COMMITS, f"{version:020d}.json"))
+            yield Commit(doc["version"], doc["partitions"], doc.get("quarantine"))
+        except (ValueError, KeyError):
+            continue
+
+
+def quarantine_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of quarantined lines whose deliveries were committed."""
+    return sorted(c.quarantine for c in _commits(_FS(spark, root)) if c.quarantine)
 
 
 def table_state(spark: SparkSession, root: str) -> str:
     """'complete' (a commit exists), 'incomplete' (the root exists, no commit) or 'absent'."""
     fs = _FS(spark, root)
-    if _versions(fs):
+    if next(_commits(fs), None):
         return "complete"
     return "incomplete" if fs.exists() else "absent"
 
@@ -149,13 +164,11 @@ def folder_district(folder: str) -> str:
     return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
-def commit(spark: SparkSession, root: str, partitions: dict[str, str], applied_files: list[str],
-           streams: dict[str, int] | None = None) -> Commit:
+def commit(spark: SparkSession, root: str, partitions: dict[str, str], quarantine: str | None = None) -> Commit:
     """Record a new version of the table. Fails if another writer took the version first."""
     fs = _FS(spark, root)
     versions = _versions(fs)
-    c = Commit((versions[-1] + 1) if versions else 1, dict(sorted(partitions.items())), sorted(set(applied_files)),
-               dict(sorted((streams or {}).items())))
+    c = Commit((versions[-1] + 1) if versions else 1, dict(sorted(partitions.items())), quarantine)
     fs.create_text(c.to_json(), COMMITS, f"{c.version:020d}.json")
     return c
 

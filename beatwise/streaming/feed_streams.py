@@ -11,14 +11,15 @@
 * ``start_feed_files``: whole CSV files as they land, split into parsed street
   rows, parsed outcome rows and quarantined lines.
 
-Every job writes each micro-batch to ``epoch=<n>/run=<id>`` and skips an
-epoch that already has a completed run, so a batch replayed after a restart
-is never counted twice; readers take only completed runs, so a write cut off
-midway is never read. Nothing is deleted.
+Every job writes each micro-batch to ``query=<checkpoint>/epoch=<n>/run=<id>``.
+A batch replayed after a restart is written again; readers take one completed
+run per batch, so it counts once, and a write cut off midway is never read. A
+new checkpoint has a folder of its own. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,28 +37,26 @@ LATENESS_DAYS = 60
 
 
 def _completed_runs(spark: SparkSession, root: str) -> list[str]:
+    """One completed run of every batch of every query."""
     fs = table_store._FS(spark, root)
     runs = []
-    for epoch in fs.list_names():
-        if epoch.startswith("epoch="):
-            runs += [f"{epoch}/{r}" for r in fs.list_names(epoch)
-                     if r.startswith("run=") and fs.exists(epoch, r, "_SUCCESS")]
+    for query in (q for q in fs.list_names() if q.startswith("query=")):
+        for epoch in (e for e in fs.list_names(query) if e.startswith("epoch=")):
+            done = [r for r in fs.list_names(query, epoch) if r.startswith("run=") and fs.exists(query, epoch, r, "_SUCCESS")]
+            runs += [f"{query}/{epoch}/{r}" for r in sorted(done)[:1]]
     return sorted(runs)
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    """Write one micro-batch under ``<root>/epoch=<n>`` once; an epoch already completed is skipped."""
-    spark = df.sparkSession
-    done = [r for r in _completed_runs(spark, root) if r.startswith(f"epoch={epoch}/")]
-    if done:
-        return
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/epoch={epoch}/run={uuid.uuid4().hex}")
+def write_epoch(df: DataFrame, root: str, checkpoint: str, epoch: int) -> None:
+    """Write one micro-batch of the query with this checkpoint, also if it was written before."""
+    query = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/query={query}/epoch={epoch}/run={uuid.uuid4().hex}")
 
 
 def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All completed micro-batch outputs under ``root``, with their ``epoch``."""
     runs = _completed_runs(spark, root)
-    full = f"{schema}, epoch bigint, run string"
+    full = f"{schema}, query string, epoch bigint, run string"
     if not runs:
         return spark.createDataFrame([], full)
     base = root.rstrip("/")
@@ -81,13 +80,13 @@ def start_outcome_state(outcome_stream: DataFrame, sink: str, checkpoint: str,
         .agg(F.max(F.struct(month.alias("month"), F.col("outcome_type"))).alias("best"))
         .select("crime_id", "best.month", "best.outcome_type")
     )
-    return _start(best, checkpoint, lambda b, e: write_epoch(b, sink, e), available_now, "update")
+    return _start(best, checkpoint, lambda b, e: write_epoch(b, sink, checkpoint, e), available_now, "update")
 
 
 def read_outcome_state(spark: SparkSession, sink: str) -> DataFrame:
-    """crime_id, month, outcome_type: the latest value written for every id."""
+    """crime_id, month, outcome_type: the winning value of every id over all batches."""
     changes = read_epochs(spark, sink, "crime_id string, month date, outcome_type string")
-    latest = changes.groupBy("crime_id").agg(F.max_by(F.struct("month", "outcome_type"), "epoch").alias("b"))
+    latest = changes.groupBy("crime_id").agg(F.max(F.struct("month", "outcome_type")).alias("b"))
     return latest.select("crime_id", "b.month", "b.outcome_type")
 
 
@@ -95,8 +94,9 @@ def read_outcome_state(spark: SparkSession, sink: str) -> DataFrame:
 
 def on_time(received: str = "received_at") -> F.Column:
     """True when a row arrives within LATENESS_DAYS after its folder month ends (NULL: no folder month)."""
-    deadline = month_end_instant(folder_month_text("source_file")) + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")
-    return F.col(received) <= deadline
+    # Counted in microseconds, so that no clock change of the session's time zone moves the limit.
+    late_by = F.unix_micros(F.col(received)) - F.unix_micros(month_end_instant(folder_month_text("source_file")))
+    return late_by <= LATENESS_DAYS * 86_400_000_000
 
 
 def start_monthly_counts(street_stream: DataFrame, sink: str, checkpoint: str,
@@ -114,7 +114,8 @@ def start_monthly_counts(street_stream: DataFrame, sink: str, checkpoint: str,
         ["districtName", "month", "crime_id"])
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.groupBy("districtName", "month").agg(F.count(F.lit(1)).alias("crimes")), sink, epoch)
+        write_epoch(batch.groupBy("districtName", "month").agg(F.count(F.lit(1)).alias("crimes")),
+                    sink, checkpoint, epoch)
 
     return _start(fresh, checkpoint, apply, available_now)
 
@@ -140,7 +141,7 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     file_name is the path below ``root``; a final newline ends the last line
     and does not start another.
     """
-    rel = relative_path(root)
+    rel = relative_path(files.sparkSession, root)
     body = F.regexp_replace(F.col("value"), "\n\\z", "")
     return files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
@@ -157,9 +158,9 @@ def start_feed_files(spark: SparkSession, landing: str, out: str, checkpoint: st
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            write_epoch(csv_lines.parse_street_lines(batch), f"{out}/street", epoch)
-            write_epoch(csv_lines.parse_outcome_lines(batch), f"{out}/outcomes", epoch)
-            write_epoch(csv_lines.malformed_lines(batch), f"{out}/quarantine", epoch)
+            write_epoch(csv_lines.parse_street_lines(batch), f"{out}/street", checkpoint, epoch)
+            write_epoch(csv_lines.parse_outcome_lines(batch), f"{out}/outcomes", checkpoint, epoch)
+            write_epoch(csv_lines.malformed_lines(batch), f"{out}/quarantine", checkpoint, epoch)
         finally:
             batch.unpersist()
 

@@ -5,8 +5,8 @@ source over a landing folder). Each micro-batch is turned into merge entries
 and applied with the same max-merge upsert as batch deliveries, through
 ``foreachBatch``. Because the merge is a ``max`` over rows, applying a batch
 again after a restart gives the same table, and the order in which rows
-arrive never changes the result. The last applied micro-batch of each stream
-is recorded in the same commit as its data, so a replayed batch is skipped.
+arrive never changes the result. No batch is ever skipped, so a stream that
+starts anew with another checkpoint loses nothing.
 Offsets and progress live in the query's checkpoint location.
 """
 
@@ -36,16 +36,12 @@ def merge_entries_stream(street_stream: DataFrame | None, outcome_stream: DataFr
     return feed_entries(street, outcomes)
 
 
-def _apply_batch(target: str, name: str):
+def _apply_batch(target: str):
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        current = table_store.latest_commit(spark, target)
-        if current is not None and current.streams.get(name, -1) >= epoch:
-            return
         # Cache the micro-batch: the upsert reads it twice (its ids and its rows).
         cached = batch.select("crime_id", "s", "o").persist()
         try:
-            upsert_entries(spark, target, cached, [], stream_batch=(name, epoch))
+            upsert_entries(batch.sparkSession, target, cached)
         finally:
             cached.unpersist()
 
@@ -67,7 +63,7 @@ def start_merge_stream(
         merge_entries_stream(street_stream, outcome_stream)
         .writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_apply_batch(target, name))
+        .foreachBatch(_apply_batch(target))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()

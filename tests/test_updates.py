@@ -1,5 +1,7 @@
 """Incremental updates of the stored table: exact, idempotent, and limited to affected districts."""
 
+from pathlib import Path
+
 from rows import lines, outcomes, street
 
 from beatwise.operators.latest import feed_entries
@@ -45,14 +47,41 @@ def test_delivery_equals_full_ingest_and_applies_once(spark, scratch_dir):
     assert before.count() == table_store.read_stored(spark, target).count()
 
 
-def test_replayed_stream_batch_is_skipped(spark, scratch_dir):
+def test_replayed_batch_changes_nothing_and_a_new_checkpoint_loses_nothing(spark, scratch_dir):
     target = f"{scratch_dir}/t"
     ensure_table(spark, target)
     batch = feed_entries(feeds.typed_street(street(spark, [{"crime_id": "A"}])), None)
-    apply = _apply_batch(target, "merge")
+    apply = _apply_batch(target)
     apply(batch, 0)
-    v1 = table_store.latest_commit(spark, target)
+    before = _rows(spark, target)
     apply(batch, 0)
-    assert table_store.latest_commit(spark, target).version == v1.version
-    assert v1.streams == {"merge": 0}
+    assert _rows(spark, target) == before and set(before) == {"A"}
+    # Another checkpoint counts its batches from 0 again.
+    apply(feed_entries(feeds.typed_street(street(spark, [{"crime_id": "B"}])), None), 0)
+    assert set(_rows(spark, target)) == {"A", "B"}
+
+
+def test_resent_file_with_new_rows_is_applied(spark, scratch_dir):
+    target = f"{scratch_dir}/t"
+    ensure_table(spark, target)
+    name = "d/2024-01/2024-01-north-elmwold-street.csv"
+
+    def delivered(*crimes):
+        rows = ["header", *(f"{c},2024-01,F,F,1.0,2.0,L,X,N,Theft,Open," for c in crimes), "#####"]
+        return spark.createDataFrame([(name, i, x, None) for i, x in enumerate(rows, 1)],
+                                     "file_name string, line_no long, line string, received_at timestamp")
+
+    upserts.apply_delivery(spark, target, delivered("A"), f"{scratch_dir}/q")
     assert set(_rows(spark, target)) == {"A"}
+    upserts.apply_delivery(spark, target, delivered("A", "B"))
+    assert set(_rows(spark, target)) == {"A", "B"}
+    assert upserts.read_quarantine(spark, target).count() == 1
+
+
+def test_unreadable_commit_counts_as_absent(spark, scratch_dir):
+    target = Path(scratch_dir, "t")
+    (target / "_commits").mkdir(parents=True)
+    (target / "_commits" / f"{1:020d}.json").touch()
+    assert table_store.table_state(spark, str(target)) == "incomplete"
+    ensure_table(spark, str(target))
+    assert table_store.latest_commit(spark, str(target)).version == 2
