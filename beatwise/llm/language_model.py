@@ -71,7 +71,7 @@ class _Block:
         whole = pa.array([0, len(names) + 1], pa.int32())
         packed = zstandard.ZstdCompressor(level=1).compress(tokens.astype("<u4").tobytes())
         return pa.RecordBatch.from_arrays([
-            pa.array([uuid.uuid4().hex]), pa.array([self.keys], schema.field("keys").type), pa.array([sizes]),
+            pa.array([uuid.uuid4().int >> 65]), pa.array([self.keys], schema.field("keys").type), pa.array([sizes]),
             pa.array([packed], pa.binary()), pa.ListArray.from_arrays(whole, pa.array([*self.words.values(), END])),
             pa.ListArray.from_arrays(whole, per_word)], schema=schema)
 
@@ -85,7 +85,7 @@ def _blocks(docs: DataFrame, key: str, text: str, group: str | None) -> DataFram
         block, schema = _Block(), None
         for batch in batches:
             schema = schema or pa.schema([
-                ("block", pa.string()), ("keys", pa.list_(batch.schema.field("key").type)), ("sizes", pa.list_(pa.int64())),
+                ("block", pa.int64()), ("keys", pa.list_(batch.schema.field("key").type)), ("sizes", pa.list_(pa.int64())),
                 ("tokens", pa.binary()), ("word", pa.list_(pa.string())), ("n", pa.list_(pa.list_(pa.int64())))])
             for piece in pieces(batch):
                 block.add(piece)
@@ -95,7 +95,7 @@ def _blocks(docs: DataFrame, key: str, text: str, group: str | None) -> DataFram
         if block.keys:
             yield block.row(schema)
 
-    return own.mapInArrow(run, f"block string, keys array<{kind}>, sizes array<long>, tokens binary, "
+    return own.mapInArrow(run, f"block long, keys array<{kind}>, sizes array<long>, tokens binary, "
                                "word array<string>, n array<array<long>>")
 
 
