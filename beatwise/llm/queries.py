@@ -28,13 +28,17 @@ def _labels(spans: str, kinds: tuple[str, ...] | None = None):
     return F.array_join(F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
+def _count(spans: str, kind: str):
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the number of assigned secrets, access keys and hex strings, and where every secret stands."""
     base = ("assign", "access", "hex")
     found = secrets.find_secrets(documents(spark, data_dir))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in base),
+        *(_count("spans", k).alias(f"n_{k}") for k in base),
         F.sha2(_labels("spans", base), 256).alias("base_sha256"),
         _labels("spans").alias("spans"))
 
