@@ -36,8 +36,8 @@ _WIDE_SPACE = re.compile(rf" (?![^{_W}])")
 #: Encoded parts and pieces, and last tokens of prefixes, that a worker remembers; then it starts to collect anew.
 REMEMBERED_PARTS, REMEMBERED_PREFIXES = 200_000, 400_000
 
-#: Longer prefixes are not shared between pieces, as taking them out costs more than it saves.
-SHARED_BYTES = 24
+#: Prefixes up to this length are shared between pieces; a longer piece has a table of its own.
+SHARED_BYTES = 48
 
 
 class Remembered(dict):
@@ -67,7 +67,7 @@ class Vocabulary:
         self._pieces = Remembered(self._encode_piece, REMEMBERED_PARTS)
         self._parts = Remembered(self._encode_part, REMEMBERED_PARTS)
         self._spaced = Remembered(lambda word: self._encode_part(f" {word}"), REMEMBERED_PARTS)
-        self.last_of: dict[bytes, int] = {}
+        self._last = Remembered(self._last_token, REMEMBERED_PREFIXES)
         self.pairs = Remembered(lambda pair: self.may_follow(pair >> 32, pair & 0xFFFFFFFF), REMEMBERED_PREFIXES)
 
     def merge(self, data: bytes, parts_left: int = 1) -> list[bytes]:
@@ -135,10 +135,27 @@ class Vocabulary:
         """A piece that is itself a token is that token; others follow from their prefix table."""
         data = piece.encode()
         whole = self.rank.get(data)
-        ids = [whole] if whole is not None else PrefixTable(self, data).ids()
-        if len(self.last_of) > REMEMBERED_PREFIXES:
-            self.last_of.clear()
-        return struct.pack(f"<{len(ids)}I", *ids)
+        if whole is not None:
+            return struct.pack("<I", whole)
+        if len(data) > SHARED_BYTES:
+            ids = PrefixTable(self, data).ids()
+            return struct.pack(f"<{len(ids)}I", *ids)
+        ids = []
+        while data:
+            ids.append(self._last[data])
+            data = data[: -len(self.token[ids[-1]])]
+        return struct.pack(f"<{len(ids)}I", *ids[::-1])
+
+    def _last_token(self, data: bytes) -> int:
+        """The last token of `data`; of its prefixes, only those that a token follows are looked at."""
+        if not data:
+            return -1
+        rank = self.rank.get
+        for begin in range(max(0, len(data) - self.longest), len(data)):
+            token = rank(data[begin:])
+            if token is not None and self.pairs[self._last[data[:begin]] << 32 | token]:
+                return token
+        raise ValueError(f"the vocabulary has no token for byte {data[-1]}")
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that `encode` was given."""
@@ -157,12 +174,9 @@ class PrefixTable:
         """Add bytes at the end; nothing before them is worked out again."""
         start = len(self.data)
         data = self.data = self.data + more
-        last, shared = self.last, self.vocabulary.last_of
+        last = self.last
         rank, pairs, longest = self.vocabulary.rank.get, self.vocabulary.pairs, self.vocabulary.longest
         for end in range(start + 1, len(data) + 1):
-            if end <= SHARED_BYTES and (token := shared.get(data[:end])) is not None:
-                last.append(token)
-                continue
             for begin in range(max(0, end - longest), end):
                 token = rank(data[begin:end])
                 if token is not None and pairs[last[begin] << 32 | token]:
@@ -170,8 +184,6 @@ class PrefixTable:
             else:
                 raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
             last.append(token)
-            if end <= SHARED_BYTES:
-                shared[data[:end]] = token
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Edit data[start:end]; the prefixes before `start` are kept."""
