@@ -27,6 +27,8 @@ from beatwise.operators.lineage import cut_lineage
 BLOCK_BYTES, GROUPS = 8_000_000, 8
 #: Words' worth of trust in the whole corpus when a group's own frequencies are few.
 BACKOFF = 1000.0
+#: Words' facts that a task gathers before it packs them by block.
+GATHERED = 250_000
 #: The token that ends every text; no word holds a line feed.
 END = "\n"
 
@@ -149,6 +151,48 @@ def learn_spelling(words: DataFrame) -> Speller:
                    fitted[split:].reshape(2, ORDERS + 1, STEPS))
 
 
+def _pack(facts: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Rows of (block, place, counts per group, spelling) as one compressed value per block.
+
+    Places become distances, and equal bytes of all rows stand together, so most of a value is zeros.
+    """
+    facts = facts[np.lexsort((facts[:, 1], facts[:, 0]))]
+    starts = np.flatnonzero(np.diff(facts[:, 0], prepend=facts[0, 0] - 1))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for own in np.split(facts, starts[1:]):
+        values = own[:, 1:].copy()
+        values[1:, 0] = np.diff(own[:, 1])
+        yield int(own[0, 0]), compress(np.ascontiguousarray(values.view(np.uint8).T).tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    """(place, counts per group, spelling) as they were packed, one row per word."""
+    width = 8 * (GROUPS + 2)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(width, -1)
+    values = np.ascontiguousarray(planes.T).view(np.int64)
+    values[:, 0] = np.cumsum(values[:, 0])
+    return values
+
+
+def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed() -> pa.RecordBatch:
+        blocks, values = zip(*_pack(np.concatenate(gathered)))
+        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(values, pa.binary())], ["block", "facts"])
+
+    gathered, rows = [], 0
+    for batch in batches:
+        if len(batch):
+            *numbers, spelled = batch.columns
+            bits = spelled.to_numpy().astype(np.float32).view(np.int32)
+            gathered.append(np.stack([*(c.to_numpy() for c in numbers), bits], axis=1).astype(np.int64, copy=False))
+            rows += len(batch)
+        if rows >= GATHERED:
+            yield packed()
+            gathered, rows = [], 0
+    if rows:
+        yield packed()
+
+
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", group: str | None = None) -> DataFrame:
     """One row per row of `docs`: key, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -176,8 +220,9 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", group:
             yield b.append_column("spelled", pa.array(spelled))
 
     facts = vocabulary.mapInArrow(spell, f"word string, {', '.join(f'{n} long' for n in parts)}, count long, spelled double")
-    answers = entries.select("block", "place", "word").join(facts, "word").groupBy("block").agg(
-        F.collect_list(F.struct("place", "count", "spelled", *parts)).alias("facts"))
+    answers = entries.select("block", "place", "word").join(facts, "word").select(
+        "block", "place", *parts, "spelled").mapInArrow(_pack_batches, "block long, facts binary").groupBy("block").agg(
+        F.collect_list("facts").alias("facts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,12 +237,10 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", group:
 
 def _score_block(row: pa.RecordBatch, total: int, distinct: int, sizes: np.ndarray, new: float) -> pa.RecordBatch:
     column = lambda name: row.column(name).flatten()
-    place, count, spelled, *parts = (x.to_numpy() for x in column("facts").flatten())
-    words = len(place)
-    counts, spell = np.zeros(words), np.zeros(words)
-    counts[place], spell[place] = count, spelled
-    own = np.zeros((words, GROUPS))
-    own[place] = np.stack(parts, axis=1)
+    facts = np.concatenate([_unpack(x) for x in column("facts").to_pylist()])
+    facts = facts[np.argsort(facts[:, 0])]  # every word of the block has a place of its own
+    words, own = len(facts), facts[:, 1:-1].astype(float)
+    counts, spell = own.sum(axis=1), facts[:, -1].astype(np.int32).view(np.float32).astype(float)
     with np.errstate(divide="ignore"):
         shared = counts[:, None] / max(total, 1)
         frequency = np.log10((own + BACKOFF * shared) / (sizes + BACKOFF)) + np.log10(1 - new)
