@@ -40,7 +40,8 @@ def _block_bound_km(lat: Column, wlon: Column, size: float) -> Column:
     cy = F.floor(lat / F.lit(size))
     cx = F.floor(wlon / F.lit(size))
     dlat = F.least(lat - (cy - 1) * size, (cy + 2) * size - lat)
-    dlon = F.least(wlon - (cx - 1) * size, (cx + 2) * size - wlon)
+    # A block ends at the 180-degree meridian: what lies just beyond has cells of its own.
+    dlon = F.least(wlon - (cx - 1) * size, (cx + 2) * size - wlon, wlon + 180.0, F.lit(180.0) - wlon)
     by_lat = F.radians(dlat) * F.lit(EARTH_RADIUS_KM)
     # Distance to the meridian dlon away is asin(cos(lat) * sin(dlon)) for dlon <= 90 degrees.
     by_lon = F.when(

@@ -101,10 +101,12 @@ def district_type_outcome_cube(merged: DataFrame) -> DataFrame:
     """Counts for all 8 groupings of (districtName, crimeType, lastOutcome).
 
     ``level`` is Spark's grouping id: 4 when districtName is rolled up, plus 2
-    for crimeType, plus 1 for lastOutcome.
+    for crimeType, plus 1 for lastOutcome. Crimes are counted once; only the
+    counts are copied for the 8 groupings.
     """
-    cubed = merged.cube("districtName", "crimeType", "lastOutcome").agg(
-        F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias("crimes"))
+    keys = ["districtName", "crimeType", "lastOutcome"]
+    cubed = count_by(merged, keys).cube(*keys).agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("n").cast("bigint").alias("crimes"))
     return cubed.select("level", "districtName", "crimeType", "lastOutcome", "crimes")
 
 

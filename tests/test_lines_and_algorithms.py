@@ -149,3 +149,10 @@ def test_reports_plans_stay_in_the_jvm(spark, sf001):
     # One scan of each feed: no second pass over either feed.
     assert final.count("FileScan parquet") == 2
 
+
+
+def test_nearest_site_looks_across_the_180_degree_meridian(spark):
+    points = spark.createDataFrame([("east", 10.0, 179.99), ("west", 10.0, -179.99)], "id string, latitude double, longitude double")
+    sites = spark.createDataFrame([("a", 10.0, -179.98), ("b", 10.0, 179.95)], "site string, centroid_lat double, centroid_lon double")
+    got = {r["id"]: r["nearest_site"] for r in nearest_site(points, sites, "id", "site").collect()}
+    assert got == {"east": "a", "west": "a"}
