@@ -54,10 +54,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     known = edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
         ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
     e = cut_lineage(_pairs(known.select(F.col("src").alias("x"), F.col("dst").alias("y"))))
+    size = e.count()
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        # A fixed point: the round changed no edge.
-        if not nxt.subtract(e).take(1) and not e.subtract(nxt).take(1):
+        # A fixed point: the round changed no edge. Edges are distinct, so equal counts and no new edge suffice.
+        before, size = size, nxt.count()
+        if size == before and not nxt.join(e, ["a", "b"], "left_anti").take(1):
             break
         e = nxt
     else:

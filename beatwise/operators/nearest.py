@@ -6,7 +6,8 @@ meets only the sites of its block through an equi-join on the cell key. A
 point's answer is final when its best distance is below a lower bound on the
 distance to anything outside the block; the other points try again on a
 coarser grid. The last grid has cells of 180 degrees, so every block holds
-every site and whatever is left is settled there. The result equals
+every site; only spots farther from all sites than a 60-degree grid can settle
+get there. Points at the same coordinates are searched for once. The result equals
 comparing every point with every site, ties going to the smaller site id.
 """
 
@@ -22,7 +23,7 @@ from beatwise.functions.geo import EARTH_RADIUS_KM, haversine_km
 from beatwise.operators.lineage import cut_lineage
 
 # Grid cell sizes in degrees, finest first; a final 180-degree grid is always added.
-DEFAULT_LEVELS = (0.05, 0.5, 5.0)
+DEFAULT_LEVELS = (0.05, 0.5, 5.0, 20.0, 60.0)
 _WHOLE_GLOBE = 180.0
 
 
@@ -82,16 +83,15 @@ def nearest_site(
     """
     plat, plon = point_coords
     slat, slon = site_coords
-    pts = points.where(F.col(plat).isNotNull() & F.col(plon).isNotNull()).select(
-        F.col(point_id).alias("_pid"), F.col(plat).alias("_plat"), F.col(plon).alias("_plon"),
-        _wrapped_lon(F.col(plon)).alias("_pwlon"), *carry)
-    keys = ["_pid", "_plat", "_plon", "_pwlon", *carry]
+    pts = cut_lineage(points.where(F.col(plat).isNotNull() & F.col(plon).isNotNull()).select(
+        F.col(point_id).alias("_pid"), F.col(plat).alias("_plat"), F.col(plon).alias("_plon"), *carry))
+    keys = ["_plat", "_plon", "_pwlon"]
     sts = sites.where(F.col(slat).isNotNull() & F.col(slon).isNotNull()).select(
         F.col(site_id).alias("_sid"), F.col(slat).alias("_slat"), F.col(slon).alias("_slon"),
         _wrapped_lon(F.col(slon)).alias("_swlon"))
 
     found: list[DataFrame] = []
-    remaining = pts
+    remaining = pts.select("_plat", "_plon").distinct().withColumn("_pwlon", _wrapped_lon(F.col("_plon")))
     for i, size in enumerate([*levels, _WHOLE_GLOBE]):
         if i > 0 and not remaining.take(1):
             break
@@ -110,9 +110,9 @@ def nearest_site(
         # Materialize each level once: the settled points and the rest both come from it.
         flagged = cut_lineage(best.withColumn("_ok", settled))
         found.append(flagged.where("_ok").select(
-            "_pid", *carry, F.col("_b._sid").alias("_sid"), F.col("_b._d").alias("_d")))
+            "_plat", "_plon", F.col("_b._sid").alias("_sid"), F.col("_b._d").alias("_d")))
         remaining = flagged.where(~F.col("_ok")).select(*keys)
-    result = reduce(DataFrame.unionByName, found)
+    result = pts.join(reduce(DataFrame.unionByName, found), ["_plat", "_plon"])
     return result.select(
         F.col("_pid").alias(point_id), *carry, F.col("_sid").alias("nearest_site"),
         F.col("_d").alias("distance_km"))

@@ -29,34 +29,37 @@ def lloyd_kmeans(points: DataFrame, start: list[tuple[float, float]], max_rounds
     nearest centre and moves each centre to the mean of its points (a centre
     without points stays); it stops when no assignment changes, or after
     ``max_rounds`` rounds. A round is one aggregation over the points whose
-    result has k rows; the points' lineage is cut once before the rounds, and
+    result has k rows; the points are kept in memory or on disk for the rounds, and
     the changed assignments are counted in the same pass by assigning with
     the previous centres too.
     """
     spark = points.sparkSession
-    pts = cut_lineage(points.select("lat", "lon"))
+    pts = cut_lineage(points.select("lat", "lon")).persist()
     k = len(start)
     centres, previous = list(start), None
     counts = [0] * k
-    for round_no in range(1, max_rounds + 1):
-        cols = [_nearest(centres).alias("c")]
-        if previous is not None:
-            cols.append(_nearest(previous).alias("p"))
-        assigned = pts.select("lat", "lon", *cols)
-        changed = (F.col("c") != F.col("p")).cast("bigint") if previous is not None else F.lit(1)
-        rows = assigned.groupBy("c").agg(
-            F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
-            F.count(F.lit(1)).alias("n"), F.sum(changed).alias("changed"),
-        ).collect()
-        by_cluster = {r["c"]: r for r in rows}
-        moved = sum(r["changed"] for r in rows)
-        previous = centres
-        centres = [
-            (by_cluster[i]["lat"], by_cluster[i]["lon"]) if i in by_cluster else centres[i] for i in range(k)
-        ]
-        counts = [by_cluster[i]["n"] if i in by_cluster else 0 for i in range(k)]
-        if round_no > 1 and moved == 0:
-            break
+    try:
+        for round_no in range(1, max_rounds + 1):
+            cols = [_nearest(centres).alias("c")]
+            if previous is not None:
+                cols.append(_nearest(previous).alias("p"))
+            assigned = pts.select("lat", "lon", *cols)
+            changed = (F.col("c") != F.col("p")).cast("bigint") if previous is not None else F.lit(1)
+            rows = assigned.groupBy("c").agg(
+                F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
+                F.count(F.lit(1)).alias("n"), F.sum(changed).alias("changed"),
+            ).collect()
+            by_cluster = {r["c"]: r for r in rows}
+            moved = sum(r["changed"] for r in rows)
+            previous = centres
+            centres = [
+                (by_cluster[i]["lat"], by_cluster[i]["lon"]) if i in by_cluster else centres[i] for i in range(k)
+            ]
+            counts = [by_cluster[i]["n"] if i in by_cluster else 0 for i in range(k)]
+            if round_no > 1 and moved == 0:
+                break
+    finally:
+        pts.unpersist()
     return spark.createDataFrame(
         [(i, float(a), float(b), int(n)) for i, ((a, b), n) in enumerate(zip(centres, counts))],
         "cluster int, center_lat double, center_lon double, crimes bigint",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beatwise.functions.geo import grid_cell
 from beatwise.functions.parsing import district_from_file
 from beatwise.operators.components import connected_components
+from beatwise.operators.lineage import cut_lineage
 from beatwise.plans.feeds import chosen_street_rows
 from beatwise.sources import tables
 
@@ -42,7 +43,8 @@ def hot_spot_regions(cells: DataFrame) -> DataFrame:
 
 
 def grid_hot_spot_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hot_spot_regions(hot_cells(chosen_street_rows(tables.street_reports(spark, data_dir))))
+    # Written once: the edges, the vertices and the final join all start from the cells.
+    return hot_spot_regions(cut_lineage(hot_cells(chosen_street_rows(tables.street_reports(spark, data_dir)))))
 
 
 def district_links(street_reports: DataFrame) -> tuple[DataFrame, DataFrame]:

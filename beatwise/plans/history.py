@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.functions.parsing import month_start, parse_month
+from beatwise.operators.lineage import cut_lineage
 from beatwise.plans.feeds import chosen_street_rows
 from beatwise.plans.timeseries import nearest_ranks
 from beatwise.sources import tables
@@ -119,21 +120,25 @@ def approx_median_months_to_outcome_job(spark: SparkSession, data_dir: str, accu
     )
 
 
-def probable_duplicate_pairs(chosen: DataFrame) -> DataFrame:
+def probable_duplicate_pairs(chosen: DataFrame, slices: int = 16) -> DataFrame:
     """Pairs (crime_id_a < crime_id_b) whose chosen rows agree on district, month, type, area and point.
 
-    An equi-join of the chosen rows with themselves on those six columns;
-    the output is exactly the pairs asked for, and adaptive skew handling
-    splits an unusually large group across tasks.
+    Rows that agree with no other are dropped first. The rest are joined with
+    themselves on those six columns, each group dealt over ``slices`` tasks,
+    since a group of k reports has k(k-1)/2 pairs.
     """
     keys = ["districtName", "month", "crime_type", "lsoa_code", "latitude", "longitude"]
-    cand = chosen.where(
+    cand = cut_lineage(chosen.where(
         F.col("month").isNotNull() & F.col("lsoa_code").isNotNull() & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull() & F.col("crime_type").isNotNull()
-    ).select("crime_id", *keys)
-    a = cand.withColumnRenamed("crime_id", "crime_id_a")
-    b = cand.withColumnRenamed("crime_id", "crime_id_b")
-    return a.join(b, keys).where(F.col("crime_id_a") < F.col("crime_id_b")).select("crime_id_a", "crime_id_b")
+    ).select("crime_id", *keys))
+    shared = cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    grouped = cand.join(shared, keys, "left_semi")
+    own_slice = F.pmod(F.xxhash64("crime_id"), F.lit(slices)).cast("int")
+    a = grouped.select(F.col("crime_id").alias("crime_id_a"), *keys, own_slice.alias("slice"))
+    b = grouped.select(F.col("crime_id").alias("crime_id_b"), *keys,
+                       F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    return a.join(b, [*keys, "slice"]).where(F.col("crime_id_a") < F.col("crime_id_b")).select("crime_id_a", "crime_id_b")
 
 
 def probable_duplicate_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,17 +212,27 @@ def crimes_without_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_crime_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeated_crime_ids(tables.street_reports(spark, data_dir))
+
+
+def repeated_crime_ids(street_reports: DataFrame) -> DataFrame:
     """Crime ids on two or more street rows: rows, distinct months and districts, exact repeats.
 
-    Rows are first grouped by their full content (map-side combined), so exact
-    repeats collapse before the per-id aggregation.
+    A digest stands for each row's full content, so only it, the id, the month
+    and the district are shuffled; exact repeats collapse on the map side.
     """
-    street = tables.street_reports(spark, data_dir).where(F.col("crime_id").isNotNull())
-    distinct_rows = street.groupBy(*STREET_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    street = street_reports.where(F.col("crime_id").isNotNull())
+    # JSON text of a timestamp stops at milliseconds, so arrival times go in as microseconds.
+    exact = street.withColumn("received_at", F.unix_micros("received_at"))
+    content = F.unhex(F.sha2(F.to_json(F.struct(*STREET_COLUMNS)), 256))
+    distinct_rows = exact.select(
+        "crime_id", content.alias("content"), parse_month("month").alias("month"),
+        district_from_file("source_file").alias("district"),
+    ).groupBy("crime_id", "content", "month", "district").agg(F.count(F.lit(1)).alias("copies"))
     per_id = distinct_rows.groupBy("crime_id").agg(
         F.sum("copies").cast("bigint").alias("rows"),
-        F.count_distinct(parse_month("month")).alias("months"),
-        F.count_distinct(district_from_file("source_file")).alias("districts"),
+        F.count_distinct("month").alias("months"),
+        F.count_distinct("district").alias("districts"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("exact_repeats"),
     )
     return per_id.where(F.col("rows") >= 2)

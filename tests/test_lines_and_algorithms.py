@@ -1,9 +1,11 @@
 """CSV line parsing, and the iterative jobs checked against brute-force versions."""
 
+import datetime as dt
 import math
 import random
 
 import numpy as np
+import pytest
 from rows import lines, street
 
 from beatwise.operators.components import connected_components
@@ -156,3 +158,44 @@ def test_nearest_site_looks_across_the_180_degree_meridian(spark):
     sites = spark.createDataFrame([("a", 10.0, -179.98), ("b", 10.0, 179.95)], "site string, centroid_lat double, centroid_lon double")
     got = {r["id"]: r["nearest_site"] for r in nearest_site(points, sites, "id", "site").collect()}
     assert got == {"east": "a", "west": "a"}
+
+
+def test_hot_spot_kmeans_starts_at_the_first_areas_and_takes_one_district(spark):
+    areas = spark.createDataFrame(
+        [("X2", "north-vale", 10.0, 10.0), ("X1", "north-vale", 0.0, 0.0), ("X3", "north-vale", 5.0, 5.0), ("X0", "other", 7.0, 7.0)],
+        "lsoa_code string, district_slug string, centroid_lat double, centroid_lon double")
+    crimes = spark.createDataFrame(
+        [("north vale", 0.0, 1.0), ("north vale", 0.0, 3.0), ("north vale", 9.0, 9.0), ("north vale", None, 1.0), ("other", 0.0, 0.0)],
+        "districtName string, latitude double, longitude double")
+    got = [tuple(r) for r in clustering.hot_spot_kmeans(crimes, areas, "north vale", k=2).orderBy("cluster").collect()]
+    assert got == [(0, 0.0, 2.0, 2), (1, 9.0, 9.0, 1)]
+    with pytest.raises(ValueError):
+        clustering.hot_spot_kmeans(crimes, areas, "north vale", k=4)
+
+
+def test_districts_with_the_same_crime_mix_share_a_cluster(spark):
+    mixes = {"a": (9, 1), "b": (90, 10), "c": (1, 9), "d": (10, 90)}
+    rows = [(d, t) for d, (x, y) in mixes.items() for t, n in (("Burglary", x), (None, y)) for _ in range(n)]
+    merged = spark.createDataFrame(rows, "districtName string, crimeType string")
+    got = {r["districtName"]: r["cluster"] for r in clustering.district_mix_clusters(merged, k=2).collect()}
+    assert set(got) == set(mixes) and got["a"] == got["b"] != got["c"] == got["d"]
+
+
+def test_probable_duplicates_list_every_pair_of_a_large_group(spark):
+    from beatwise.plans.history import probable_duplicate_pairs
+
+    rows = [(f"c{i:02d}", "d", "2021-05", "Burglary", "X1", 1.0, 2.0) for i in range(40)] + [
+        ("alone", "d", "2021-05", "Burglary", "X1", 1.0, 3.0), ("none", "d", None, "Burglary", "X1", 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "crime_id string, districtName string, month string, crime_type string, "
+                                     "lsoa_code string, latitude double, longitude double")
+    got = [tuple(r) for r in probable_duplicate_pairs(df).collect()]
+    assert sorted(got) == [(f"c{i:02d}", f"c{j:02d}") for i in range(40) for j in range(i + 1, 40)]
+
+
+def test_rows_a_microsecond_apart_are_no_exact_repeats(spark):
+    from beatwise.plans.quality import repeated_crime_ids
+
+    at = dt.datetime(2021, 7, 1, tzinfo=dt.timezone.utc)
+    times = [at, at, at + dt.timedelta(microseconds=1)]
+    got = repeated_crime_ids(street(spark, [{"crime_id": "a", "received_at": t} for t in times])).first()
+    assert (got["rows"], got["exact_repeats"]) == (3, 1)
