@@ -34,6 +34,9 @@ from beatwise.sources.csv_files import relative_path
 
 # Rows of a month count when they arrive at most this long after the month ends.
 LATENESS_DAYS = 60
+# How far rows may be out of order of arrival in the monthly counts. On-time rows of a month arrive within about
+# 92 days of its start, so each key is kept long enough to see every on-time duplicate.
+WATERMARK_DAYS = 100
 
 
 def _completed_runs(spark: SparkSession, root: str) -> list[str]:
@@ -108,20 +111,27 @@ def start_monthly_counts(street_stream: DataFrame, sink: str, checkpoint: str,
         F.to_date(F.concat(month_text, F.lit("-01"))).alias("month"),
         "crime_id", "received_at",
     )
-    # On-time rows of a month arrive within about 92 days of its start; the
-    # watermark keeps each key long enough to see every on-time duplicate.
-    fresh = rows.withWatermark("received_at", "100 days").dropDuplicatesWithinWatermark(
+    fresh = rows.withWatermark("received_at", f"{WATERMARK_DAYS} days").dropDuplicatesWithinWatermark(
         ["districtName", "month", "crime_id"])
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.groupBy("districtName", "month").agg(F.count(F.lit(1)).alias("crimes")),
-                    sink, checkpoint, epoch)
+        write_epoch(batch.groupBy("districtName", "month").agg(
+            F.count(F.lit(1)).alias("crimes"), F.max("received_at").alias("latest")), sink, checkpoint, epoch)
 
     return _start(fresh, checkpoint, apply, available_now)
 
 
-def read_monthly_counts(spark: SparkSession, sink: str) -> DataFrame:
-    deltas = read_epochs(spark, sink, "districtName string, month date, crimes bigint")
+def read_monthly_counts(spark: SparkSession, sink: str, final_only: bool = False) -> DataFrame:
+    """districtName, month, crimes so far; ``final_only`` keeps the months that no later row can change.
+
+    A month is final once the watermark has passed its lateness limit: the
+    stream drops whatever arrives for it from then on.
+    """
+    deltas = read_epochs(spark, sink, "districtName string, month date, crimes bigint, latest timestamp")
+    if final_only:
+        newest = deltas.agg(F.max(F.unix_micros("latest"))).first()[0] or 0
+        limit = F.unix_micros(month_end_instant(F.date_format("month", "yyyy-MM"))) + LATENESS_DAYS * 86_400_000_000
+        deltas = deltas.where(limit < F.lit(newest - WATERMARK_DAYS * 86_400_000_000))
     return deltas.groupBy("districtName", "month").agg(F.sum("crimes").cast("bigint").alias("crimes"))
 
 
