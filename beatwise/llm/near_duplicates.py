@@ -2,14 +2,17 @@
 
 A document's sketch holds the smallest hashes of its word shingles. Runs of neighbouring values are the keys of
 inverted lists: documents that are alike share many runs, documents that share a passage share few. Each member
-of a list is paired with the list's most central documents. Pairs whose union sketch promises enough overlap
-are confirmed on the full shingle sets, and confirmed links are joined into groups.
+of a list is paired with the list's most central documents, which joins most groups. Lists that still span several
+groups then have all pairs between those groups compared. Pairs whose sketches promise enough overlap are confirmed
+on the full shingle sets, and confirmed links are joined into groups.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,11 @@ SKETCH, ESTIMATE = 64, 32
 RUN, SHORT_RUN, SMALL_SET, EQUAL_ONLY = 4, 2, 20, 5
 #: How far below the threshold the estimate may lie: over four standard deviations.
 SLACK = 0.27
-#: Documents of each list that all its members are compared with, and members that one task compares at a time.
-CENTRES, BLOCK = 3, 500
+#: The chance that the sketches of two sets at the threshold share too few values to be compared in full.
+LOSS = 1e-6
+#: Documents of each list that all its members are compared with first; members on each side, sketch values, and pairs
+#: of texts that are compared at a time.
+CENTRES, BLOCK, COLUMNS, CELL = 3, 500, 4096, 2000
 
 
 def _sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -64,22 +70,26 @@ def sketch(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), pa.array(map(len, sets), pa.int64()),
                     pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    _lists([s[:ESTIMATE] >> np.uint64(32) for s in sets], np.int64, pa.int64()),
+                    _lists([s[:SKETCH] for s in sets], np.int64, pa.int64()),
                     _lists([_runs(s[:SKETCH], len(s)) for s in sets], np.int64, pa.int64()),
                 ], ["id", "n_shingles", "same", "sketch", "runs"])
 
     return own.mapInArrow(run, f"id {kind}, n_shingles long, same binary, sketch array<long>, runs array<long>")
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
+def inverted_lists(sketches: DataFrame) -> DataFrame:
+    """(run, id, members) for every run that several documents hold."""
+    entries = sketches.select("id", F.explode(F.array_distinct("runs")).alias("run"))
+    lists = entries.groupBy("run").agg(F.count("*").alias("members")).where("members > 1")
+    return entries.join(lists, "run")
+
+
+def candidates(shared: DataFrame) -> DataFrame:
     """Distinct pairs (id, centre): members of an inverted list and that list's most central documents.
 
     A document is central if its runs are common, as those of the original are among its edited copies. Every list
     gives at most CENTRES pairs per member, however long it is.
     """
-    entries = sketches.select("id", F.explode(F.array_distinct("runs")).alias("run"))
-    lists = entries.groupBy("run").agg(F.count("*").alias("members")).where("members > 1")
-    shared = cut_lineage(entries.join(lists, "run"))
     central = shared.groupBy("id").agg(F.sum("members").alias("weight"))
     weighted = shared.join(central, "id")
     first = Window.partitionBy("run").orderBy(F.desc("weight"), "id")
@@ -89,8 +99,89 @@ def candidates(sketches: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct()
 
 
+@lru_cache(maxsize=None)
+def least_common(threshold: float) -> np.ndarray:
+    """For each size of a sketch the fewest values that two sets at the threshold share, but for a chance of LOSS."""
+    least = np.zeros(SKETCH + 1, np.int64)
+    for n in range(1, SKETCH + 1):
+        below = 0.0
+        for k in range(n + 1):
+            below += math.comb(n, k) * threshold**k * (1 - threshold) ** (n - k)
+            if below > LOSS:
+                least[n] = k
+                break
+    return least
+
+
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left shares with each on the right."""
+    flat = [np.concatenate(side) for side in (left, right)]
+    owner = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in (left, right)]
+    values = np.intersect1d(*flat)
+    out = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(values), COLUMNS):
+        columns, held = values[start : start + COLUMNS], []
+        for own, rows, count in zip(flat, owner, out.shape):
+            at = np.minimum(np.searchsorted(columns, own), len(columns) - 1)
+            hit = columns[at] == own
+            held.append(np.zeros((count, len(columns)), np.float32))
+            held[-1][rows[hit], at[hit]] = 1
+        out += held[0] @ held[1].T
+    return out
+
+
+def remaining(shared: DataFrame, sketches: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (id, centre) of different groups that share a list, if their sketches promise enough overlap.
+
+    `groups` has (id, component) for documents that are linked already. Members outside a list's largest group are
+    compared with all its members, in blocks; a pair that shares several lists is compared in the first of them only.
+    """
+    # In shorter lists every pair has been compared with a centre.
+    placed = shared.where(F.col("members") > CENTRES + 1).join(groups, "id", "left").select(
+        "run", "id", "members", F.coalesce("component", "id").alias("component"))
+    lists = placed.groupBy("run", "component").agg(F.count("*").alias("n")).groupBy("run").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("largest"))
+    opened = placed.join(lists, "run").where("largest < members").join(sketches.select("id", "sketch"), "id")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    every, outside = blocks(F.col("members")), blocks(F.col("members") - F.col("largest"))
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    kept = ["run", "id", "component", "sketch", (F.col("component") == F.col("main")).alias("inside")]
+    left = opened.where("component != main").select(*kept, F.lit(True).alias("left"), own(outside).alias("i"), numbers(every).alias("j"))
+    right = opened.select(*kept, F.lit(False).alias("left"), own(every).alias("j"), numbers(outside).alias("i"))
+    least = least_common(threshold)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, component = (table.column(c).to_numpy() for c in ("id", "component"))
+        side, inside = (table.column(c).to_numpy() for c in ("left", "inside"))
+        a, b = np.flatnonzero(side), np.flatnonzero(~side)
+        pairs = np.zeros((2, 0), np.int64)
+        if len(a) and len(b):
+            lists = table.column("sketch").combine_chunks()
+            ends = lists.offsets.to_numpy()
+            values = lists.values.to_numpy().view(np.uint64)
+            sets = [values[x:y] for x, y in zip(ends[:-1], ends[1:])]
+            size = np.diff(ends)
+            enough = _common([sets[x] for x in a], [sets[x] for x in b]) >= least[np.maximum.outer(size[a], size[b])]
+            enough &= (component[a][:, None] != component[b]) & (inside[b] | (ids[a][:, None] > ids[b]))
+            if enough.any():
+                run = np.int64(table.column("run")[0].as_py())
+                earlier = [np.unique(r[r.view(np.int64) < run]) for r in (_runs(x, len(x)) for x in sets)]
+                enough &= _common([earlier[x] for x in a], [earlier[x] for x in b]) == 0
+            x, y = np.nonzero(enough)
+            pairs = np.stack([a[x], b[y]])
+        column = table.column("id")
+        return pa.table({"id": column.take(pa.array(pairs[0])), "centre": column.take(pa.array(pairs[1]))})
+
+    kind = shared.schema["id"].dataType.simpleString()
+    found = left.unionByName(right).groupBy("run", "i", "j").applyInArrow(compare, f"id {kind}, centre {kind}")
+    return found.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct()
+
+
 def estimate(a: Column, b: Column) -> Column:
     """Similarity of two sets from the smallest values of their union, which both sketches show completely."""
+    a, b = F.slice(a, 1, ESTIMATE), F.slice(b, 1, ESTIMATE)
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, ESTIMATE)
     both = F.array_intersect(F.array_intersect(union, a), b)
     return F.size(both) / F.size(union)
@@ -99,37 +190,36 @@ def estimate(a: Column, b: Column) -> Column:
 def confirm(pairs: DataFrame, docs: DataFrame, threshold: float, size: int = 3) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of `threshold` or more.
 
-    `docs` has (id, text). Members are sent to their centre in blocks, each with one copy of the centre's text, so
-    that a centre with very many members is spread over tasks.
+    `docs` has (id, text). Pairs are dealt over a grid by both ends, so that a text with very many partners is sent
+    once per cell and not once per pair, and no task holds all of them.
     """
     kind = docs.schema["id"].dataType.simpleString()
-    blocks = pairs.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = pairs.join(blocks, "centre").select(
-        "id", "centre", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(1).alias("role"))
-    needed = members.unionByName(members.select(
-        F.col("centre").alias("id"), "centre", "block", F.lit(0).alias("role")).distinct())
-    texts = needed.join(docs, "id").repartition("centre", "block").sortWithinPartitions("centre", "block", "role")
+    side = math.ceil(math.sqrt(max(pairs.count(), 1) / CELL))
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(side))
+    dealt = pairs.select("id", "centre", (place("id") * side + place("centre")).alias("cell"))
+    needed = dealt.select("id", "cell").union(dealt.select("centre", "cell")).distinct()
     share = round(threshold * 100)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, centre = None, None
-        for batch in batches:
+    def run(own: pa.Table, texts: pa.Table) -> pa.Table:
+        sets = {}
+        for batch in texts.combine_chunks().to_batches():
             for part in pieces(batch):
-                links = []
-                names = (part.column(c).to_pylist() for c in ("id", "centre", "block", "role"))
-                for shingled, id_, about, block, role in zip(
-                        _sets(split_words(part.column("text"), SPACED, lower=True), size), *names):
-                    if role == 0:
-                        group, centre = (about, block), shingled
-                    elif group == (about, block):
-                        common = len(np.intersect1d(centre, shingled, assume_unique=True))
-                        if common and 100 * common >= share * (len(centre) + len(shingled) - common):
-                            links.append((id_, about))
-                columns = list(zip(*links)) or [(), ()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, part.schema.field("id").type) for c in columns], ["src", "dst"])
-
-    return texts.select("id", "centre", "block", "role", "text").mapInArrow(run, f"src {kind}, dst {kind}")
+                sets.update(zip(part.column("key").to_pylist(), _sets(split_words(part.column("text"), SPACED, lower=True), size)))
+        links = []
+        for a, b in zip(own.column("id").to_pylist(), own.column("centre").to_pylist()):
+            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            if common and 100 * common >= share * (len(sets[a]) + len(sets[b]) - common):
+                links.append((a, b))
+        columns = list(zip(*links)) or [(), ()]
+        return pa.table([pa.array(c, own.schema.field("id").type) for c in columns], ["src", "dst"])
+
+    texts = needed.join(docs, "id").select(F.col("cell").alias("at"), F.col("id").alias("key"), F.col("text").alias("text"))
+    return dealt.groupBy("cell").cogroup(texts.groupBy("at")).applyInArrow(run, f"src {kind}, dst {kind}")
+
+
+def _join_groups(links: DataFrame) -> DataFrame:
+    linked = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
+    return cut_lineage(connected_components(linked, links))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.85,
@@ -144,14 +234,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     # Equal sets are one class, so that very many copies meet in one count and not in pairs.
     classes = cut_lineage(sketches.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("first")))
     chosen = sketches.join(classes.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi")
-    pairs = candidates(chosen)
+    shared = cut_lineage(inverted_lists(chosen))
+    pairs = candidates(shared)
     brief = chosen.groupBy("id").agg(F.first("sketch").alias("sketch"))
     likely = pairs.join(brief, "id").join(
         brief.select(F.col("id").alias("centre"), F.col("sketch").alias("other")), "centre").where(
         estimate(F.col("sketch"), F.col("other")) >= threshold - SLACK).select("id", "centre")
     links = cut_lineage(confirm(cut_lineage(likely), own, threshold, size))
-    linked = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
-    groups = connected_components(linked, links)
+    groups = _join_groups(links)
+    rest = cut_lineage(remaining(shared, brief, groups, threshold))
+    more = cut_lineage(confirm(rest, own, threshold, size))
+    if more.take(1):
+        groups = _join_groups(groups.select(F.col("id").alias("src"), F.col("component").alias("dst")).union(more))
     rooted = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "same", F.coalesce("component", "first").alias("component"))
     return sketches.join(rooted, "same", "left").select(

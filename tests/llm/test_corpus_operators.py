@@ -199,6 +199,24 @@ def test_near_duplicate_groups_equal_brute_force(docs, rows, empty, size, thresh
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_large_group_of_borderline_copies_without_their_original(spark):
+    rng = random.Random(3)
+    original, texts = [f"w{j}" for j in range(300)], []
+    for i in range(400):
+        words = list(original)
+        for k, j in enumerate(rng.sample(range(300), 5)):
+            words[j] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[j : j + 3]) for j in range(298)} for w in map(str.split, texts)]
+    root = list(range(len(sets)))
+    for i, own in enumerate(sets):
+        like = {root[j] for j in range(i) if len(own & sets[j]) >= 0.85 * len(own | sets[j])} | {i}
+        root = [min(like) if r in like else r for r in root]
+    assert 1 < len(set(root)) < len(root)
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(enumerate(texts), "doc_id long, text string")))
+    assert [found[i]["component_id"] for i in range(len(sets))] == root
+
+
 def test_language_model_learns_from_texts_that_are_not_held_out(docs, rows, empty):
     texts = {i: spaced((text or "").translate(LOW)) + ["\n"] for i, text, *_ in rows}
     out = {i for i in texts if zlib.crc32(str(i).encode()) % 5 == 1}
