@@ -1,7 +1,8 @@
 """Quality rules whose limits follow the data: quantile sketches per language and source replace fixed cutoffs.
 
 Every measure of a document is compared with the usual range in its own language and source. The range comes
-from mergeable KLL sketches, so a source with few documents borrows the merged sketch of its language.
+from mergeable KLL sketches. A source with few documents leans on its language's range, and the more documents it
+has, the more its own range counts.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ MEASURES = {
 }
 #: A value is odd beyond the quartiles by so many times their distance.
 FENCE = 3.0
-#: Sources with fewer documents than this use the sketches of their language.
-LEAST_DOCUMENTS = 100
+#: The language counts as so many documents in the range of each of its sources.
+LANGUAGE_WEIGHT = 20
 
 _PLACE = (1 << 24) - 1  # low bits of a window's key: its place in the text
 
@@ -109,7 +110,9 @@ def base_failed() -> Column:
 def usual_ranges(measured: DataFrame, groups: tuple[str, str] = ("lang", "source")) -> DataFrame:
     """Per group the lowest and highest usual value of each measure, as columns <measure>_low and <measure>_high.
 
-    `groups` names the language and the source column; null is a group of its own.
+    `groups` names the language and the source column; null is a group of its own. The quartiles are those of the
+    source and of its language, weighted by documents. As in any mixture, the spread grows by the distance between the
+    two while neither outweighs the other: a style is not odd because its source is small.
     """
     lang, source = groups
     sketches = measured.where(~base_failed()).groupBy(lang, source).agg(
@@ -118,11 +121,12 @@ def usual_ranges(measured: DataFrame, groups: tuple[str, str] = ("lang", "source
     merged = sketches.groupBy(F.col(lang).alias("_lang")).agg(
         *(F.kll_merge_agg_double(name).alias(f"_{name}") for name in MEASURES))
     both = sketches.join(merged, F.col(lang).eqNullSafe(F.col("_lang")))
-    ranges = []
+    ranges, share = [], F.col("documents") / (F.col("documents") + LANGUAGE_WEIGHT)
     for name, (width, low) in MEASURES.items():
-        sketch = F.when(F.col("documents") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"_{name}"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(q3 - q1, F.lit(width)) * FENCE
+        own, language = ([F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75)] for sketch in (name, f"_{name}"))
+        q1, q3 = (share * a + (1 - share) * b for a, b in zip(own, language))
+        apart = F.greatest(*(F.abs(a - b) for a, b in zip(own, language))) * F.sqrt(share * (1 - share))
+        reach = (F.greatest(q3 - q1, F.lit(width)) + apart) * FENCE
         ranges += [(q1 - reach if low else F.lit(float("-inf"))).alias(f"{name}_low"), (q3 + reach).alias(f"{name}_high")]
     return both.select(F.col(lang).alias("_lang"), F.col(source).alias("_source"), *ranges)
 

@@ -146,6 +146,15 @@ def test_quality_counts_equal_brute_force(docs, rows, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+def test_clean_texts_of_a_small_source_are_kept_whatever_their_style(spark):
+    rng = random.Random(5)
+    text = lambda mark: " ".join(f"{rng.randrange(10**5)}{mark}" for _ in range(80))
+    rows = [(i, text("|" if i < 30 else ""), "en", "tables" if i < 30 else "prose") for i in range(400)]
+    rows.append((400, text("||||"), "en", "prose"))
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(400))
+
+
 def test_benchmark_text_is_found_word_by_word(spark, docs, rows, empty):
     words = plain(next(t for _, t, *_ in rows if t and len(t) > 100_000))
     items = [("a", " ".join(words[50:90])), ("b", "Two words"), ("c", None), ("d", " ".join(words[60:70])), ("a", "one")]
