@@ -1,8 +1,8 @@
 """Log-probabilities of whole texts under a model learned from the rest of the corpus.
 
-Words that the training texts hold are coded by their frequency, in each of a few groups of texts (languages, for
-example); a text's probability is the mixture over the groups. Words that no training text holds are spelled bit by
-bit by logistic context mixing (see `spelling`).
+Every byte of every text is predicted bit by bit by logistic context mixing (see `spelling`), with counts and weights
+from all training texts. A text's words are lower-cased and parted by one space each, as for the word counts that the
+model is compared with.
 
 Texts are packed into blocks with a dictionary each, so only distinct words per block are exchanged, not tokens.
 """
@@ -19,14 +19,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwise.llm.spelling import ORDERS, SLOTS, STEPS, Speller
+from beatwise.llm.spelling import ORDERS, SLOTS, STEPS, Speller, Stream, count_bits
 from beatwise.llm.words import SPACED, pieces, split_words
 from beatwise.operators.lineage import cut_lineage
 
-#: Bytes of text in a block, and groups of texts with word frequencies of their own.
-BLOCK_BYTES, GROUPS = 8_000_000, 8
-#: Words' worth of trust in the whole corpus when a group's own frequencies are few.
-BACKOFF = 1000.0
+#: Bytes of text in a block.
+BLOCK_BYTES = 8_000_000
+#: Words whose bytes are predicted at a time.
+PART_WORDS = 200_000
 #: Words' facts that a task gathers before it packs them by block.
 GATHERED = 250_000
 #: The token that ends every text; no word holds a line feed.
@@ -42,7 +42,7 @@ class _Block:
     """Texts' tokens as numbers in a dictionary of the block's distinct words."""
 
     def __init__(self) -> None:
-        self.keys, self.sizes, self.groups, self.hashes, self.bytes = [], [], [], [], 0
+        self.keys, self.sizes, self.hashes, self.bytes = [], [], [], 0
         self.words: dict[int, str] = {}
 
     def add(self, part: pa.RecordBatch) -> None:
@@ -54,33 +54,29 @@ class _Block:
             if h not in self.words:
                 self.words[h] = data[a:b].decode()
         self.keys += part.column("key").to_pylist()
-        self.groups += part.column("part").to_pylist()
         self.sizes.append(found.counts())
         self.hashes.append(hashes)
         self.bytes += len(data)
 
     def row(self, schema: pa.Schema) -> pa.RecordBatch:
-        """Tokens, compressed, and each distinct word with its counts in the training texts of each group."""
+        """Tokens, compressed, and each distinct word with its count in the training texts."""
         names = np.fromiter(self.words, np.uint64, len(self.words))
         order = np.argsort(names)
         hashes, sizes = np.concatenate(self.hashes), np.concatenate(self.sizes)
         tokens = order[np.searchsorted(names, hashes, sorter=order)] if len(hashes) else np.zeros(0, np.int64)
-        learned = np.array([-1 if held_out(k) else g for k, g in zip(self.keys, self.groups)])
-        group = np.repeat(learned, sizes)
-        counts = np.bincount(tokens[group >= 0] * GROUPS + group[group >= 0], minlength=GROUPS * len(names))
-        counts = np.concatenate([counts, np.bincount(learned[learned >= 0], minlength=GROUPS)])  # the end comes last
-        per_word = pa.ListArray.from_arrays(pa.array(np.arange(0, len(counts) + 1, GROUPS, np.int32)), pa.array(counts))
+        learned = np.array([not held_out(k) for k in self.keys])
+        counts = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(names))
+        counts = np.append(counts, np.count_nonzero(learned))  # the end comes last
         whole = pa.array([0, len(names) + 1], pa.int32())
         packed = zstandard.ZstdCompressor(level=1).compress(tokens.astype("<u4").tobytes())
         return pa.RecordBatch.from_arrays([
             pa.array([uuid.uuid4().int >> 65]), pa.array([self.keys], schema.field("keys").type), pa.array([sizes]),
             pa.array([packed], pa.binary()), pa.ListArray.from_arrays(whole, pa.array([*self.words.values(), END])),
-            pa.ListArray.from_arrays(whole, per_word)], schema=schema)
+            pa.ListArray.from_arrays(whole, pa.array(counts))], schema=schema)
 
 
-def _blocks(docs: DataFrame, key: str, text: str, group: str | None) -> DataFrame:
-    part = F.pmod(F.xxhash64(F.col(group)), F.lit(GROUPS)) if group else F.lit(0)
-    own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), part.cast("int").alias("part"))
+def _blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = own.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +84,7 @@ def _blocks(docs: DataFrame, key: str, text: str, group: str | None) -> DataFram
         for batch in batches:
             schema = schema or pa.schema([
                 ("block", pa.int64()), ("keys", pa.list_(batch.schema.field("key").type)), ("sizes", pa.list_(pa.int64())),
-                ("tokens", pa.binary()), ("word", pa.list_(pa.string())), ("n", pa.list_(pa.list_(pa.int64())))])
+                ("tokens", pa.binary()), ("word", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
             for piece in pieces(batch):
                 block.add(piece)
                 if block.bytes >= BLOCK_BYTES:
@@ -98,15 +94,57 @@ def _blocks(docs: DataFrame, key: str, text: str, group: str | None) -> DataFram
             yield block.row(schema)
 
     return own.mapInArrow(run, f"block long, keys array<{kind}>, sizes array<long>, tokens binary, "
-                               "word array<string>, n array<array<long>>")
+                               "word array<string>, n array<long>")
+
+
+def _tokens(row: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(row.column("tokens")[0].as_py()), "<u4")
+
+
+def _stream(row: pa.RecordBatch, chosen: np.ndarray) -> Stream:
+    """The chosen texts of a block as bytes: each word with a space after it, and the end."""
+    words = [w.encode() + b" " for w in row.column("word").flatten().to_pylist()]
+    words[-1] = END.encode()
+    words.append(bytes(ORDERS))
+    size = np.array([len(w) for w in words])
+    start = np.cumsum(size) - size
+    sizes, tokens = row.column("sizes").flatten().to_numpy(), _tokens(row)
+    first = np.cumsum(sizes) - sizes
+    gap, end = len(words) - 1, len(words) - 2
+    order = np.concatenate([np.zeros(0, np.int64), *(
+        x for i in chosen for x in ([gap], tokens[first[i] : first[i] + sizes[i]], [end]))]).astype(np.int64)
+    length = size[order]
+    source = np.repeat(start[order] - (np.cumsum(length) - length), length)
+    source += np.arange(len(source))
+    data = np.frombuffer(b"".join(words), np.uint8)[source]
+    at = np.flatnonzero(source < start[gap])
+    owner = np.repeat(np.repeat(chosen, sizes[chosen] + 2), length)[at]
+    return Stream(data, at, owner)
+
+
+def _parts(row: pa.RecordBatch, chosen: list[int]) -> Iterator[Stream]:
+    """Streams of a block's chosen texts, of about PART_WORDS words each, to bound memory."""
+    chosen = np.array(chosen, np.int64)
+    words = np.cumsum(row.column("sizes").flatten().to_numpy()[chosen])
+    for own in np.split(chosen, np.flatnonzero(np.diff(words // PART_WORDS)) + 1):
+        if len(own):
+            yield _stream(row, own)
+
+
+def _training(batches: Iterator[pa.RecordBatch]) -> Iterator[Stream]:
+    """The texts to learn from, some megabytes at a time."""
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1)
+            yield from _parts(row, [j for j, k in enumerate(row.column("keys").flatten().to_pylist()) if not held_out(k)])
 
 
-def _sum_arrays(words: DataFrame, work, shape: tuple[int, ...]) -> np.ndarray:
-    """The sum over all partitions of work(words), an array of a fixed size; added up in parallel, slice by slice."""
+def _sum_arrays(blocks: DataFrame, work, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum over all partitions of work(streams), an array of a fixed size; added up in parallel, slice by slice."""
     size, slices = int(np.prod(shape)), 64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = work([w.encode() for b in batches for w in b.column("word").to_pylist()]).astype("<f4").ravel()
+        total = work(_training(batches)).astype("<f4").ravel()
         cut = np.array_split(total, slices)
         packed = [zstandard.ZstdCompressor(level=1).compress(c.tobytes()) for c in cut]
         yield pa.RecordBatch.from_arrays([pa.array(range(slices)), pa.array(packed)], ["slice", "data"])
@@ -120,39 +158,33 @@ def _sum_arrays(words: DataFrame, work, shape: tuple[int, ...]) -> np.ndarray:
             [s.astype("<f4").tobytes() for s in sums.values()], pa.binary())], ["slice", "data"])
 
     schema = "slice long, data binary"
-    rows = words.select("word").mapInArrow(run, schema).repartition("slice").mapInArrow(add, schema).collect()
+    rows = blocks.select("keys", "sizes", "tokens", "word").mapInArrow(run, schema).repartition("slice").mapInArrow(add, schema).collect()
     flat = b"".join(r["data"] for r in sorted(rows, key=lambda r: r["slice"]))
     return (np.frombuffer(flat, "<f4") if flat else np.zeros(size, "<f4")).reshape(shape)
 
 
-def learn_spelling(words: DataFrame) -> Speller:
-    """A spelling model of the distinct words in column `word`; its size is fixed, however many there are.
-
-    All words are counted. The weights come from those with a `count` of 1, which are most like words not yet seen.
-    """
-    def count(own: list[bytes]) -> np.ndarray:
-        speller = Speller()
-        speller.count(own)
-        return speller.counts
+def learn_model(blocks: DataFrame) -> Speller:
+    """A model of all training texts in `blocks`; its size is fixed, however many there are."""
+    counts = _sum_arrays(blocks, count_bits, (2, SLOTS))
+    shared = blocks.sparkSession.sparkContext.broadcast(counts)
 
-    counts = _sum_arrays(words, count, (2, SLOTS))
-    shared = words.sparkSession.sparkContext.broadcast(counts)
+    def learn(streams: Iterator[Stream]) -> np.ndarray:
+        speller, size = Speller(counts=shared.value), 0
+        for stream in streams:
+            speller.learn(stream)
+            size += len(stream.at)
+        return np.concatenate([[size], (speller.weights * size).ravel(), speller.corrected.ravel()])
 
-    def learn(own: list[bytes]) -> np.ndarray:
-        speller = Speller(counts=shared.value)
-        speller.learn(own)
-        return np.concatenate([[len(own)], (speller.weights * len(own)).ravel(), speller.corrected.ravel()])
-
-    fitted = _sum_arrays(words.where("count = 1"), learn, (1 + (ORDERS + 1) * (ORDERS + 2 * STEPS),)).astype(float)
+    fitted = _sum_arrays(blocks, learn, (1 + (ORDERS + 1) * (ORDERS + 2 * STEPS),)).astype(float)
     split = 1 + (ORDERS + 1) * ORDERS
     if not fitted[0]:
         return Speller()
-    return Speller(counts, (fitted[1:split] / fitted[0]).reshape(ORDERS + 1, ORDERS),
+    return Speller(counts, (fitted[1:split] / fitted[0]).reshape(ORDERS + 1, ORDERS).astype(np.float32),
                    fitted[split:].reshape(2, ORDERS + 1, STEPS))
 
 
 def _pack(facts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Rows of (block, place, counts per group, spelling) as one compressed value per block.
+    """Rows of (block, place, count) as one compressed value per block.
 
     Places become distances, and equal bytes of all rows stand together, so most of a value is zeros.
     """
@@ -166,8 +198,8 @@ def _pack(facts: np.ndarray) -> Iterator[tuple[int, bytes]]:
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    """(place, counts per group, spelling) as they were packed, one row per word."""
-    width = 8 * (GROUPS + 2)
+    """(place, count) as they were packed, one row per word."""
+    width = 8 * 2
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(width, -1)
     values = np.ascontiguousarray(planes.T).view(np.int64)
     values[:, 0] = np.cumsum(values[:, 0])
@@ -182,9 +214,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     gathered, rows = [], 0
     for batch in batches:
         if len(batch):
-            *numbers, spelled = batch.columns
-            bits = spelled.to_numpy().astype(np.float32).view(np.int32)
-            gathered.append(np.stack([*(c.to_numpy() for c in numbers), bits], axis=1).astype(np.int64, copy=False))
+            gathered.append(np.stack([c.to_numpy() for c in batch.columns], axis=1).astype(np.int64, copy=False))
             rows += len(batch)
         if rows >= GATHERED:
             yield packed()
@@ -193,60 +223,39 @@ def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield packed()
 
 
-def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", group: str | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of `docs`: key, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are the words (white space apart, A-Z lower-cased) and one end. `base_score` is the log10 probability under
-    smoothed word counts, `score` that under the model. `group` names a column whose values have word frequencies
-    of their own; it is used for learning only. A null text has no words but an end.
+    smoothed word counts, `score` that under the model. A null text has no words but an end.
     """
-    blocks = cut_lineage(_blocks(docs, key, text, group))
+    blocks = cut_lineage(_blocks(docs, key, text))
     entries = blocks.select("block", F.posexplode(F.arrays_zip("word", "n")).alias("place", "e")).select("block", "place", "e.*")
-    parts = [f"n{g}" for g in range(GROUPS)]
-    vocabulary = cut_lineage(entries.groupBy("word").agg(*(F.sum(F.col("n")[g]).alias(n) for g, n in enumerate(parts))).withColumn(
-        "count", sum(map(F.col, parts), F.lit(0))))
-    known = vocabulary.where("count > 0")
-    distinct, once, *sizes = known.agg(F.count("*"), F.count(F.when(F.col("count") == 1, 1)), *(
-        F.coalesce(F.sum(n), F.lit(0)) for n in parts)).first()
-    total, sizes = sum(sizes), np.array(sizes, float)
-    speller = docs.sparkSession.sparkContext.broadcast(learn_spelling(known.where(F.col("word") != END)))
-    new = (once + 1) / (total + 2)  # the chance that a word is new, as seen in training
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            unknown = np.flatnonzero(b.column("count").to_numpy() == 0)
-            spelled = np.zeros(len(b))
-            spelled[unknown] = speller.value.log10([w.encode() for w in b.column("word").take(pa.array(unknown)).to_pylist()])
-            yield b.append_column("spelled", pa.array(spelled))
-
-    facts = vocabulary.mapInArrow(spell, f"word string, {', '.join(f'{n} long' for n in parts)}, count long, spelled double")
-    answers = entries.select("block", "place", "word").join(facts, "word").select(
-        "block", "place", *parts, "spelled").mapInArrow(_pack_batches, "block long, facts binary").groupBy("block").agg(
+    vocabulary = cut_lineage(entries.groupBy("word").agg(F.sum("n").alias("count")))
+    distinct, total = vocabulary.where("count > 0").agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    speller = docs.sparkSession.sparkContext.broadcast(learn_model(blocks))
+    answers = entries.select("block", "place", "word").join(vocabulary, "word").select(
+        "block", "place", "count").mapInArrow(_pack_batches, "block long, facts binary").groupBy("block").agg(
         F.collect_list("facts").alias("facts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                yield _score_block(batch.slice(i, 1), total, distinct, sizes, new)
+                yield _score_block(batch.slice(i, 1), total, distinct, speller.value)
 
     kind = blocks.schema["keys"].dataType.elementType.simpleString()
-    return blocks.select("block", "keys", "sizes", "tokens").join(answers, "block").mapInArrow(
+    return blocks.select("block", "keys", "sizes", "tokens", "word").join(answers, "block").mapInArrow(
         run, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
              "score double").withColumnRenamed("key", key)
 
 
-def _score_block(row: pa.RecordBatch, total: int, distinct: int, sizes: np.ndarray, new: float) -> pa.RecordBatch:
+def _score_block(row: pa.RecordBatch, total: int, distinct: int, speller: Speller) -> pa.RecordBatch:
     column = lambda name: row.column(name).flatten()
     facts = np.concatenate([_unpack(x) for x in column("facts").to_pylist()])
     facts = facts[np.argsort(facts[:, 0])]  # every word of the block has a place of its own
-    words, own = len(facts), facts[:, 1:-1].astype(float)
-    counts, spell = own.sum(axis=1), facts[:, -1].astype(np.int32).view(np.float32).astype(float)
-    with np.errstate(divide="ignore"):
-        shared = counts[:, None] / max(total, 1)
-        frequency = np.log10((own + BACKOFF * shared) / (sizes + BACKOFF)) + np.log10(1 - new)
-    frequency[counts == 0] = (np.log10(new) + spell[counts == 0])[:, None]
+    words, counts = len(facts), facts[:, 1]
     base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-    tokens = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.column("tokens")[0].as_py()), "<u4")
+    tokens = _tokens(row)
     size, keys = column("sizes").to_numpy(), column("keys")
     first = np.concatenate([[0], np.cumsum(size)])
     end = words - 1  # the end token has the last place
@@ -259,10 +268,9 @@ def _score_block(row: pa.RecordBatch, total: int, distinct: int, sizes: np.ndarr
             out[full] += np.add.reduceat(values[tokens], first[full])
         return out
 
-    per_group = np.array([sums(frequency[:, g]) for g in range(GROUPS)])
-    best = per_group.max(axis=0)
-    weight = ((sizes + 1) / (sizes + 1).sum())[:, None]
-    score = best + np.log10((weight * 10 ** (per_group - best)).sum(axis=0))
+    score = np.zeros(len(size))
+    for stream in _parts(row, range(len(size))):
+        score += speller.log10(stream, len(size))
     return pa.RecordBatch.from_arrays([
         keys, pa.array([held_out(k) for k in keys.to_pylist()]), pa.array(size + 1, pa.int64()),
         pa.array(sums((counts > 0).astype(float)).astype(np.int64)), pa.array(np.full(len(size), total, np.int64)),

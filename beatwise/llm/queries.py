@@ -110,7 +110,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its log10 probability under word counts and under the language model, and what both learned from."""
-    return language_model.score_texts(documents(spark, data_dir), group="lang")
+    return language_model.score_texts(documents(spark, data_dir))
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Bit-by-bit spelling model: logistic mixing of hashed-context predictors.
+"""Bit-by-bit text model: logistic mixing of hashed-context predictors.
 
-Each bit of a word is predicted by counts found under the last 0 to 5 bytes. Weights chosen by how many of those
-contexts are known combine the predictions in the logistic domain; they are learned online. A last table corrects
-the mixed prediction by what came true before.
+Each bit of a text is predicted by counts found under the last 0 to 5 bytes, across words. Weights chosen by how many
+of those contexts are known combine the predictions in the logistic domain; they are learned online. A last table
+corrects the mixed prediction by what came true before.
 """
 
 from __future__ import annotations
@@ -14,84 +14,98 @@ import numpy as np
 
 #: Context lengths; places in the count table (its size bounds the model: 16 MB); steps of the correcting table.
 ORDERS, SLOTS, STEPS = 6, 1 << 21, 33
-#: Words handled at a time, bits per weight update, and the size of an update.
-WORDS, BATCH, RATE = 4000, 4096, 0.05
-_END = 0x20  # no word holds a space
+#: Bytes handled at a time, bits per weight update, and the size of an update.
+SPAN, BATCH, RATE = 1 << 15, 4096, 0.05
 _U = np.uint64
 
 
-def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of the eight bits of all bytes: table places (one row per order), the bits, and the words' numbers."""
-    data = np.frombuffer(b"".join(bytes(ORDERS) + w + bytes([_END]) for w in words), np.uint8).astype(_U)
-    size = np.array([len(w) + 1 for w in words])
-    owner = np.repeat(np.arange(len(words)), size)
-    at = np.arange(len(owner)) + ORDERS * (owner + 1)
-    context, contexts = np.zeros(len(at), _U), []
-    for k in range(ORDERS):
-        if k:
-            context = (context + data[at - k] + _U(1)) * _U(0x9E3779B97F4A7C15)
-        contexts.append(context + _U(k * 0x632BE5AB))
-    node = np.ones(len(at), _U)
-    for b in range(7, -1, -1):
-        bit = (data[at] >> _U(b)) & _U(1)
-        places = [((c + node * _U(0xD6E8FEB86659FD93)) * _U(0xFF51AFD7ED558CCD)) >> _U(43) for c in contexts]
-        yield np.array(places, np.int64), bit.astype(np.int64), owner
-        node = node * _U(2) + bit
+@dataclass
+class Stream:
+    """Texts in one array, each after ORDERS zeros; `at` has the places of their bytes, `owner` the texts' numbers."""
+
+    data: np.ndarray
+    at: np.ndarray
+    owner: np.ndarray
+
+    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each of the eight bits of a span of bytes: table places (one row per order), the bits, and the owners."""
+        for start in range(0, len(self.at), SPAN):
+            at = self.at[start : start + SPAN]
+            byte, context, contexts = self.data[at].astype(_U), np.zeros(len(at), _U), []
+            for k in range(ORDERS):
+                if k:
+                    context = (context + self.data[at - k] + _U(1)) * _U(0x9E3779B97F4A7C15)
+                contexts.append(context + _U(k * 0x632BE5AB))
+            hashed, node = np.array(contexts), np.ones(len(at), _U)
+            for b in range(7, -1, -1):
+                bit = (byte >> _U(b)) & _U(1)
+                places = ((hashed + node * _U(0xD6E8FEB86659FD93)) * _U(0xFF51AFD7ED558CCD)) >> _U(43)
+                yield places.view(np.int64), bit.view(np.int64), self.owner[start : start + SPAN]
+                node = node * _U(2) + bit
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
 
+def count_bits(streams: Iterator[Stream]) -> np.ndarray:
+    """Zeros and ones seen per table place."""
+    counts = np.zeros((2, SLOTS), np.int64)
+    flat = counts.reshape(-1)
+    for stream in streams:
+        for places, bit, _ in stream.bits():
+            np.add.at(flat, (places + bit * SLOTS).reshape(-1), 1)
+    return counts
+
+
 @dataclass
 class Speller:
     """`counts`: zeros and ones seen per table place; `weights` per number of known contexts; `corrected`: outcomes."""
 
     counts: np.ndarray = field(default_factory=lambda: np.zeros((2, SLOTS), np.float32))
-    weights: np.ndarray = field(default_factory=lambda: np.full((ORDERS + 1, ORDERS), 0.3))
+    weights: np.ndarray = field(default_factory=lambda: np.full((ORDERS + 1, ORDERS), 0.3, np.float32))
     corrected: np.ndarray = field(default_factory=lambda: np.zeros((2, ORDERS + 1, STEPS)))
 
-    def count(self, words: list[bytes]) -> None:
-        flat, one = self.counts.reshape(-1), np.float32(1)
-        for start in range(0, len(words), WORDS):
-            for places, bit, _ in _bits(words[start : start + WORDS]):
-                np.add.at(flat, (places + bit * SLOTS).reshape(-1), one)
-
-    def _mix(self, places: np.ndarray, seen: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-        """Inputs, gates and mixed log-odds; `seen` takes each bit's own occurrence out of the counts."""
-        zeros, ones = self.counts[0][places], self.counts[1][places]
-        if seen is not None:
-            seen = seen.astype(np.float32)
-            zeros, ones = np.maximum(zeros - (1 - seen), 0), np.maximum(ones - seen, 0)
-        inputs = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
-        gate = np.count_nonzero(zeros + ones, axis=0)
-        return inputs, gate, np.einsum("ij,ji->i", self.weights[gate], inputs)
-
-    def learn(self, words: list[bytes]) -> None:
-        """Fit the weights online, and note what came true at each mixed prediction."""
-        for start in range(0, len(words), WORDS):
-            for places, bit, _ in _bits(words[start : start + WORDS]):
-                for a in range(0, len(bit), BATCH):
-                    y = bit[a : a + BATCH]
-                    inputs, gate, odds = self._mix(places[:, a : a + BATCH], y)
-                    step = _step(odds)
-                    self.corrected += np.bincount(
-                        (y * (ORDERS + 1) + gate) * STEPS + step, minlength=self.corrected.size).reshape(self.corrected.shape)
-                    error = ((gate == np.arange(ORDERS + 1)[:, None]) * (y - _squash(odds))).astype(np.float32)
-                    members = np.bincount(gate, minlength=ORDERS + 1)
-                    self.weights += RATE * (error @ inputs.T) / np.maximum(members, 1)[:, None]
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word with its end."""
-        out = np.zeros(len(words))
-        for start in range(0, len(words), WORDS):
-            for places, bit, owner in _bits(words[start : start + WORDS]):
-                _, gate, odds = self._mix(places)
-                p, step = _squash(odds), _step(odds)
-                zeros, ones = self.corrected[:, gate, step]
-                p = (p + (ones + 20 * p) / (zeros + ones + 20)) / 2
-                out[start : start + WORDS] += np.bincount(
-                    owner, np.log10(np.where(bit == 1, p, 1 - p)), min(WORDS, len(words) - start))
+    def _mix(self, inputs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of known contexts, and the mixed log-odds."""
+        gate = np.count_nonzero(known, axis=0)
+        return gate, np.einsum("ij,ji->i", self.weights[gate], inputs)
+
+    def learn(self, stream: Stream) -> None:
+        """Fit the weights online, and note what came true at each mixed prediction.
+
+        Each bit's own occurrence is taken out of the counts, so that a text is predicted as if it were new.
+        """
+        for all_places, all_bits, _ in stream.bits():
+            for a in range(0, len(all_bits), BATCH):
+                places, y = all_places[:, a : a + BATCH], all_bits[a : a + BATCH]
+                one = y.astype(np.float32)
+                zeros = np.maximum(self.counts[0][places] - (1 - one), 0)
+                ones = np.maximum(self.counts[1][places] - one, 0)
+                inputs = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
+                gate, odds = self._mix(inputs, zeros + ones)
+                self.corrected += np.bincount((y * (ORDERS + 1) + gate) * STEPS + _step(odds),
+                                              minlength=self.corrected.size).reshape(self.corrected.shape)
+                error = ((gate == np.arange(ORDERS + 1)[:, None]) * (one - _squash(odds))).astype(np.float32)
+                members = np.maximum(np.bincount(gate, minlength=ORDERS + 1), 1).astype(np.float32)
+                self.weights += np.float32(RATE) * (error @ inputs.T) / members[:, None]
+
+    def log10(self, stream: Stream, texts: int) -> np.ndarray:
+        """The log10 probability of each of the stream's texts."""
+        out = np.zeros(texts)
+        zeros, ones = self.counts
+        # One look-up per context: its log-odds, and exactly zero only if it is unknown.
+        table = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
+        table[(table == 0) & (zeros > 0)] = np.float32(1e-9)
+        total = self.corrected.sum(axis=0) + 20
+        for places, bit, owner in stream.bits():
+            inputs = table[places]
+            gate, odds = self._mix(inputs, inputs)
+            p, step = _squash(odds), _step(odds)
+            p = (p + (self.corrected[1][gate, step] + 20 * p) / total[gate, step]) / 2
+            first = owner[0]
+            sums = np.bincount(owner - first, np.log10(np.where(bit == 1, p, 1 - p)))
+            out[first : first + len(sums)] += sums
         return out
 
 

@@ -231,7 +231,7 @@ def test_language_model_learns_from_texts_that_are_not_held_out(docs, rows, empt
     out = {i for i in texts if zlib.crc32(str(i).encode()) % 5 == 1}
     counts = Counter(w for i, words in texts.items() if i not in out for w in words)
     total = sum(counts.values())
-    found = by_id(language_model.score_texts(docs, group="lang"))
+    found = by_id(language_model.score_texts(docs))
     for i, words in texts.items():
         r = found[i]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
@@ -241,6 +241,25 @@ def test_language_model_learns_from_texts_that_are_not_held_out(docs, rows, empt
     assert language_model.score_texts(empty).count() == 0
 
 
+def test_language_model_hears_the_order_of_words(spark):
+    rng = random.Random(9)
+    names = [a + b for a in ("ba", "ke", "li", "mo") for b in ("dar", "fen", "gus", "hip", "jol")]
+    follows = {w: rng.sample(names, 2) for w in names}
+    rows = []
+    for i in range(300):
+        words = [rng.choice(names)]
+        while len(words) < 100:
+            words.append(rng.choice(follows[words[-1]]))
+        rows.append((2 * i, " ".join(words)))
+        if zlib.crc32(str(2 * i).encode()) % 5 == 1:
+            shuffled = next(k for k in range(2 * i + 1, 10**6, 600) if zlib.crc32(str(k).encode()) % 5 == 1)
+            rows.append((shuffled, " ".join(rng.sample(words, len(words)))))
+            rows[-1] += (2 * i,)
+    pairs = [(r[2], r[0]) for r in rows if len(r) == 3]
+    found = by_id(language_model.score_texts(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")))
+    assert pairs and all(found[a]["score"] > found[b]["score"] + 10 for a, b in pairs)
+
+
 def test_archives_give_back_every_payload(spark, scratch_dir):
     long = "<p>ü</p>" * 300_000
     pages = [(1, "http://a/ b", "x" * 200), (2, None, "x" * 200), (3, "u", None), (4, "u", "short"), (5, "u", "short"), (6, "ü", long)]
