@@ -55,20 +55,27 @@ STREET_STATE = "struct<" + ", ".join(f"{n}: {t}" for n, t in _STREET_FIELDS) + "
 OUTCOME_STATE = "struct<" + ", ".join(f"{n}: {t}" for n, t in _OUTCOME_FIELDS) + ">"
 
 
-def feed_entries(street: DataFrame | None, outcomes: DataFrame | None) -> DataFrame:
-    """Both feeds as (crime_id, s, o) rows: a street row fills ``s``, an outcome row ``o``."""
+def feed_entries(
+    street: DataFrame | None, outcomes: DataFrame | None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Both feeds as (crime_id, s, o) rows: a street row fills ``s``, an outcome row ``o``.
+
+    ``carry`` columns of the feeds are kept as they are.
+    """
     parts = []
     if street is not None:
         parts.append(street.select(
             "crime_id",
             F.struct(*[F.col(n) for n, _ in _STREET_FIELDS]).alias("s"),
             _null_struct(_OUTCOME_FIELDS).alias("o"),
+            *carry,
         ))
     if outcomes is not None:
         parts.append(outcomes.select(
             "crime_id",
             _null_struct(_STREET_FIELDS).alias("s"),
             F.struct(*[F.col(n) for n, _ in _OUTCOME_FIELDS]).alias("o"),
+            *carry,
         ))
     out = parts[0]
     for p in parts[1:]:
@@ -92,12 +99,15 @@ def merge_state(entries: DataFrame) -> DataFrame:
 PENDING_DISTRICT = "/pending"
 
 
-def state_to_table(state: DataFrame, with_outcome_flag: bool = False, keep_state: bool = False) -> DataFrame:
+def state_to_table(
+    state: DataFrame, with_outcome_flag: bool = False, keep_state: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """The merged table's six columns from a merge state.
 
     Ids without a street row drop out, unless ``keep_state``: then they are
     kept with districtName PENDING_DISTRICT, so a street row arriving later
-    still meets the outcome rows that came before it.
+    still meets the outcome rows that came before it. ``carry`` columns of the
+    state are kept as they are.
     """
     flag = [F.col("o").isNotNull().alias("hasOutcome")] if with_outcome_flag else []
     kept = [F.col("s").alias("_street"), F.col("o").alias("_outcome")] if keep_state else []
@@ -114,6 +124,7 @@ def state_to_table(state: DataFrame, with_outcome_flag: bool = False, keep_state
         .alias("lastOutcome"),
         *flag,
         *kept,
+        *carry,
     )
 
 

@@ -7,7 +7,7 @@ groups, not by the number of crimes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.labels import coordinate_label, item_share_label, percent_label
@@ -20,7 +20,12 @@ from beatwise.sources import tables
 
 def crime_mix(merged: DataFrame) -> DataFrame:
     """Per (districtName, crimeType): n and its share of the district's crimes as 'x.y%'."""
-    shared = with_group_share(count_by(merged, ["districtName", "crimeType"]), ["districtName"])
+    return crime_mix_of(count_by(merged, ["districtName", "crimeType"]))
+
+
+def crime_mix_of(counts: DataFrame) -> DataFrame:
+    """``crime_mix`` from counts ``n`` per (districtName, crimeType)."""
+    shared = with_group_share(counts, ["districtName"])
     return shared.select("districtName", "crimeType", "n", percent_label("share").alias("cn"))
 
 
@@ -31,8 +36,12 @@ def crime_mix_all_districts_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_locations(merged: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` busiest 0.1-degree cells of every district, long form with place numbers."""
-    located = merged.where(F.col("latitude").isNotNull())
-    cells = with_group_share(grid_counts(located, ["districtName"]), ["districtName"])
+    return top_locations_of(grid_counts(merged.where(F.col("latitude").isNotNull()), ["districtName"]), top)
+
+
+def top_locations_of(counts: DataFrame, top: int = 3) -> DataFrame:
+    """``top_locations`` from counts ``n`` per (districtName, cell_lat, cell_lon) of located crimes."""
+    cells = with_group_share(counts, ["districtName"])
     ranked = top_n_per_group(
         cells, ["districtName"],
         [F.desc("n"), F.asc_nulls_last("cell_lat"), F.asc_nulls_last("cell_lon")], top,
@@ -53,7 +62,11 @@ def top_locations_all_districts_job(spark: SparkSession, data_dir: str) -> DataF
 def top_outcomes(merged: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` commonest outcomes of each (district, crime type), long form."""
     typed = merged.where(F.col("crimeType").isNotNull())
-    counts = count_by(typed, ["districtName", "crimeType", "lastOutcome"])
+    return top_outcomes_of(count_by(typed, ["districtName", "crimeType", "lastOutcome"]), top)
+
+
+def top_outcomes_of(counts: DataFrame, top: int = 3) -> DataFrame:
+    """``top_outcomes`` from counts ``n`` per (districtName, crimeType, lastOutcome) with a type."""
     shared = with_group_share(counts, ["districtName", "crimeType"])
     ranked = top_n_per_group(
         shared, ["districtName", "crimeType"], [F.desc("n"), F.asc_nulls_last("lastOutcome")], top)
@@ -156,3 +169,27 @@ def district_bounding_boxes_job(spark: SparkSession, data_dir: str) -> DataFrame
         F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
         F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon"),
     )
+
+
+def crime_concentration(chosen: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per district: its areas, its crimes, and the fewest areas that hold half of them.
+
+    A crime belongs to the district of the listed area it is filed under. The
+    fewest areas are the busiest ones: those before which the running total
+    hasn't reached half. ``area_share`` is their share of all areas.
+    """
+    counts = count_by(chosen.where(F.col("lsoa_code").isNotNull()), ["lsoa_code"], "crimes")
+    per_area = areas.select("lsoa_code", "district_slug").join(counts, "lsoa_code", "left").na.fill(0, ["crimes"])
+    district = Window.partitionBy("district_slug")
+    busiest = district.orderBy(F.desc("crimes"), "lsoa_code").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("crimes").over(busiest), F.lit(0))
+    marked = per_area.withColumn("needed", before * 2 < F.sum("crimes").over(district))
+    return marked.groupBy("district_slug").agg(
+        F.count(F.lit(1)).alias("areas"), F.sum("crimes").alias("crimes"), F.count_if("needed").alias("areas_half"),
+    ).withColumn("area_share", F.col("areas_half") / F.col("areas"))
+
+
+def crime_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few of its areas hold half of each district's crimes."""
+    return crime_concentration(
+        chosen_street_rows(tables.street_reports(spark, data_dir)), tables.lsoa_areas(spark, data_dir))

@@ -82,8 +82,12 @@ def top_crimes_for_each_district(merged: DataFrame, top: int) -> DataFrame:
     A cell reads 'Public order (14.7%)', the share of the district's crimes.
     A NULL crime type counts and takes a place but shows as a NULL cell.
     """
+    return top_crimes_of(count_by(merged, ["districtName", "crimeType"]), top)
+
+
+def top_crimes_of(counts: DataFrame, top: int) -> DataFrame:
+    """``top_crimes_for_each_district`` from counts ``n`` per (districtName, crimeType)."""
     top = check_top(top)
-    counts = count_by(merged, ["districtName", "crimeType"])
     return spread_places(ranked_items(counts, "districtName", "crimeType", top), "districtName", "cell", top)
 
 

@@ -1,4 +1,4 @@
-SELECT crime_id, outcome_type, received_at,
+SELECT crime_id, outcome_type, source_file, received_at,
        CASE WHEN regexp_full_match(month, '\d{4}-\d{2}') THEN TRY_CAST(month || '-01' AS DATE)
             WHEN regexp_full_match(month, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(month AS DATE) END AS month
 FROM outcome_reports

@@ -5,81 +5,102 @@ street row and outcome row. Because the winner is a ``max`` over rows,
 merging those winners with newly delivered rows gives exactly the table that
 a full ingest over all rows would give. An update therefore reads only the
 stored rows of the crimes the delivery names, recomputes their winners,
-and rewrites only the districts that hold old or new versions of them. The
-new district folders and the lines put in quarantine are published together in
-one commit. Applying rows again changes nothing, so a delivery can be sent
-again, whole or with further rows under the same file names.
+and rewrites only the districts that hold old or new versions of them. One
+commit publishes the new district folders together with what the delivery left
+beside the table: the lines put in quarantine, the files applied, and how many
+crimes each report count gained or lost. Applying rows again changes nothing, so
+a delivery can be sent again, whole or with further rows under the same file names.
+
+A force can also withdraw files. The table keeps only winning rows, so the
+crimes that those files name are merged anew from the feeds' other rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.functions.parsing import base_name, district_from_file
 from beatwise.operators.latest import feed_entries, merge_state, state_to_table
+from beatwise.operators.lineage import cut_lineage
 from beatwise.plans import ingest
-from beatwise.plans.feeds import merged_crimes
+from beatwise.plans.feeds import merged_crimes, typed_outcomes, typed_street
+from beatwise.plans.report_counts import count_changes
 from beatwise.sources import csv_lines, table_store, tables
 
+# File names, without folders, that the example withdrawal takes back: one force's files of 2022.
+WITHDRAWN_PATTERN = r"^2022-\d\d-kestmoor-metropolitan-"
+
 
 def _stored_entries(stored: DataFrame) -> DataFrame:
     return stored.select(F.col("crimeId").alias("crime_id"), F.col("_street").alias("s"),
                          F.col("_outcome").alias("o"))
 
 
-def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, quarantine: str | None = None) -> table_store.Commit:
+def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, notes: dict[str, str] | None = None,
+                   replaced: DataFrame | None = None) -> table_store.Commit:
     """Merge (crime_id, s, o) entries into the table at ``target`` and commit the result.
 
     Only districts holding an affected crime (before or after) are rewritten.
-    ``quarantine`` names the folder of unusable lines that the commit publishes.
     Crimes whose winning rows stay the same are left out of the rewrite.
+    ``notes`` are published with the commit. ``replaced`` lists crime ids whose
+    stored rows are given up: the entries alone then decide about them.
     """
     current = table_store.latest_commit(spark, target)
     if current is None:
         raise table_store.IncompleteTableError(f"no completed build at {target}")
-    # The affected crimes' old rows and new winners are read twice (to find the
-    # districts to rewrite, then to write them); they are kept in memory for the
+    # The affected crimes' old rows and new winners are read several times (to find the
+    # districts to rewrite, to write and to count them); they are kept in memory for the
     # length of the update, so each is computed once.
     cached: list[DataFrame] = []
     try:
-        return _upsert(spark, target, current, entries, quarantine, cached)
+        return _upsert(spark, target, current, entries, notes or {}, replaced, cached)
     finally:
         for df in cached:
             df.unpersist()
 
 
-def _upsert(spark, target, current, entries, quarantine, cached):
+def _upsert(spark, target, current, entries, notes, replaced, cached):
     def keep(df: DataFrame) -> DataFrame:
         cached.append(df.persist())
         return df
 
     stored = table_store.read_stored(spark, target, current)
-    ids = entries.select("crime_id").distinct()
+    ids = entries.select("crime_id").distinct() if replaced is None else replaced
     old = keep(stored.join(ids.withColumnRenamed("crime_id", "crimeId"), "crimeId", "left_semi"))
-    new_state = merge_state(_stored_entries(old).unionByName(entries))
+    new_state = merge_state(entries if replaced is not None else _stored_entries(old).unionByName(entries))
     before = _stored_entries(old).select("crime_id", F.col("s").alias("s_before"), F.col("o").alias("o_before"))
-    new_state = new_state.join(before, "crime_id", "left").where(
-        ~F.col("s").eqNullSafe(F.col("s_before")) | ~F.col("o").eqNullSafe(F.col("o_before"))).drop("s_before", "o_before")
-    new_rows = keep(state_to_table(new_state, keep_state=True))
-    changed_ids = new_rows.select("crimeId")
-    old_changed = old.join(changed_ids, "crimeId", "left_semi")
+    changed = keep(new_state.join(before, "crime_id", "full").where(
+        ~F.col("s").eqNullSafe(F.col("s_before")) | ~F.col("o").eqNullSafe(F.col("o_before"))).select("crime_id", "s", "o"))
+    changed_ids = changed.select(F.col("crime_id").alias("crimeId"))
+    new_rows = state_to_table(changed.where(F.col("s").isNotNull() | F.col("o").isNotNull()), keep_state=True)
+    old_rows = old.join(changed_ids, "crimeId", "left_semi")
     districts = sorted(
-        r[0] for r in old_changed.select("districtName").union(new_rows.select("districtName"))
+        r[0] for r in old_rows.select("districtName").union(new_rows.select("districtName"))
         .distinct().collect()
     )
     if not districts:
-        return table_store.commit(spark, target, current.partitions, quarantine)
+        return table_store.commit(spark, target, current.partitions, current, notes)
     in_scope = F.col("districtName").isin(districts)
     kept = stored.where(in_scope).join(changed_ids, "crimeId", "left_anti")
-    rewritten = kept.unionByName(new_rows.where(in_scope))
+    rewritten = kept.unionByName(new_rows)
     build = table_store.new_build_id()
     folders = table_store.write_build(rewritten, target, build)
+    changes = f"{records_folder(target)}/changes"
+    count_changes(old_rows, new_rows).write.parquet(changes)
     affected = set(districts)
     partitions = {f: b for f, b in current.partitions.items()
                   if table_store.folder_district(f) not in affected}
     partitions.update({f: build for f in folders})
-    return table_store.commit(spark, target, partitions, quarantine)
+    return table_store.commit(spark, target, partitions, current, {**notes, "changes": changes})
+
+
+def records_folder(target: str) -> str:
+    """A new folder for what an update leaves beside the table."""
+    return f"{target.rstrip('/')}/_records/{uuid.uuid4().hex}"
 
 
 def delivered_street_rows(lines: DataFrame) -> DataFrame:
@@ -93,30 +114,58 @@ def delivered_outcome_rows(lines: DataFrame) -> DataFrame:
     return csv_lines.parse_outcome_lines(lines).select("crime_id", "month", "outcome_type")
 
 
+def _noted(spark: SparkSession, commits, name: str) -> DataFrame | None:
+    """The tables of one name that some commits published, as one; None if there are none."""
+    folders = [c.notes[name] for c in commits if name in c.notes]
+    return spark.read.parquet(*folders) if folders else None
+
+
+def files_of_lines(lines: DataFrame) -> DataFrame:
+    """Per delivered file its number of lines and a digest of them, whatever their order in the table."""
+    return lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64("line_no", "line")).alias("digest"))
+
+
+def applied_files(spark: SparkSession, target: str) -> DataFrame | None:
+    """The files applied since the table was last built whole: file_name, lines, digest; None if there were none."""
+    return _noted(spark, table_store.updates(spark, target), "files")
+
+
 def apply_delivery(spark: SparkSession, target: str, lines: DataFrame, quarantine: str | None = None,
                    outcomes_only: bool = False) -> table_store.Commit:
     """Apply delivered CSV lines (both feeds, or outcome files only) to the table at ``target``.
 
-    All rows are applied, also those of files sent before; a delivery applied
-    twice changes nothing. Malformed lines go to a new folder under
-    ``quarantine`` when given; ``read_quarantine`` reads those of committed
-    deliveries, so a delivery that was stopped and sent again counts once.
+    The commit records each file with a digest of its lines. A file sent again
+    as it was is skipped, and so are withdrawn files; one sent again with other
+    lines is applied. Malformed lines go to a new folder under ``quarantine``
+    when given; ``read_quarantine`` reads those of committed deliveries, so a
+    delivery that was stopped and sent again counts once.
     """
-    if outcomes_only:
-        lines = lines.where(F.col("file_name").endswith(csv_lines.OUTCOME_SUFFIX))
-    folder = None
+    suffixes = [csv_lines.OUTCOME_SUFFIX] if outcomes_only else [csv_lines.OUTCOME_SUFFIX, csv_lines.STREET_SUFFIX]
+    names = F.col("file_name")
+    files = files_of_lines(lines.where(functools.reduce(Column.__or__, map(names.endswith, suffixes))))
+    if (known := applied_files(spark, target)) is not None:
+        files = files.join(known, ["file_name", "lines", "digest"], "left_anti")
+    if (withdrawn := withdrawn_files(spark, target)) is not None:
+        files = files.join(withdrawn, files["file_name"] == withdrawn["source_file"], "left_anti")
+    folder = f"{records_folder(target)}/files"
+    files.write.parquet(folder)
+    files = spark.read.schema(files.schema).parquet(folder)
+    if files.isEmpty():
+        return table_store.latest_commit(spark, target)
+    lines = lines.join(files, "file_name", "left_semi")
+    notes = {"files": folder}
     if quarantine is not None:
-        folder = f"{quarantine.rstrip('/')}/{table_store.new_build_id()}"
-        csv_lines.malformed_lines(lines).write.parquet(folder)
+        notes["quarantine"] = f"{quarantine.rstrip('/')}/{table_store.new_build_id()}"
+        csv_lines.malformed_lines(lines).write.parquet(notes["quarantine"])
     street = None if outcomes_only else delivered_street_rows(lines)
-    entries = feed_entries(street, delivered_outcome_rows(lines))
-    return upsert_entries(spark, target, entries, folder)
+    return upsert_entries(spark, target, feed_entries(street, delivered_outcome_rows(lines)), notes)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame | None:
     """The malformed lines of all deliveries committed to the table at ``target``; None if there were none."""
-    folders = table_store.quarantine_folders(spark, target)
-    return spark.read.parquet(*folders).drop("build") if folders else None
+    found = _noted(spark, table_store.commits(spark, target), "quarantine")
+    return None if found is None else found.drop("build")
 
 
 def _upsert_job(spark: SparkSession, data_dir: str, target: str | None, outcomes_only: bool) -> DataFrame:
@@ -136,6 +185,49 @@ def outcome_upsert_job(spark: SparkSession, data_dir: str, target: str | None =
     return _upsert_job(spark, data_dir, target, outcomes_only=True)
 
 
+# ------------------------------------------------------------ withdrawn files
+
+
+def withdrawn_files(spark: SparkSession, target: str) -> DataFrame | None:
+    """The files taken out of the table since it was last built whole (source_file); None if there were none."""
+    return _noted(spark, table_store.updates(spark, target), "withdrawn")
+
+
+def retract_files(spark: SparkSession, target: str, street_reports: DataFrame, outcome_reports: DataFrame,
+                  files: DataFrame) -> table_store.Commit:
+    """Take the feed rows of ``files`` (source_file) back out of the table at ``target``.
+
+    The feeds must hold every row that the table was merged from. Crimes that a
+    withdrawn file names are merged anew from their other rows, in whatever
+    file; one that has none left is gone. All other crimes stay untouched. The
+    files stay out of later deliveries, too.
+    """
+    files = files.select("source_file").distinct()
+    if (earlier := withdrawn_files(spark, target)) is not None:
+        files = files.unionByName(earlier).distinct()
+    named = street_reports.select("crime_id", "source_file").unionByName(outcome_reports.select("crime_id", "source_file"))
+    ids = cut_lineage(
+        named.where(F.col("crime_id").isNotNull()).join(files, "source_file", "left_semi").select("crime_id").distinct())
+    rest = [
+        feed.join(files, "source_file", "left_anti").join(ids, "crime_id", "left_semi")
+        for feed in (street_reports, outcome_reports)]
+    folder = f"{records_folder(target)}/withdrawn"
+    files.write.parquet(folder)
+    entries = feed_entries(typed_street(rest[0]), typed_outcomes(rest[1]))
+    return upsert_entries(spark, target, entries, {"withdrawn": folder}, replaced=ids)
+
+
+def retract_feed_files_job(spark: SparkSession, data_dir: str, pattern: str = WITHDRAWN_PATTERN,
+                           target: str | None = None) -> DataFrame:
+    """Ingest the feeds if needed, then withdraw the files whose name, without folders, matches ``pattern``."""
+    target = target or ingest.job_target(spark, "merged_crimes")
+    street, outcomes = tables.street_reports(spark, data_dir), tables.outcome_reports(spark, data_dir)
+    ingest.ingest(ingest.feeds_stored(spark, data_dir), target, "resume")
+    names = street.select("source_file").unionByName(outcomes.select("source_file")).distinct()
+    retract_files(spark, target, street, outcomes, names.where(base_name("source_file").rlike(pattern)))
+    return ingest.load_table(spark, target)
+
+
 # ------------------------------------------------------------ time travel
 
 

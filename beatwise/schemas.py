@@ -55,6 +55,8 @@ LSOA_AREAS = T.StructType([
     T.StructField("centroid_lon", T.DoubleType()),
 ])
 
+OUTCOME_GROUPS = T.StructType([T.StructField("outcome_type", _S), T.StructField("outcome_group", _S)])
+
 # The merged table: one row per crime.
 MERGED_COLUMNS = ["crimeId", "districtName", "latitude", "longitude", "crimeType", "lastOutcome"]
 MERGED = T.StructType([

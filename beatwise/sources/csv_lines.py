@@ -35,7 +35,7 @@ OUTCOME_SUFFIX = "-outcomes.csv"
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
+    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), "^\ufeff", "")
 
 
 def split_fields(line: Column) -> Column:

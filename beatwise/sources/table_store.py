@@ -8,7 +8,8 @@ Layout under the table root::
 A build is written by one Spark job. Only after that job has committed (Spark
 leaves ``_SUCCESS`` in the build folder) is a commit file created; it maps
 every district folder of the table to the build that holds it, and names the
-folder of the lines that its delivery put in quarantine. Readers follow the newest commit, so they
+folders of what its delivery left beside the table (quarantined lines, applied
+files, changed counts). Readers follow the newest commit, so they
 never see a half-written build, and a rebuild or a per-district update
 replaces the table in one step. Nothing is ever deleted: superseded builds
 stay on storage until an operator removes them.
@@ -21,11 +22,12 @@ Hadoop ``FileSystem`` API and work on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import itertools
 import json
 import time
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +48,11 @@ class IncompleteTableError(RuntimeError):
 class Commit:
     version: int
     partitions: dict[str, str]  # district folder name -> build id holding it
-    quarantine: str | None = None  # folder of the lines this delivery could not use
+    base: int | None = None  # the version this one updates; None for a full build
+    notes: dict[str, str] = field(default_factory=dict)  # what else the commit publishes, by name
 
     def to_json(self) -> str:
-        return json.dumps(
-            {"version": self.version, "partitions": self.partitions, "quarantine": self.quarantine},
-            sort_keys=True,
-        )
+        return json.dumps(vars(self), sort_keys=True)
 
 
 class _FS:
@@ -105,22 +105,27 @@ def _versions(fs: _FS) -> list[int]:
 
 def latest_commit(spark: SparkSession, root: str) -> Commit | None:
     """The newest commit of the table at ``root``, or None if there is none."""
-    return next(_commits(_FS(spark, root)), None)
+    return next(commits(spark, root), None)
 
 
-def _commits(fs: _FS) -> Iterator[Commit]:
+def _commits(fs: _FS, versions: list[int] | None = None) -> Iterator[Commit]:
     """All commits, newest first; a file that a stop left unreadable counts as absent."""
-    for version in reversed(_versions(fs)):
+    for version in reversed(_versions(fs) if versions is None else versions):
         try:
             doc = json.loads(fs.read_text(COMMITS, f"{version:020d}.json"))
-            yield Commit(doc["version"], doc["partitions"], doc.get("quarantine"))
+            yield Commit(doc["version"], doc["partitions"], doc.get("base"), doc.get("notes", {}))
         except (ValueError, KeyError):
             continue
 
 
-def quarantine_folders(spark: SparkSession, root: str) -> list[str]:
-    """Folders of quarantined lines whose deliveries were committed."""
-    return sorted(c.quarantine for c in _commits(_FS(spark, root)) if c.quarantine)
+def commits(spark: SparkSession, root: str) -> Iterator[Commit]:
+    """All commits of the table at ``root``, newest first."""
+    return _commits(_FS(spark, root))
+
+
+def updates(spark: SparkSession, root: str) -> Iterator[Commit]:
+    """The commits since the table was last built whole, newest first."""
+    return itertools.takewhile(lambda c: c.base is not None, commits(spark, root))
 
 
 def table_state(spark: SparkSession, root: str) -> str:
@@ -164,11 +169,19 @@ def folder_district(folder: str) -> str:
     return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
-def commit(spark: SparkSession, root: str, partitions: dict[str, str], quarantine: str | None = None) -> Commit:
-    """Record a new version of the table. Fails if another writer took the version first."""
+def commit(spark: SparkSession, root: str, partitions: dict[str, str], base: Commit | None = None,
+           notes: dict[str, str] | None = None) -> Commit:
+    """Record a new version of the table. Fails if another writer took the version first.
+
+    An update names the commit it is based on, and fails if that is no longer
+    the newest one, so no other writer's changes are lost.
+    """
     fs = _FS(spark, root)
     versions = _versions(fs)
-    c = Commit((versions[-1] + 1) if versions else 1, dict(sorted(partitions.items())), quarantine)
+    if base is not None and (newest := next(_commits(fs, versions))).version != base.version:
+        raise RuntimeError(f"{root} went from version {base.version} to {newest.version} during an update; repeat it")
+    c = Commit((versions[-1] + 1) if versions else 1, dict(sorted(partitions.items())),
+               base.version if base else None, notes or {})
     fs.create_text(c.to_json(), COMMITS, f"{c.version:020d}.json")
     return c
 

@@ -42,3 +42,8 @@ def police_forces(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsoa_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per statistical area with its district and centroid."""
     return _read(spark, data_dir, "lsoa_areas", schemas.LSOA_AREAS)
+
+
+def outcome_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each listed outcome text: charged, no suspect, closed or open (a small table)."""
+    return _read(spark, data_dir, "outcome_groups", schemas.OUTCOME_GROUPS)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "street_reports", "outcome_reports", "feed_lines", "police_forces", "lsoa_areas",
+    "street_reports", "outcome_reports", "feed_lines", "police_forces", "lsoa_areas", "outcome_groups",
 ]
 
 
