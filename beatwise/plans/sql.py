@@ -14,8 +14,8 @@ DISTRICT_COUNTS_SQL = "SELECT districtName, COUNT(1) AS crime_count FROM data GR
 # A report written as parameterized SQL: the table is bound with IDENTIFIER,
 # the district and the limit as named parameters, never pasted into the text.
 TOP_CELLS_SQL = """
-SELECT concat(coalesce(try_cast(lat AS DECIMAL(30, 1)), lat), '00000') AS latitude,
-       concat(coalesce(try_cast(lon AS DECIMAL(30, 1)), lon), '00000') AS longitude,
+SELECT concat(coalesce(string(try_cast(lat AS DECIMAL(30, 1))), string(lat)), '00000') AS latitude,
+       concat(coalesce(string(try_cast(lon AS DECIMAL(30, 1))), string(lon)), '00000') AS longitude,
        concat(CAST(round(n / sum(n) OVER () * 100, 1) + 0.0 AS STRING), '%') AS cn
 FROM (SELECT round(latitude, 1) + 0.0 AS lat, round(longitude, 1) + 0.0 AS lon, count(1) AS n
       FROM IDENTIFIER(:table)

@@ -43,6 +43,11 @@ def test_line_rules(spark):
     assert bad == {3: "blank", 4: "open_quote", 5: "too_few_fields", 6: "too_many_fields"}
 
 
+def test_only_one_carriage_return_ends_a_line(spark):
+    df = lines(spark, [(S, 2, "\r"), (S, 3, "\r\r")])
+    assert {r["line_no"]: r["reason"] for r in csv_lines.malformed_lines(df).collect()} == {2: "blank", 3: "too_few_fields"}
+
+
 def test_nearest_site_equals_brute_force(spark):
     rnd = random.Random(5)
     sites = [(f"S{i:03d}", rnd.uniform(49, 56), rnd.uniform(-6, 2)) for i in range(60)]
