@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm import (
-    archives, bpe, decontaminate, language_model, licenses, near_duplicates, quality, repeated_passages,
-    secrets, urls,
+    archives, bpe, decontaminate, language_model, lexical_search, licenses, near_duplicates, quality,
+    repeated_passages, secrets, urls,
 )
 from beatwise.operators.lineage import checkpoint_dir, cut_lineage
 from beatwise.plans.ingest import shared_dir
@@ -117,3 +117,9 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its words, those removed because an earlier document holds the passage, and what is kept."""
     found = repeated_passages.remove_repeated(documents(spark, data_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item the fifty documents that share most of its words, best first."""
+    return lexical_search.rank_documents(
+        documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), top=50)
