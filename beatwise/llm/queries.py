@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beatwise.llm import (
     archives, bpe, decontaminate, language_model, lexical_search, licenses, near_duplicates, quality,
-    repeated_passages, secrets, urls,
+    repeated_passages, secrets, toxicity, urls,
 )
 from beatwise.operators.lineage import checkpoint_dir, cut_lineage
 from beatwise.plans.ingest import shared_dir
@@ -123,3 +123,13 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each benchmark item the fifty documents that share most of its words, best first."""
     return lexical_search.rank_documents(
         documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), top=50)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how toxic it reads, by a model that a quarter of the documents is held out of."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = toxicity.learn_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
