@@ -23,16 +23,19 @@ log = logging.getLogger(__name__)
 VIEW_NAME = "data"
 
 
-def _build(merged: DataFrame, target: str) -> None:
+def _build(merged: DataFrame, target: str, slices: int) -> None:
     spark = merged.sparkSession
     build = table_store.new_build_id()
-    folders = table_store.write_build(merged, target, build)
-    table_store.commit(spark, target, {f: build for f in folders})
+    folders = table_store.write_build(merged, target, build, slices)
+    table_store.commit(spark, target, {f: build for f in folders}, slices=slices)
 
 
-def ingest(merged: DataFrame, target: str, mode: str = "once") -> bool:
+def ingest(merged: DataFrame, target: str, mode: str = "once", slices: int = table_store.SLICES) -> bool:
     """Write ``merged`` to ``target``; return True if a build was written.
 
+    Each district's crimes are dealt over ``slices`` folders, the unit that
+    updates read and rewrite.
+
     mode 'once': skip a complete table, fail on an incomplete one.
     mode 'rebuild': always write a new build and make it the table.
     mode 'resume': skip a complete table, rebuild an incomplete one.
@@ -47,7 +50,7 @@ def ingest(merged: DataFrame, target: str, mode: str = "once") -> bool:
         raise IncompleteTableError(
             f"{target} exists without a completed build; run a rebuild or resume"
         )
-    _build(merged, target)
+    _build(merged, target, slices)
     return True
 
 

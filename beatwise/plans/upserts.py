@@ -4,9 +4,9 @@ The stored table keeps, next to the merged columns, each crime's winning
 street row and outcome row. Because the winner is a ``max`` over rows,
 merging those winners with newly delivered rows gives exactly the table that
 a full ingest over all rows would give. An update therefore reads only the
-stored rows of the crimes the delivery names, recomputes their winners,
-and rewrites only the districts that hold old or new versions of them. One
-commit publishes the new district folders together with what the delivery left
+slices that can hold the crimes the delivery names, recomputes their winners,
+and rewrites only the slices that hold old or new versions of them. One
+commit publishes the new folders together with what the delivery left
 beside the table: the lines put in quarantine, the files applied, and how many
 crimes each report count gained or lost. Applying rows again changes nothing, so
 a delivery can be sent again, whole or with further rows under the same file names.
@@ -44,7 +44,7 @@ def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, notes:
                    replaced: DataFrame | None = None) -> table_store.Commit:
     """Merge (crime_id, s, o) entries into the table at ``target`` and commit the result.
 
-    Only districts holding an affected crime (before or after) are rewritten.
+    Only slices of districts that hold a changed crime (before or after) are rewritten.
     Crimes whose winning rows stay the same are left out of the rewrite.
     ``notes`` are published with the commit. ``replaced`` lists crime ids whose
     stored rows are given up: the entries alone then decide about them.
@@ -53,7 +53,7 @@ def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, notes:
     if current is None:
         raise table_store.IncompleteTableError(f"no completed build at {target}")
     # The affected crimes' old rows and new winners are read several times (to find the
-    # districts to rewrite, to write and to count them); they are kept in memory for the
+    # folders to rewrite, to write and to count them); they are kept in memory for the
     # length of the update, so each is computed once.
     cached: list[DataFrame] = []
     try:
@@ -68,8 +68,12 @@ def _upsert(spark, target, current, entries, notes, replaced, cached):
         cached.append(df.persist())
         return df
 
-    stored = table_store.read_stored(spark, target, current)
     ids = entries.select("crime_id").distinct() if replaced is None else replaced
+    slice_of = functools.partial(table_store.slice_of, slices=current.slices)
+    named = {0} if current.slices == 1 else {
+        r[0] for r in ids.select(slice_of(F.col("crime_id"))).distinct().collect()}
+    stored = table_store.read_stored(
+        spark, target, current, [f for f in current.partitions if table_store.folder_slice(f) in named])
     old = keep(stored.join(ids.withColumnRenamed("crime_id", "crimeId"), "crimeId", "left_semi"))
     new_state = merge_state(entries if replaced is not None else _stored_entries(old).unionByName(entries))
     before = _stored_entries(old).select("crime_id", F.col("s").alias("s_before"), F.col("o").alias("o_before"))
@@ -78,23 +82,18 @@ def _upsert(spark, target, current, entries, notes, replaced, cached):
     changed_ids = changed.select(F.col("crime_id").alias("crimeId"))
     new_rows = state_to_table(changed.where(F.col("s").isNotNull() | F.col("o").isNotNull()), keep_state=True)
     old_rows = old.join(changed_ids, "crimeId", "left_semi")
-    districts = sorted(
-        r[0] for r in old_rows.select("districtName").union(new_rows.select("districtName"))
-        .distinct().collect()
-    )
-    if not districts:
+    place = ["districtName", slice_of(F.col("crimeId"))]
+    affected = {tuple(r) for r in old_rows.select(*place).union(new_rows.select(*place)).distinct().collect()}
+    if not affected:
         return table_store.commit(spark, target, current.partitions, current, notes)
-    in_scope = F.col("districtName").isin(districts)
-    kept = stored.where(in_scope).join(changed_ids, "crimeId", "left_anti")
-    rewritten = kept.unionByName(new_rows)
+    rewritten = [f for f in current.partitions
+                 if (table_store.folder_district(f), table_store.folder_slice(f)) in affected]
+    kept = table_store.read_stored(spark, target, current, rewritten).join(changed_ids, "crimeId", "left_anti")
     build = table_store.new_build_id()
-    folders = table_store.write_build(rewritten, target, build)
+    folders = table_store.write_build(kept.unionByName(new_rows), target, build, current.slices)
     changes = f"{records_folder(target)}/changes"
     count_changes(old_rows, new_rows).write.parquet(changes)
-    affected = set(districts)
-    partitions = {f: b for f, b in current.partitions.items()
-                  if table_store.folder_district(f) not in affected}
-    partitions.update({f: build for f in folders})
+    partitions = {f: b for f, b in current.partitions.items() if f not in set(rewritten)} | {f: build for f in folders}
     return table_store.commit(spark, target, partitions, current, {**notes, "changes": changes})
 
 

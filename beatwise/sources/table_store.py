@@ -1,13 +1,16 @@
-"""A Parquet table with atomic, versioned commits, partitioned by district.
+"""A Parquet table with atomic, versioned commits, partitioned by district and by a hash of the crime id.
 
 Layout under the table root::
 
-    <root>/build=<id>/districtName=<value>/part-*.parquet   data, one folder per build
-    <root>/_commits/<version>.json                          one file per commit
+    <root>/build=<id>/districtName=<value>/slice=<n>/part-*.parquet   data, one folder per build
+    <root>/_commits/<version>.json                                    one file per commit
+
+Reports on a district read its folders alone. An update that names few crimes
+reads and rewrites only the slices that can hold them.
 
 A build is written by one Spark job. Only after that job has committed (Spark
 leaves ``_SUCCESS`` in the build folder) is a commit file created; it maps
-every district folder of the table to the build that holds it, and names the
+every slice folder of the table to the build that holds it, and names the
 folders of what its delivery left beside the table (quarantined lines, applied
 files, changed counts). Readers follow the newest commit, so they
 never see a half-written build, and a rebuild or a per-district update
@@ -26,15 +29,18 @@ import itertools
 import json
 import time
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise import schemas
 
 PARTITION_COLUMN = "districtName"
+# Slices that each district's crimes are dealt over. An update of few crimes reads few of them, so a large
+# table that is updated in small steps wants many; each is a folder of its own, so a small one wants one.
+SLICES = 1
 # Partition of outcome state for ids without a street row yet (see operators.latest).
 PENDING_DISTRICT = "/pending"
 COMMITS = "_commits"
@@ -47,8 +53,9 @@ class IncompleteTableError(RuntimeError):
 @dataclass
 class Commit:
     version: int
-    partitions: dict[str, str]  # district folder name -> build id holding it
+    partitions: dict[str, str]  # folder of a district's slice -> build id holding it
     base: int | None = None  # the version this one updates; None for a full build
+    slices: int = 1  # slices per district
     notes: dict[str, str] = field(default_factory=dict)  # what else the commit publishes, by name
 
     def to_json(self) -> str:
@@ -78,6 +85,11 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
+    def match(self, folder: str, *pattern: str) -> list[str]:
+        """Paths below ``folder`` that fit a pattern, relative to it."""
+        found = self.fs.globStatus(self.path(folder, *pattern)) or []
+        return sorted("/".join(s.getPath().toString().split("/")[-len(pattern):]) for s in found)
+
     def read_text(self, *parts: str) -> str:
         stream = self.fs.open(self.path(*parts))
         try:
@@ -113,8 +125,8 @@ def _commits(fs: _FS, versions: list[int] | None = None) -> Iterator[Commit]:
     for version in reversed(_versions(fs) if versions is None else versions):
         try:
             doc = json.loads(fs.read_text(COMMITS, f"{version:020d}.json"))
-            yield Commit(doc["version"], doc["partitions"], doc.get("base"), doc.get("notes", {}))
-        except (ValueError, KeyError):
+            yield Commit(**doc)
+        except (ValueError, TypeError):
             continue
 
 
@@ -141,47 +153,58 @@ def new_build_id() -> str:
     return f"build={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
-def write_build(df: DataFrame, root: str, build_id: str) -> list[str]:
-    """Write ``df`` as a new build partitioned by district; return its district folder names.
+def slice_of(crime_id: Column, slices: int) -> Column:
+    """The slice of its district's crimes that a crime belongs to."""
+    return F.pmod(F.xxhash64(crime_id), F.lit(slices)).cast("int")
+
 
-    A ``rebalance`` hint lets adaptive execution split a district that holds
+def write_build(df: DataFrame, root: str, build_id: str, slices: int) -> list[str]:
+    """Write ``df`` as a new build partitioned by district and slice; return the folders of its slices.
+
+    A ``rebalance`` hint lets adaptive execution split a slice that holds
     a large share of the rows over several tasks while keeping files large.
     """
-    spark = df.sparkSession
     path = f"{root.rstrip('/')}/{build_id}"
     (
-        df.hint("rebalance", PARTITION_COLUMN)
+        df.withColumn("slice", slice_of(F.col("crimeId"), slices))
+        .hint("rebalance", PARTITION_COLUMN, "slice")
         .write.mode("errorifexists")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(PARTITION_COLUMN, "slice")
         .parquet(path)
     )
-    fs = _FS(spark, root)
+    fs = _FS(df.sparkSession, root)
     if not fs.exists(build_id, "_SUCCESS"):
         raise RuntimeError(f"build {path} finished without its _SUCCESS marker")
-    return sorted(n for n in fs.list_names(build_id) if n.startswith(f"{PARTITION_COLUMN}="))
+    return fs.match(build_id, f"{PARTITION_COLUMN}=*", "slice=*")
 
 
 def folder_district(folder: str) -> str:
-    """The district a partition folder holds ('districtName=a%20b' -> 'a b'; the NULL folder -> '')."""
+    """The district a folder holds ('districtName=a%20b/slice=0' -> 'a b'; the NULL folder -> '')."""
     from urllib.parse import unquote
 
-    value = folder.split("=", 1)[1]
+    value = folder.split("/", 1)[0].split("=", 1)[1]
     return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
+def folder_slice(folder: str) -> int:
+    """The slice a folder holds ('districtName=a%20b/slice=3' -> 3)."""
+    return int(folder.rsplit("=", 1)[1])
+
+
 def commit(spark: SparkSession, root: str, partitions: dict[str, str], base: Commit | None = None,
-           notes: dict[str, str] | None = None) -> Commit:
+           notes: dict[str, str] | None = None, slices: int = 1) -> Commit:
     """Record a new version of the table. Fails if another writer took the version first.
 
     An update names the commit it is based on, and fails if that is no longer
-    the newest one, so no other writer's changes are lost.
+    the newest one, so no other writer's changes are lost. It keeps that
+    one's number of slices.
     """
     fs = _FS(spark, root)
     versions = _versions(fs)
     if base is not None and (newest := next(_commits(fs, versions))).version != base.version:
         raise RuntimeError(f"{root} went from version {base.version} to {newest.version} during an update; repeat it")
     c = Commit((versions[-1] + 1) if versions else 1, dict(sorted(partitions.items())),
-               base.version if base else None, notes or {})
+               base.version if base else None, base.slices if base else slices, notes or {})
     fs.create_text(c.to_json(), COMMITS, f"{c.version:020d}.json")
     return c
 
@@ -207,6 +230,13 @@ def read_table(spark: SparkSession, root: str, commit_: Commit | None = None) ->
     return _read(spark, root, schemas.MERGED, commit_, False).select(*schemas.MERGED_COLUMNS)
 
 
-def read_stored(spark: SparkSession, root: str, commit_: Commit | None = None) -> DataFrame:
-    """All stored columns, pending outcome state included: merged columns plus ``_street``, ``_outcome``."""
-    return _read(spark, root, schemas.STORED, commit_, True).select(*schemas.STORED.fieldNames())
+def read_stored(spark: SparkSession, root: str, commit_: Commit | None = None,
+                folders: Collection[str] | None = None) -> DataFrame:
+    """All stored columns, pending outcome state included: merged columns plus ``_street``, ``_outcome``.
+
+    ``folders`` limits the read to some folders of the commit.
+    """
+    c = commit_ or latest_commit(spark, root)
+    if c and folders is not None:
+        c = replace(c, partitions={f: c.partitions[f] for f in folders})
+    return _read(spark, root, schemas.STORED, c, True).select(*schemas.STORED.fieldNames())

@@ -23,10 +23,10 @@ from beatwise.plans.upserts import upsert_entries
 from beatwise.sources import table_store
 
 
-def ensure_table(spark: SparkSession, target: str) -> None:
+def ensure_table(spark: SparkSession, target: str, slices: int = table_store.SLICES) -> None:
     """Create an empty committed table at ``target`` unless one is complete already."""
     if table_store.table_state(spark, target) != "complete":
-        ingest.ingest(spark.createDataFrame([], schemas.STORED), target, "resume")
+        ingest.ingest(spark.createDataFrame([], schemas.STORED), target, "resume", slices)
 
 
 def merge_entries_stream(street_stream: DataFrame | None, outcome_stream: DataFrame | None) -> DataFrame:
@@ -55,10 +55,15 @@ def start_merge_stream(
     checkpoint: str,
     name: str = "merged_crimes",
     available_now: bool = True,
+    slices: int = table_store.SLICES,
 ) -> StreamingQuery:
-    """Start the streaming merge into the table at ``target``; returns the running query."""
+    """Start the streaming merge into the table at ``target``; returns the running query.
+
+    A new table deals each district's crimes over ``slices``: the more, the less
+    of it a micro-batch rewrites.
+    """
     spark = (street_stream if street_stream is not None else outcome_stream).sparkSession
-    ensure_table(spark, target)
+    ensure_table(spark, target, slices)
     writer = (
         merge_entries_stream(street_stream, outcome_stream)
         .writeStream.queryName(name)

@@ -37,10 +37,11 @@ def test_delivery_equals_full_ingest_and_applies_once(spark, scratch_dir):
     got = _rows(spark, target)
     assert got["Z"]["lastOutcome"] == "Early" and got["Z"]["crimeType"] == "Robbery"
     assert got["A"]["lastOutcome"] == "Charged"
-    # Only the district holding changed crimes got a new folder.
-    shire = [f for f in first.partitions if table_store.folder_district(f) == "east shire"]
+    # Only the district holding changed crimes got new folders.
+    shire, vale = ({b for f, b in first.partitions.items() if table_store.folder_district(f) == name}
+                   for name in ("east shire", "north vale"))
     before = table_store.read_stored(spark, target)
-    assert shire and first.partitions[shire[0]] != first.partitions.get("districtName=north vale")
+    assert shire and vale and not shire & vale
     again = upserts.apply_delivery(spark, target, delivery)
     assert again.partitions == first.partitions
     assert _rows(spark, target) == got
@@ -85,3 +86,19 @@ def test_unreadable_commit_counts_as_absent(spark, scratch_dir):
     assert table_store.table_state(spark, str(target)) == "incomplete"
     ensure_table(spark, str(target))
     assert table_store.latest_commit(spark, str(target)).version == 2
+
+
+def test_an_update_reads_and_rewrites_only_the_slices_it_names(spark, scratch_dir, monkeypatch):
+    target = f"{scratch_dir}/t"
+    rows = street(spark, [{"crime_id": f"C{i}", "source_file": f} for i in range(60) for f in (VALE, SHIRE)])
+    ingest.ingest(feeds.merged_crimes(rows, outcomes(spark, []), keep_state=True), target, slices=16)
+    before = table_store.latest_commit(spark, target)
+    read = []
+    original = table_store.read_stored
+    monkeypatch.setattr(table_store, "read_stored", lambda *a: read.append(a[3]) or original(*a))
+    newer = feeds.typed_street(street(spark, [{"crime_id": "C7", "month": "2021-09", "source_file": SHIRE}]))
+    after = upserts.upsert_entries(spark, target, feed_entries(newer, None))
+    assert len({table_store.folder_slice(f) for folders in read for f in folders}) == 1
+    assert sum(after.partitions.get(f) != b for f, b in before.partitions.items()) <= 2
+    got = _rows(spark, target)
+    assert len(got) == 60 and got["C7"]["districtName"] == "east shire"
