@@ -39,14 +39,33 @@ TEMPLATES = {
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer.""",
-    "mit-name": "Released under the MIT License",
-    "apache-name": "Licensed under the Apache License",
-    "cc-name": "Licensed under CC BY",
+    "lgpl-notice": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License,
+        or (at your option) any later version.""",
+    "agpl-notice": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+    "mpl-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "cc0": """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+        rights to this software to the public domain worldwide.""",
+    "mit-name": "the MIT License",
+    "apache-name": "the Apache License",
+    "cc-by-name": "Licensed under CC BY",
+    "cc-by-sa-name": "Creative Commons Attribution ShareAlike",
+    "cc-by-nc-name": "Creative Commons Attribution NonCommercial",
     "gpl-name": "GNU General Public License",
+    "lgpl-name": "GNU Lesser General Public License",
+    "agpl-name": "GNU Affero General Public License",
+    "mpl-name": "Mozilla Public License",
 }
 
 #: Shortest run of template words that counts towards a span, and the share of a template that makes a license.
 LEAST_RUN, LEAST_COVER = 3, 0.5
+#: Templates of so few words are names: they stand whole or not at all.
+NAME_WORDS = 8
 
 
 def _tokens(text: str) -> list[int]:
@@ -155,7 +174,10 @@ class Scanner:
                 yield name, i + 1 - length, length, state.places[name] - length
 
     def chain(self, runs: list[tuple]) -> list[dict]:
-        """Per template, runs in template order joined into spans, with the share of the template they cover."""
+        """Per template, runs in template order joined into spans, with the share of the template they cover.
+
+        Notices share much of their wording, so a notice whose span lies over that of one that fits better is left out.
+        """
         best: dict[str, tuple] = {}
         for name in {r[0] for r in runs}:
             start = end = covered = at = 0
@@ -166,7 +188,13 @@ class Scanner:
                 covered += place + length - max(at, place)
                 end, at = first + length, place + length
                 best[name] = max(best.get(name, (0,)), (min(1.0, covered / self.size[name]), -start, end))
-        return [{"label": n, "start": -s, "end": e, "cover": c} for n, (c, s, e) in sorted(best.items())]
+        names = {n for n in best if self.size[n] <= NAME_WORDS}
+        kept = {n for n in names if best[n][0] == 1.0}
+        for n in sorted(best.keys() - names, key=lambda n: (-best[n][0], n)):
+            _, start, end = best[n]
+            if all(end <= -best[k][1] or best[k][2] <= -start for k in kept - names):
+                kept.add(n)
+        return [{"label": n, "start": -best[n][1], "end": best[n][2], "cover": best[n][0]} for n in sorted(kept)]
 
 
 PLACES = "array<struct<label: string, start: int, words: int>>"

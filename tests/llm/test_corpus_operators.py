@@ -109,6 +109,25 @@ def test_licence_template_is_chained_over_a_changed_word(spark):
     assert 0.9 < cover["mit"] < 1
 
 
+def test_license_names_stand_whole_and_only_the_fitting_notice_is_named(spark):
+    notices = {n: t for n, t in licenses.TEMPLATES.items() if len(plain(t)) > licenses.NAME_WORDS}
+    texts = {
+        "Licensed under the BSD terms": set(), "the film was released under the title": set(), "see the License": set(),
+        "(released under the MIT license)": {"mit-name"}, "GNU Lesser General Public License": {"lgpl-name"}}
+    docs = [(i, t) for i, t in enumerate([*texts, *notices.values()])]
+    found = by_id(licenses.find_licenses(spark.createDataFrame(docs, "doc_id int, text string")))
+    labels = [{s["label"] for s in found[i]["spans"] if s["cover"] >= licenses.LEAST_COVER} for i, _ in docs]
+    assert labels[: len(texts)] == list(texts.values())
+    assert [own & notices.keys() for own in labels[len(texts) :]] == [{n} for n in notices]
+    for i, text in docs:
+        # A whole name or notice stands where a plain search finds it first.
+        words = plain(text)
+        for s in found[i]["spans"]:
+            template = plain(licenses.TEMPLATES[s["label"]])
+            if s["cover"] == 1.0:
+                assert words[s["start"] : s["end"]] == template
+
+
 @pytest.mark.skipif(not os.path.exists(RANKS), reason="TOKENIZER_DIR names no folder with the rank file")
 def test_bpe_equals_the_public_library_and_decodes_to_the_text(docs, rows, empty):
     import tiktoken
