@@ -99,6 +99,17 @@ def merge_state(entries: DataFrame) -> DataFrame:
 PENDING_DISTRICT = "/pending"
 
 
+def merged_values(street: Column, outcome: Column) -> list[Column]:
+    """A crime's merged columns but its id, from its winning street row and outcome row."""
+    return [
+        street["districtName"].alias("districtName"),
+        street["latitude"].alias("latitude"),
+        street["longitude"].alias("longitude"),
+        street["crime_type"].alias("crimeType"),
+        F.when(outcome.isNotNull(), outcome["outcome_type"]).otherwise(street["last_outcome"]).alias("lastOutcome"),
+    ]
+
+
 def state_to_table(
     state: DataFrame, with_outcome_flag: bool = False, keep_state: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -112,16 +123,11 @@ def state_to_table(
     flag = [F.col("o").isNotNull().alias("hasOutcome")] if with_outcome_flag else []
     kept = [F.col("s").alias("_street"), F.col("o").alias("_outcome")] if keep_state else []
     rows = state if keep_state else state.where(F.col("s").isNotNull())
-    district = F.when(F.col("s").isNull(), F.lit(PENDING_DISTRICT)).otherwise(F.col("s.districtName"))
+    district, *values = merged_values(F.col("s"), F.col("o"))
     return rows.select(
         F.col("crime_id").alias("crimeId"),
-        district.alias("districtName"),
-        F.col("s.latitude").alias("latitude"),
-        F.col("s.longitude").alias("longitude"),
-        F.col("s.crime_type").alias("crimeType"),
-        F.when(F.col("o").isNotNull(), F.col("o.outcome_type"))
-        .otherwise(F.col("s.last_outcome"))
-        .alias("lastOutcome"),
+        F.when(F.col("s").isNull(), F.lit(PENDING_DISTRICT)).otherwise(district).alias("districtName"),
+        *values,
         *flag,
         *kept,
         *carry,

@@ -25,10 +25,12 @@ def _contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_word_counts(contexts: DataFrame) -> DataFrame:
     """word, occurrences (all appearances) and crimes (crimes whose context has the word)."""
-    per_crime = contexts.select("crime_id", F.explode(words("context")).alias("word")).groupBy(
-        "word", "crime_id").agg(F.count(F.lit(1)).alias("k"))
-    return per_crime.groupBy("word").agg(
-        F.sum("k").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("crimes"))
+    # Sorted, a word's repeats follow it, so each row tells by itself which of its words are new.
+    in_order = contexts.select(F.sort_array(words("context")).alias("words"))
+    marked = in_order.select(F.explode(F.transform("words", lambda w, i: F.struct(
+        w.alias("word"), F.when(w.eqNullSafe(F.get("words", i - 1)), 0).otherwise(1).alias("new")))).alias("w"))
+    return marked.groupBy(F.col("w.word").alias("word")).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("w.new").alias("crimes"))
 
 
 def context_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.functions.parsing import base_name, district_from_file
-from beatwise.operators.latest import feed_entries, merge_state, state_to_table
+from beatwise.operators.latest import feed_entries, merge_state, merged_values, state_to_table
 from beatwise.operators.lineage import cut_lineage
 from beatwise.plans import ingest
 from beatwise.plans.feeds import merged_crimes, typed_outcomes, typed_street
@@ -248,21 +248,24 @@ def _utc(text: str):
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
 
 
-def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """crimeId and change ('added' or 'changed') for crimes in ``after`` that are new or differ."""
-    cols = ["districtName", "latitude", "longitude", "crimeType", "lastOutcome"]
-    b = before.select("crimeId", *[F.col(c).alias(f"b_{c}") for c in cols], F.lit(True).alias("_was"))
-    j = after.join(b, "crimeId", "left")
-    same = [F.col(c).eqNullSafe(F.col(f"b_{c}")) for c in cols]
-    all_same = same[0]
-    for s in same[1:]:
-        all_same = all_same & s
-    change = F.when(F.col("_was").isNull(), "added").when(~all_same, "changed")
-    return j.select("crimeId", change.alias("change")).where(F.col("change").isNotNull())
+def snapshot_diff(street_reports: DataFrame, outcome_reports: DataFrame, t1, t2) -> DataFrame:
+    """crimeId and change of crimes that the merged table has at ``t2``: 'added' since ``t1``, or 'changed'.
+
+    Both states come out of one pass: a crime's winning rows are maxima, taken
+    over the rows received before each moment.
+    """
+    entries = feed_entries(typed_street(street_reports), typed_outcomes(outcome_reports), carry=["received_at"])
+    had, has = (F.col("received_at") < F.lit(t).cast("timestamp") for t in (t1, t2))
+    states = entries.where(had | has).groupBy("crime_id").agg(*(
+        F.max(F.when(known, F.col(part))).alias(f"{part}_{name}")
+        for name, known in (("before", had), ("after", has)) for part in ("s", "o")))
+    before, after = (F.struct(*merged_values(F.col(f"s_{name}"), F.col(f"o_{name}"))) for name in ("before", "after"))
+    change = F.when(F.col("s_before").isNull(), "added").when(~before.eqNullSafe(after), "changed")
+    return states.where(F.col("s_after").isNotNull()).select(
+        F.col("crime_id").alias("crimeId"), change.alias("change")).where(F.col("change").isNotNull())
 
 
 def snapshot_diff_job(spark: SparkSession, data_dir: str, t1: str = "2022-01-01 00:00:00",
                       t2: str = "2023-01-01 00:00:00") -> DataFrame:
     street, outcomes = tables.street_reports(spark, data_dir), tables.outcome_reports(spark, data_dir)
-    return snapshot_diff(merged_as_of(street, outcomes, _utc(t1)), merged_as_of(street, outcomes, _utc(t2)))
-
+    return snapshot_diff(street, outcomes, _utc(t1), _utc(t2))
