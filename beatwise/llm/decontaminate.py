@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatwise.operators.lineage import cut_lineage
+
 WINDOW, HEAD = 13, 3
 #: Windows that may be broadcast (a few hundred megabytes at most); beyond, they are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
@@ -92,8 +94,9 @@ def judge(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of `docs` that are not contaminated, unchanged; columns other than key and text are not looked at."""
     own = docs.select(F.struct("*").alias("row"), F.col(key).alias("_id"), F.col(text).alias("_text"))
-    found = find_benchmark_text(own, benchmark, "_id", "_text").select(
-        F.col("_id").alias("_key"), F.col("text_hash").alias("_hash"), covered(F.col("spans")).alias("_hit"))
+    # Few documents hold benchmark text. Once they are stored, Spark sees by their size that texts needn't be shuffled.
+    found = cut_lineage(find_benchmark_text(own, benchmark, "_id", "_text").select(
+        F.col("_id").alias("_key"), F.col("text_hash").alias("_hash"), covered(F.col("spans")).alias("_hit")))
     joined = own.withColumn("_text_hash", F.xxhash64("_text")).join(
         found, (F.col("_text_hash") == F.col("_hash")) & F.col("_id").eqNullSafe(F.col("_key")), "left")
     clean = F.col("_hit").isNull() | (F.col("_hit") * ONE_IN < F.size(normalized_words(F.col("_text"))))

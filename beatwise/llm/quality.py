@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatwise.operators.lineage import cut_lineage
+
 SPACE = r"[\x20\x09-\x0D]+"
 
 #: Fewest words, and the largest share of repeated words in percent, that any document may have.
@@ -149,5 +151,6 @@ def keep_good(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("l
     """
     own = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), *(
         F.col(c).alias(g) for c, g in zip(groups, ("lang", "source"))))
-    ranges = usual_ranges(measure(own))
-    return judge(measure(own), ranges).where("kept").select("row.*")
+    # Stored, texts are measured once, and Spark sees that the ranges are small and texts needn't be shuffled.
+    measured = cut_lineage(measure(own).drop("text"))
+    return judge(measured, cut_lineage(usual_ranges(measured))).where("kept").select("row.*")
