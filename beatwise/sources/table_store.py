@@ -20,7 +20,8 @@ stay on storage until an operator removes them.
 Commit files are written under another name and then renamed without
 overwriting, so a stop leaves no half-written commit and two writers racing
 for the same version cannot both win. All file-system calls go through the
-Hadoop ``FileSystem`` API and work on HDFS, object stores and local disks.
+Hadoop ``FileSystem`` API; the file system must rename atomically, as HDFS and
+local disks do.
 """
 
 from __future__ import annotations
