@@ -1,7 +1,7 @@
 """Log-probabilities of whole texts under a model learned from the rest of the corpus.
 
 Every byte of every text is predicted bit by bit by logistic context mixing (see `spelling`), with counts and weights
-from all training texts. A text's words are lower-cased and parted by one space each, as for the word counts that the
+from all training texts. Equal bytes after equal contexts are predicted once for many texts together. A text's words are lower-cased and parted by one space each, as for the word counts that the
 model is compared with.
 
 Texts are packed into blocks with a dictionary each, so only distinct words per block are exchanged, not tokens.
@@ -26,7 +26,7 @@ from beatwise.operators.lineage import cut_lineage
 #: Bytes of text in a block.
 BLOCK_BYTES = 8_000_000
 #: Words whose bytes are predicted at a time.
-PART_WORDS = 200_000
+PART_WORDS = 500_000
 #: Words' facts that a task gathers before it packs them by block.
 GATHERED = 250_000
 #: The token that ends every text; no word holds a line feed.
@@ -101,8 +101,8 @@ def _tokens(row: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(row.column("tokens")[0].as_py()), "<u4")
 
 
-def _stream(row: pa.RecordBatch, chosen: np.ndarray) -> Stream:
-    """The chosen texts of a block as bytes: each word with a space after it, and the end."""
+def _stream(row: pa.RecordBatch, chosen: np.ndarray) -> tuple[Stream, np.ndarray]:
+    """The chosen texts of a block as bytes, each word with a space after it, and the end; and the bytes' texts."""
     words = [w.encode() + b" " for w in row.column("word").flatten().to_pylist()]
     words[-1] = END.encode()
     words.append(bytes(ORDERS))
@@ -118,11 +118,11 @@ def _stream(row: pa.RecordBatch, chosen: np.ndarray) -> Stream:
     source += np.arange(len(source))
     data = np.frombuffer(b"".join(words), np.uint8)[source]
     at = np.flatnonzero(source < start[gap])
-    owner = np.repeat(np.repeat(chosen, sizes[chosen] + 2), length)[at]
-    return Stream(data, at, owner)
+    owner = np.repeat(np.repeat(chosen.astype(np.int32), sizes[chosen] + 2), length)[at]
+    return Stream.of(data, at), owner
 
 
-def _parts(row: pa.RecordBatch, chosen: list[int]) -> Iterator[Stream]:
+def _parts(row: pa.RecordBatch, chosen: list[int]) -> Iterator[tuple[Stream, np.ndarray]]:
     """Streams of a block's chosen texts, of about PART_WORDS words each, to bound memory."""
     chosen = np.array(chosen, np.int64)
     words = np.cumsum(row.column("sizes").flatten().to_numpy()[chosen])
@@ -136,7 +136,8 @@ def _training(batches: Iterator[pa.RecordBatch]) -> Iterator[Stream]:
     for batch in batches:
         for i in range(len(batch)):
             row = batch.slice(i, 1)
-            yield from _parts(row, [j for j, k in enumerate(row.column("keys").flatten().to_pylist()) if not held_out(k)])
+            learned = [j for j, k in enumerate(row.column("keys").flatten().to_pylist()) if not held_out(k)]
+            yield from (stream for stream, _ in _parts(row, learned))
 
 
 def _sum_arrays(blocks: DataFrame, work, shape: tuple[int, ...]) -> np.ndarray:
@@ -172,7 +173,7 @@ def learn_model(blocks: DataFrame) -> Speller:
         speller, size = Speller(counts=shared.value), 0
         for stream in streams:
             speller.learn(stream)
-            size += len(stream.at)
+            size += len(stream.place)
         return np.concatenate([[size], (speller.weights * size).ravel(), speller.corrected.ravel()])
 
     fitted = _sum_arrays(blocks, learn, (1 + (ORDERS + 1) * (ORDERS + 2 * STEPS),)).astype(float)
@@ -224,10 +225,12 @@ def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of `docs`: key, held_out, n_tokens, n_known, train_tokens, base_score and score.
+    """One row per row of `docs`: key, held_out, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte.
 
     Tokens are the words (white space apart, A-Z lower-cased) and one end. `base_score` is the log10 probability under
-    smoothed word counts, `score` that under the model. A null text has no words but an end.
+    smoothed word counts, `score` that under the model, and `bits_per_byte` the same as a code length. A null text has
+    no words but an end. Rows that share a key, and repeated rows, are scored and learned from one by one; a null key is
+    learned from; long texts are never cut.
     """
     blocks = cut_lineage(_blocks(docs, key, text))
     entries = blocks.select("block", F.posexplode(F.arrays_zip("word", "n")).alias("place", "e")).select("block", "place", "e.*")
@@ -246,7 +249,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     kind = blocks.schema["keys"].dataType.elementType.simpleString()
     return blocks.select("block", "keys", "sizes", "tokens", "word").join(answers, "block").mapInArrow(
         run, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-             "score double").withColumnRenamed("key", key)
+             "score double, bits_per_byte double").withColumnRenamed("key", key)
 
 
 def _score_block(row: pa.RecordBatch, total: int, distinct: int, speller: Speller) -> pa.RecordBatch:
@@ -268,11 +271,12 @@ def _score_block(row: pa.RecordBatch, total: int, distinct: int, speller: Spelle
             out[full] += np.add.reduceat(values[tokens], first[full])
         return out
 
-    score = np.zeros(len(size))
-    for stream in _parts(row, range(len(size))):
-        score += speller.log10(stream, len(size))
+    score, length = np.zeros(len(size)), np.zeros(len(size))
+    for stream, owner in _parts(row, range(len(size))):
+        score += np.bincount(owner, speller.log10(stream), minlength=len(size))
+        length += np.bincount(owner, minlength=len(size))
     return pa.RecordBatch.from_arrays([
         keys, pa.array([held_out(k) for k in keys.to_pylist()]), pa.array(size + 1, pa.int64()),
         pa.array(sums((counts > 0).astype(float)).astype(np.int64)), pa.array(np.full(len(size), total, np.int64)),
-        pa.array(sums(base)), pa.array(score),
-    ], ["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        pa.array(sums(base)), pa.array(score), pa.array(-score * np.log2(10) / length),
+    ], ["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])

@@ -14,33 +14,52 @@ import numpy as np
 
 #: Context lengths; places in the count table (its size bounds the model: 16 MB); steps of the correcting table.
 ORDERS, SLOTS, STEPS = 6, 1 << 21, 33
-#: Bytes handled at a time, bits per weight update, and the size of an update.
+#: Windows handled at a time, bits per weight update, and the size of an update.
 SPAN, BATCH, RATE = 1 << 15, 4096, 0.05
 _U = np.uint64
 
 
 @dataclass
 class Stream:
-    """Texts in one array, each after ORDERS zeros; `at` has the places of their bytes, `owner` the texts' numbers."""
-
-    data: np.ndarray
-    at: np.ndarray
-    owner: np.ndarray
-
-    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each of the eight bits of a span of bytes: table places (one row per order), the bits, and the owners."""
-        for start in range(0, len(self.at), SPAN):
-            at = self.at[start : start + SPAN]
-            byte, context, contexts = self.data[at].astype(_U), np.zeros(len(at), _U), []
+    """The different windows of some texts, a window being a byte and the ORDERS - 1 bytes before it.
+
+    A byte's prediction depends on its window alone, so each different window is predicted once. `windows` holds them
+    with the predicted byte lowest, `count` how often each occurs; `place` has the window of every byte.
+    """
+
+    windows: np.ndarray
+    count: np.ndarray
+    place: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, at: np.ndarray) -> Stream:
+        """The windows that end at the places `at` of `data`."""
+        every = np.zeros(len(at), _U)
+        for k in range(ORDERS):
+            every |= data[at - k].astype(_U) << _U(8 * k)
+        windows, place, count = np.unique(every, return_inverse=True, return_counts=True)
+        return cls(windows, count, place.astype(np.int32))
+
+    def mixed(self) -> Stream:
+        """The windows in an arbitrary but fixed order, so that neighbours have nothing in common."""
+        order = np.random.default_rng(0).permutation(len(self.windows))
+        return Stream(self.windows[order], self.count[order], self.place[:0])
+
+    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, slice]]:
+        """For each of the eight bits of a span of windows: table places (one row per order), the bits, and the span."""
+        for start in range(0, len(self.windows), SPAN):
+            own = slice(start, start + SPAN)
+            window = self.windows[own]
+            byte, context, contexts = window & _U(255), np.zeros(len(window), _U), []
             for k in range(ORDERS):
                 if k:
-                    context = (context + self.data[at - k] + _U(1)) * _U(0x9E3779B97F4A7C15)
+                    context = (context + ((window >> _U(8 * k)) & _U(255)) + _U(1)) * _U(0x9E3779B97F4A7C15)
                 contexts.append(context + _U(k * 0x632BE5AB))
-            hashed, node = np.array(contexts), np.ones(len(at), _U)
+            hashed, node = np.array(contexts), np.ones(len(window), _U)
             for b in range(7, -1, -1):
                 bit = (byte >> _U(b)) & _U(1)
                 places = ((hashed + node * _U(0xD6E8FEB86659FD93)) * _U(0xFF51AFD7ED558CCD)) >> _U(43)
-                yield places.view(np.int64), bit.view(np.int64), self.owner[start : start + SPAN]
+                yield places.view(np.int64), bit.view(np.int64), own
                 node = node * _U(2) + bit
 
 
@@ -53,8 +72,8 @@ def count_bits(streams: Iterator[Stream]) -> np.ndarray:
     counts = np.zeros((2, SLOTS), np.int64)
     flat = counts.reshape(-1)
     for stream in streams:
-        for places, bit, _ in stream.bits():
-            np.add.at(flat, (places + bit * SLOTS).reshape(-1), 1)
+        for places, bit, own in stream.bits():
+            np.add.at(flat, (places + bit * SLOTS).reshape(-1), np.tile(stream.count[own], ORDERS))
     return counts
 
 
@@ -76,37 +95,36 @@ class Speller:
 
         Each bit's own occurrence is taken out of the counts, so that a text is predicted as if it were new.
         """
-        for all_places, all_bits, _ in stream.bits():
+        stream = stream.mixed()
+        for all_places, all_bits, own in stream.bits():
             for a in range(0, len(all_bits), BATCH):
-                places, y = all_places[:, a : a + BATCH], all_bits[a : a + BATCH]
+                places, y, times = all_places[:, a : a + BATCH], all_bits[a : a + BATCH], stream.count[own][a : a + BATCH]
                 one = y.astype(np.float32)
                 zeros = np.maximum(self.counts[0][places] - (1 - one), 0)
                 ones = np.maximum(self.counts[1][places] - one, 0)
                 inputs = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
                 gate, odds = self._mix(inputs, zeros + ones)
-                self.corrected += np.bincount((y * (ORDERS + 1) + gate) * STEPS + _step(odds),
+                self.corrected += np.bincount((y * (ORDERS + 1) + gate) * STEPS + _step(odds), times,
                                               minlength=self.corrected.size).reshape(self.corrected.shape)
-                error = ((gate == np.arange(ORDERS + 1)[:, None]) * (one - _squash(odds))).astype(np.float32)
-                members = np.maximum(np.bincount(gate, minlength=ORDERS + 1), 1).astype(np.float32)
+                error = ((gate == np.arange(ORDERS + 1)[:, None]) * ((one - _squash(odds)) * times)).astype(np.float32)
+                members = np.maximum(np.bincount(gate, times, minlength=ORDERS + 1), 1).astype(np.float32)
                 self.weights += np.float32(RATE) * (error @ inputs.T) / members[:, None]
 
-    def log10(self, stream: Stream, texts: int) -> np.ndarray:
-        """The log10 probability of each of the stream's texts."""
-        out = np.zeros(texts)
+    def log10(self, stream: Stream) -> np.ndarray:
+        """The log10 probability of every byte of the stream."""
+        out = np.zeros(len(stream.windows))
         zeros, ones = self.counts
         # One look-up per context: its log-odds, and exactly zero only if it is unknown.
         table = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
         table[(table == 0) & (zeros > 0)] = np.float32(1e-9)
         total = self.corrected.sum(axis=0) + 20
-        for places, bit, owner in stream.bits():
+        for places, bit, own in stream.bits():
             inputs = table[places]
             gate, odds = self._mix(inputs, inputs)
             p, step = _squash(odds), _step(odds)
             p = (p + (self.corrected[1][gate, step] + 20 * p) / total[gate, step]) / 2
-            first = owner[0]
-            sums = np.bincount(owner - first, np.log10(np.where(bit == 1, p, 1 - p)))
-            out[first : first + len(sums)] += sums
-        return out
+            out[own] += np.log10(np.where(bit == 1, p, 1 - p))
+        return out[stream.place]
 
 
 def _step(odds: np.ndarray) -> np.ndarray:
