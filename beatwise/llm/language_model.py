@@ -29,6 +29,8 @@ BLOCK_BYTES = 8_000_000
 PART_WORDS = 500_000
 #: Words' facts that a task gathers before it packs them by block.
 GATHERED = 250_000
+#: Windows that a task gathers before it learns from them.
+GATHERED_WINDOWS = 4_000_000
 #: The token that ends every text; no word holds a line feed.
 END = "\n"
 
@@ -101,7 +103,7 @@ def _tokens(row: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(row.column("tokens")[0].as_py()), "<u4")
 
 
-def _stream(row: pa.RecordBatch, chosen: np.ndarray) -> tuple[Stream, np.ndarray]:
+def _stream(row: pa.RecordBatch, chosen: np.ndarray, placed: bool) -> tuple[Stream, np.ndarray]:
     """The chosen texts of a block as bytes, each word with a space after it, and the end; and the bytes' texts."""
     words = [w.encode() + b" " for w in row.column("word").flatten().to_pylist()]
     words[-1] = END.encode()
@@ -119,25 +121,33 @@ def _stream(row: pa.RecordBatch, chosen: np.ndarray) -> tuple[Stream, np.ndarray
     data = np.frombuffer(b"".join(words), np.uint8)[source]
     at = np.flatnonzero(source < start[gap])
     owner = np.repeat(np.repeat(chosen.astype(np.int32), sizes[chosen] + 2), length)[at]
-    return Stream.of(data, at), owner
+    return Stream.of(data, at, placed), owner
 
 
-def _parts(row: pa.RecordBatch, chosen: list[int]) -> Iterator[tuple[Stream, np.ndarray]]:
+def _parts(row: pa.RecordBatch, chosen: list[int], placed: bool = True) -> Iterator[tuple[Stream, np.ndarray]]:
     """Streams of a block's chosen texts, of about PART_WORDS words each, to bound memory."""
     chosen = np.array(chosen, np.int64)
     words = np.cumsum(row.column("sizes").flatten().to_numpy()[chosen])
     for own in np.split(chosen, np.flatnonzero(np.diff(words // PART_WORDS)) + 1):
         if len(own):
-            yield _stream(row, own)
+            yield _stream(row, own, placed)
 
 
 def _training(batches: Iterator[pa.RecordBatch]) -> Iterator[Stream]:
-    """The texts to learn from, some megabytes at a time."""
+    """The windows of the texts to learn from, those of many texts together."""
+    gathered, size = [], 0
     for batch in batches:
         for i in range(len(batch)):
             row = batch.slice(i, 1)
             learned = [j for j, k in enumerate(row.column("keys").flatten().to_pylist()) if not held_out(k)]
-            yield from (stream for stream, _ in _parts(row, learned))
+            for stream, _ in _parts(row, learned, placed=False):
+                gathered.append(stream)
+                size += len(stream.windows)
+                if size >= GATHERED_WINDOWS:
+                    yield Stream.together(gathered)
+                    gathered, size = [], 0
+    if gathered:
+        yield Stream.together(gathered)
 
 
 def _sum_arrays(blocks: DataFrame, work, shape: tuple[int, ...]) -> np.ndarray:
@@ -173,7 +183,7 @@ def learn_model(blocks: DataFrame) -> Speller:
         speller, size = Speller(counts=shared.value), 0
         for stream in streams:
             speller.learn(stream)
-            size += len(stream.place)
+            size += int(stream.count.sum())
         return np.concatenate([[size], (speller.weights * size).ravel(), speller.corrected.ravel()])
 
     fitted = _sum_arrays(blocks, learn, (1 + (ORDERS + 1) * (ORDERS + 2 * STEPS),)).astype(float)

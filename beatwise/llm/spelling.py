@@ -17,6 +17,7 @@ ORDERS, SLOTS, STEPS = 6, 1 << 21, 33
 #: Windows handled at a time, bits per weight update, and the size of an update.
 SPAN, BATCH, RATE = 1 << 15, 4096, 0.05
 _U = np.uint64
+_UNPLACED = np.zeros(0, np.int32)
 
 
 @dataclass
@@ -24,7 +25,7 @@ class Stream:
     """The different windows of some texts, a window being a byte and the ORDERS - 1 bytes before it.
 
     A byte's prediction depends on its window alone, so each different window is predicted once. `windows` holds them
-    with the predicted byte lowest, `count` how often each occurs; `place` has the window of every byte.
+    with the predicted byte lowest, `count` how often each occurs; `place` has the window of every byte, where asked for.
     """
 
     windows: np.ndarray
@@ -32,18 +33,28 @@ class Stream:
     place: np.ndarray
 
     @classmethod
-    def of(cls, data: np.ndarray, at: np.ndarray) -> Stream:
+    def of(cls, data: np.ndarray, at: np.ndarray, placed: bool = True) -> Stream:
         """The windows that end at the places `at` of `data`."""
         every = np.zeros(len(at), _U)
         for k in range(ORDERS):
             every |= data[at - k].astype(_U) << _U(8 * k)
-        windows, place, count = np.unique(every, return_inverse=True, return_counts=True)
-        return cls(windows, count, place.astype(np.int32))
+        if placed:
+            windows, place, count = np.unique(every, return_inverse=True, return_counts=True)
+            return cls(windows, count, place.astype(np.int32))
+        return cls(*np.unique(every, return_counts=True), _UNPLACED)
+
+    @classmethod
+    def together(cls, streams: list[Stream]) -> Stream:
+        """The windows of several streams, equal ones joined."""
+        every, count = (np.concatenate([getattr(s, part) for s in streams]) for part in ("windows", "count"))
+        order = np.argsort(every, kind="stable")
+        first = np.flatnonzero(np.diff(every[order], prepend=~every[order[:1]]))
+        return cls(every[order[first]], np.add.reduceat(count[order], first) if len(first) else count, _UNPLACED)
 
     def mixed(self) -> Stream:
         """The windows in an arbitrary but fixed order, so that neighbours have nothing in common."""
         order = np.random.default_rng(0).permutation(len(self.windows))
-        return Stream(self.windows[order], self.count[order], self.place[:0])
+        return Stream(self.windows[order], self.count[order], _UNPLACED)
 
     def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, slice]]:
         """For each of the eight bits of a span of windows: table places (one row per order), the bits, and the span."""
@@ -67,6 +78,13 @@ def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
 
+def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The log-odds of a one after so many zeros and ones; exactly zero only if nothing was seen."""
+    odds = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
+    odds[(odds == 0) & (zeros > 0)] = np.float32(1e-9)
+    return odds
+
+
 def count_bits(streams: Iterator[Stream]) -> np.ndarray:
     """Zeros and ones seen per table place."""
     counts = np.zeros((2, SLOTS), np.int64)
@@ -85,25 +103,26 @@ class Speller:
     weights: np.ndarray = field(default_factory=lambda: np.full((ORDERS + 1, ORDERS), 0.3, np.float32))
     corrected: np.ndarray = field(default_factory=lambda: np.zeros((2, ORDERS + 1, STEPS)))
 
-    def _mix(self, inputs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _mix(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of known contexts, and the mixed log-odds."""
-        gate = np.count_nonzero(known, axis=0)
-        return gate, np.einsum("ij,ji->i", self.weights[gate], inputs)
+        gate = np.count_nonzero(inputs, axis=0)
+        return gate, np.einsum("ij,ij->j", self.weights.T[:, gate], inputs)
 
     def learn(self, stream: Stream) -> None:
         """Fit the weights online, and note what came true at each mixed prediction.
 
         Each bit's own occurrence is taken out of the counts, so that a text is predicted as if it were new.
         """
+        # The log-odds of each table place without one zero, and without one one; exactly zero only if nothing is left.
+        tables = np.concatenate([_log_odds(np.maximum(self.counts[0] - 1, 0), self.counts[1]),
+                                 _log_odds(self.counts[0], np.maximum(self.counts[1] - 1, 0))])
         stream = stream.mixed()
         for all_places, all_bits, own in stream.bits():
             for a in range(0, len(all_bits), BATCH):
                 places, y, times = all_places[:, a : a + BATCH], all_bits[a : a + BATCH], stream.count[own][a : a + BATCH]
                 one = y.astype(np.float32)
-                zeros = np.maximum(self.counts[0][places] - (1 - one), 0)
-                ones = np.maximum(self.counts[1][places] - one, 0)
-                inputs = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
-                gate, odds = self._mix(inputs, zeros + ones)
+                inputs = tables[places + y * SLOTS]
+                gate, odds = self._mix(inputs)
                 self.corrected += np.bincount((y * (ORDERS + 1) + gate) * STEPS + _step(odds), times,
                                               minlength=self.corrected.size).reshape(self.corrected.shape)
                 error = ((gate == np.arange(ORDERS + 1)[:, None]) * ((one - _squash(odds)) * times)).astype(np.float32)
@@ -113,14 +132,11 @@ class Speller:
     def log10(self, stream: Stream) -> np.ndarray:
         """The log10 probability of every byte of the stream."""
         out = np.zeros(len(stream.windows))
-        zeros, ones = self.counts
-        # One look-up per context: its log-odds, and exactly zero only if it is unknown.
-        table = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
-        table[(table == 0) & (zeros > 0)] = np.float32(1e-9)
+        table = _log_odds(*self.counts)
         total = self.corrected.sum(axis=0) + 20
         for places, bit, own in stream.bits():
             inputs = table[places]
-            gate, odds = self._mix(inputs, inputs)
+            gate, odds = self._mix(inputs)
             p, step = _squash(odds), _step(odds)
             p = (p + (self.corrected[1][gate, step] + 20 * p) / total[gate, step]) / 2
             out[own] += np.log10(np.where(bit == 1, p, 1 - p))
