@@ -1,10 +1,10 @@
 """Near-duplicate documents by bottom-k sketches from one hash function.
 
 A document's sketch holds the smallest hashes of its word shingles. Runs of neighbouring values are the keys of
-inverted lists: documents that are alike share many runs, documents that share a passage share few. Each member
-of a list is paired with the list's most central documents, which joins most groups. Lists that still span several
-groups then have all pairs between those groups compared. Pairs whose sketches promise enough overlap are confirmed
-on the full shingle sets, and confirmed links are joined into groups.
+inverted lists: documents that are alike share many runs, documents that share a passage share few. Documents of a
+list whose sketches promise enough overlap belong to one family: each member is first compared with the list's most
+central documents, then the families that a list still spans with each other. Every text of a family is then sent to
+one place, where full shingle sets decide which documents are linked. No step puts out more links than it has documents.
 """
 
 from __future__ import annotations
@@ -23,19 +23,17 @@ from beatwise.llm.words import SPACED, Words, pieces, shingles, split_words
 from beatwise.operators.components import connected_components
 from beatwise.operators.lineage import cut_lineage
 
-#: Values in a sketch, and how many of them estimate a pair's similarity.
-SKETCH, ESTIMATE = 64, 32
+#: Values in a sketch.
+SKETCH = 64
 #: Neighbouring values in a key. Two sets with a similarity of 0.8 and 16 values or more between them always share a
 #: run of 4 when sketched whole, and miss one with a chance under one in a million when only 64 values are kept.
 #: Smaller sets share a run of 2, and sets under 5 values are alike only when equal.
 RUN, SHORT_RUN, SMALL_SET, EQUAL_ONLY = 4, 2, 20, 5
-#: How far below the threshold the estimate may lie: over four standard deviations.
-SLACK = 0.27
 #: The chance that the sketches of two sets at the threshold share too few values to be compared in full.
 LOSS = 1e-6
-#: Documents of each list that all its members are compared with first; members on each side, sketch values, and pairs
-#: of texts that are compared at a time.
-CENTRES, BLOCK, COLUMNS, CELL = 3, 500, 4096, 2000
+#: Documents of each list or large family that all its members are compared with first; sketches on each side and values
+#: that are compared at a time; shingles that are compared in one place.
+CENTRES, BLOCK, COLUMNS, PLACE = 3, 500, 4096, 500_000
 
 
 def _sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -131,12 +129,12 @@ def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def remaining(shared: DataFrame, sketches: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs (id, centre) of different groups that share a list, if their sketches promise enough overlap.
+    """Pairs (id, centre) that join different groups of a list, if their sketches promise enough overlap.
 
-    `groups` has (id, component) for documents that are linked already. Members outside a list's largest group are
-    compared with all its members, in blocks; a pair that shares several lists is compared in the first of them only.
+    `groups` has (id, component) for documents that are joined already. Members outside a list's largest group are
+    compared with all its members, in blocks; each block gives only as many pairs as it joins groups.
     """
-    # In shorter lists every pair has been compared with a centre.
+    # In shorter lists every pair holds a centre.
     placed = shared.where(F.col("members") > CENTRES + 1).join(groups, "id", "left").select(
         "run", "id", "members", F.coalesce("component", "id").alias("component"))
     lists = placed.groupBy("run", "component").agg(F.count("*").alias("n")).groupBy("run").agg(
@@ -146,17 +144,16 @@ def remaining(shared: DataFrame, sketches: DataFrame, groups: DataFrame, thresho
     every, outside = blocks(F.col("members")), blocks(F.col("members") - F.col("largest"))
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     numbers = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    kept = ["run", "id", "component", "sketch", (F.col("component") == F.col("main")).alias("inside")]
+    kept = ["run", "id", "component", "sketch"]
     left = opened.where("component != main").select(*kept, F.lit(True).alias("left"), own(outside).alias("i"), numbers(every).alias("j"))
     right = opened.select(*kept, F.lit(False).alias("left"), own(every).alias("j"), numbers(outside).alias("i"))
     least = least_common(threshold)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, component = (table.column(c).to_numpy() for c in ("id", "component"))
-        side, inside = (table.column(c).to_numpy() for c in ("left", "inside"))
+        side, column = table.column("left").to_numpy(), table.column("id")
         a, b = np.flatnonzero(side), np.flatnonzero(~side)
-        pairs = np.zeros((2, 0), np.int64)
+        pairs = []
         if len(a) and len(b):
             lists = table.column("sketch").combine_chunks()
             ends = lists.offsets.to_numpy()
@@ -164,57 +161,97 @@ def remaining(shared: DataFrame, sketches: DataFrame, groups: DataFrame, thresho
             sets = [values[x:y] for x, y in zip(ends[:-1], ends[1:])]
             size = np.diff(ends)
             enough = _common([sets[x] for x in a], [sets[x] for x in b]) >= least[np.maximum.outer(size[a], size[b])]
-            enough &= (component[a][:, None] != component[b]) & (inside[b] | (ids[a][:, None] > ids[b]))
-            if enough.any():
-                run = np.int64(table.column("run")[0].as_py())
-                earlier = [np.unique(r[r.view(np.int64) < run]) for r in (_runs(x, len(x)) for x in sets)]
-                enough &= _common([earlier[x] for x in a], [earlier[x] for x in b]) == 0
-            x, y = np.nonzero(enough)
-            pairs = np.stack([a[x], b[y]])
-        column = table.column("id")
-        return pa.table({"id": column.take(pa.array(pairs[0])), "centre": column.take(pa.array(pairs[1]))})
+            _, group = np.unique(table.column("component").to_numpy(), return_inverse=True)
+            for x, near in zip(a.tolist(), enough):
+                near = b[near]
+                found, first = np.unique(group[near], return_index=True)
+                joined = found != group[x]
+                if joined.any():
+                    pairs += [(x, y) for y in near[first[joined]].tolist()]
+                    group[np.isin(group, found)] = group[x]
+        left, right = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"id": column.take(pa.array(left)), "centre": column.take(pa.array(right))})
 
     kind = shared.schema["id"].dataType.simpleString()
     found = left.unionByName(right).groupBy("run", "i", "j").applyInArrow(compare, f"id {kind}, centre {kind}")
     return found.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct()
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """Similarity of two sets from the smallest values of their union, which both sketches show completely."""
-    a, b = F.slice(a, 1, ESTIMATE), F.slice(b, 1, ESTIMATE)
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, ESTIMATE)
-    both = F.array_intersect(F.array_intersect(union, a), b)
-    return F.size(both) / F.size(union)
+def promising(a: Column, b: Column, threshold: float) -> Column:
+    """Whether two sketches share enough values for their sets to be compared in full."""
+    least = F.array(*(F.lit(int(n)) for n in least_common(threshold)))
+    return F.size(F.array_intersect(a, b)) >= F.get(least, F.greatest(F.size(a), F.size(b)))
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, threshold: float, size: int = 3) -> DataFrame:
-    """The pairs whose full shingle sets have a Jaccard similarity of `threshold` or more.
+def _linked(sets: list[np.ndarray], share: int) -> np.ndarray:
+    """For each set the first one that it is linked with, directly or through others."""
+    size, group = np.array([len(s) for s in sets]), np.arange(len(sets))
+    for start in range(0, len(sets), BLOCK):
+        common = _common(sets[start : start + BLOCK], sets[start:]).astype(np.int64)
+        union = np.add.outer(size[start : start + BLOCK], size[start:]) - common
+        for near in (common > 0) & (100 * common >= share * union):
+            found = np.unique(group[start:][near])
+            if len(found) > 1:
+                group[np.isin(group, found)] = found[0]
+    return group
 
-    `docs` has (id, text). Pairs are dealt over a grid by both ends, so that a text with very many partners is sent
-    once per cell and not once per pair, and no task holds all of them.
-    """
-    kind = docs.schema["id"].dataType.simpleString()
-    side = math.ceil(math.sqrt(max(pairs.count(), 1) / CELL))
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(side))
-    dealt = pairs.select("id", "centre", (place("id") * side + place("centre")).alias("cell"))
-    needed = dealt.select("id", "cell").union(dealt.select("centre", "cell")).distinct()
-    share = round(threshold * 100)
-
-    def run(own: pa.Table, texts: pa.Table) -> pa.Table:
-        sets = {}
-        for batch in texts.combine_chunks().to_batches():
-            for part in pieces(batch):
-                sets.update(zip(part.column("key").to_pylist(), _sets(split_words(part.column("text"), SPACED, lower=True), size)))
-        links = []
-        for a, b in zip(own.column("id").to_pylist(), own.column("centre").to_pylist()):
-            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            if common and 100 * common >= share * (len(sets[a]) + len(sets[b]) - common):
-                links.append((a, b))
-        columns = list(zip(*links)) or [(), ()]
-        return pa.table([pa.array(c, own.schema.field("id").type) for c in columns], ["src", "dst"])
 
-    texts = needed.join(docs, "id").select(F.col("cell").alias("at"), F.col("id").alias("key"), F.col("text").alias("text"))
-    return dealt.groupBy("cell").cogroup(texts.groupBy("at")).applyInArrow(run, f"src {kind}, dst {kind}")
+def _links(members: DataFrame, docs: DataFrame, threshold: float, size: int) -> DataFrame:
+    """(src, dst) that join the linked documents of each family; `members` has (place, component, id)."""
+    kind, share = docs.schema["id"].dataType.simpleString(), round(threshold * 100)
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = []
+        for batch in table.select(["text"]).combine_chunks().to_batches():
+            for part in pieces(batch):
+                sets += _sets(split_words(part.column("text"), SPACED, lower=True), size)
+        _, family = np.unique(table.column("component").to_numpy(), return_inverse=True)
+        order = np.argsort(family, kind="stable")
+        src, dst = [], []
+        for own in np.split(order, np.flatnonzero(np.diff(family[order])) + 1):
+            first = own[_linked([sets[i] for i in own], share)]
+            src.append(own[first != own])
+            dst.append(first[first != own])
+        ids = table.column("id")
+        return pa.table({"src": ids.take(pa.array(np.concatenate(src))), "dst": ids.take(pa.array(np.concatenate(dst)))})
+
+    return members.join(docs, "id").select("place", "component", "id", "text").groupBy("place").applyInArrow(
+        run, f"src {kind}, dst {kind}")
+
+
+def confirm(families: DataFrame, docs: DataFrame, threshold: float, size: int = 3) -> DataFrame:
+    """(id, component) for documents whose full shingle sets have a Jaccard similarity of `threshold` or more.
+
+    `families` has (id, component, n_shingles, weight) and `docs` (id, text). Small families share places. A large one is
+    dealt over several, its documents of most weight going to each; only if that leaves it in several groups are
+    those outside the largest group compared with all others.
+    """
+    parts = families.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PLACE).alias("parts"))
+    dealt = cut_lineage(families.join(parts, "component"))
+    small, large = dealt.where("parts = 1"), dealt.where("parts > 1")
+    places = math.ceil((small.agg(F.sum("n_shingles")).first()[0] or 1) / PLACE)
+    part = lambda n: F.pmod(F.xxhash64("id"), n).cast("long")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    place = lambda *own: F.concat_ws("/", *own).alias("place")
+    order = Window.partitionBy("component").orderBy(F.desc("weight"), "id")
+    central = large.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CENTRES)
+    first = small.select(place(F.pmod(F.xxhash64("component"), F.lit(places))), "component", "id").unionByName(
+        large.select("component", "id", part(F.col("parts")).alias("part")).union(
+            central.select("component", "id", every(F.col("parts")))).distinct().select(
+            place("component", "part"), "component", "id"))
+    links = cut_lineage(_links(first, docs, threshold, size))
+    groups = _join_groups(links)
+    if not large.take(1):
+        return groups
+    placed = large.join(groups.withColumnRenamed("component", "own"), "id", "left").withColumn("own", F.coalesce("own", "id"))
+    sizes = placed.groupBy("component", "own").agg(F.sum("n_shingles").alias("n"))
+    main = sizes.groupBy("component").agg(F.max_by("own", F.struct("n", "own")).alias("main"),
+                                          F.ceil((F.sum("n") - F.max("n")) / PLACE).alias("outer")).where("outer > 0")
+    opened = placed.join(main, "component")
+    pairs = opened.where("own != main").select("component", "id", part(F.col("outer")).alias("i"), every(F.col("parts")).alias("j")).union(
+        opened.select("component", "id", every(F.col("outer")), part(F.col("parts")))).distinct()
+    more = cut_lineage(_links(pairs.select(place("component", "i", "j"), "component", "id"), docs, threshold, size))
+    return _join_groups(links.union(more)) if more.take(1) else groups
 
 
 def _join_groups(links: DataFrame) -> DataFrame:
@@ -237,15 +274,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     shared = cut_lineage(inverted_lists(chosen))
     pairs = candidates(shared)
     brief = chosen.groupBy("id").agg(F.first("sketch").alias("sketch"))
-    likely = pairs.join(brief, "id").join(
+    likely = cut_lineage(pairs.join(brief, "id").join(
         brief.select(F.col("id").alias("centre"), F.col("sketch").alias("other")), "centre").where(
-        estimate(F.col("sketch"), F.col("other")) >= threshold - SLACK).select("id", "centre")
-    links = cut_lineage(confirm(cut_lineage(likely), own, threshold, size))
-    groups = _join_groups(links)
-    rest = cut_lineage(remaining(shared, brief, groups, threshold))
-    more = cut_lineage(confirm(rest, own, threshold, size))
+        promising(F.col("sketch"), F.col("other"), threshold)).select(F.col("id").alias("src"), F.col("centre").alias("dst")))
+    families = _join_groups(likely)
+    more = cut_lineage(remaining(shared, brief, families, threshold))
     if more.take(1):
-        groups = _join_groups(groups.select(F.col("id").alias("src"), F.col("component").alias("dst")).union(more))
+        families = _join_groups(families.select(F.col("id").alias("src"), F.col("component").alias("dst")).union(more))
+    weights = likely.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").agg(F.count("*").alias("weight"))
+    lengths = chosen.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    groups = confirm(families.join(lengths, "id").join(weights, "id", "left"), own, threshold, size)
     rooted = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "same", F.coalesce("component", "first").alias("component"))
     return sketches.join(rooted, "same", "left").select(
