@@ -227,7 +227,9 @@ def test_near_duplicate_groups_equal_brute_force(docs, rows, empty, size, thresh
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_large_group_of_borderline_copies_without_their_original(spark):
+@pytest.mark.parametrize("place", [near_duplicates.PLACE, 20_000])
+def test_large_group_of_borderline_copies_without_their_original(spark, monkeypatch, place):
+    monkeypatch.setattr(near_duplicates, "PLACE", place)  # the smaller one deals the family over several places
     rng = random.Random(3)
     original, texts = [f"w{j}" for j in range(300)], []
     for i in range(400):
