@@ -27,8 +27,10 @@ from beatwise.operators.lineage import cut_lineage
 SKETCH = 64
 #: Neighbouring values in a key. Two sets with a similarity of 0.8 and 16 values or more between them always share a
 #: run of 4 when sketched whole, and miss one with a chance under one in a million when only 64 values are kept.
-#: Smaller sets share a run of 2, and sets under 5 values are alike only when equal.
-RUN, SHORT_RUN, SMALL_SET, EQUAL_ONLY = 4, 2, 20, 5
+#: Smaller sets share a run of 2, and sets under 4 values are alike only when equal.
+RUN, SHORT_RUN, SMALL_SET, EQUAL_ONLY = 4, 2, 20, 4
+#: The least similarity for which this holds.
+LEAST_THRESHOLD = 0.8
 #: The chance that the sketches of two sets at the threshold share too few values to be compared in full.
 LOSS = 1e-6
 #: Documents of each list or large family that all its members are compared with first; sketches on each side and values
@@ -43,21 +45,17 @@ def _sets(words: Words, size: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles(hashes[a:b], min(size, b - a))) if b > a else hashes[:0]
 
 
-def _runs(values: np.ndarray, count: int) -> np.ndarray:
-    if count < EQUAL_ONLY:
-        return values[:0]
-    long = shingles(values, RUN)
-    return np.concatenate([long, shingles(values, SHORT_RUN)]) if count < SMALL_SET else long
-
-
-def _lists(arrays: list[np.ndarray], dtype, kind: pa.DataType) -> pa.Array:
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     flat = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64).astype(dtype), kind))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.astype(np.uint32).view(np.int32)))
 
 
 def sketch(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3) -> DataFrame:
-    """(id, n_shingles, same, sketch, runs) per document; equal shingle sets have equal `same`, null if empty."""
+    """(id, n_shingles, same, sketch) per document; equal shingle sets have equal `same`, null if empty.
+
+    A sketch keeps its values' order but only their lower 32 bits, which tell two documents' values apart well enough.
+    """
     own = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = own.schema["id"].dataType.simpleString()
 
@@ -68,16 +66,22 @@ def sketch(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), pa.array(map(len, sets), pa.int64()),
                     pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    _lists([s[:SKETCH] for s in sets], np.int64, pa.int64()),
-                    _lists([_runs(s[:SKETCH], len(s)) for s in sets], np.int64, pa.int64()),
-                ], ["id", "n_shingles", "same", "sketch", "runs"])
+                    _lists([s[:SKETCH] for s in sets]),
+                ], ["id", "n_shingles", "same", "sketch"])
+
+    return own.mapInArrow(run, f"id {kind}, n_shingles long, same binary, sketch array<int>")
+
 
-    return own.mapInArrow(run, f"id {kind}, n_shingles long, same binary, sketch array<long>, runs array<long>")
+def _runs(sketch: Column) -> Column:
+    """A hash for each run of neighbouring values."""
+    of = lambda n: F.transform(F.sequence(F.lit(1), F.size(sketch) - (n - 1)), lambda i: F.xxhash64(F.slice(sketch, i, n)))
+    return F.when(F.size(sketch) >= SMALL_SET, of(RUN)).when(
+        F.size(sketch) >= EQUAL_ONLY, F.concat(of(RUN), of(SHORT_RUN)))
 
 
 def inverted_lists(sketches: DataFrame) -> DataFrame:
     """(run, id, members) for every run that several documents hold."""
-    entries = sketches.select("id", F.explode(F.array_distinct("runs")).alias("run"))
+    entries = sketches.select("id", F.explode(F.array_distinct(_runs(F.col("sketch")))).alias("run"))
     lists = entries.groupBy("run").agg(F.count("*").alias("members")).where("members > 1")
     return entries.join(lists, "run")
 
@@ -157,7 +161,7 @@ def remaining(shared: DataFrame, sketches: DataFrame, groups: DataFrame, thresho
         if len(a) and len(b):
             lists = table.column("sketch").combine_chunks()
             ends = lists.offsets.to_numpy()
-            values = lists.values.to_numpy().view(np.uint64)
+            values = lists.values.to_numpy()
             sets = [values[x:y] for x, y in zip(ends[:-1], ends[1:])]
             size = np.diff(ends)
             enough = _common([sets[x] for x in a], [sets[x] for x in b]) >= least[np.maximum.outer(size[a], size[b])]
@@ -264,8 +268,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     """One row per row of `docs`: key, n_shingles, and component_id, the smallest key among all it is linked with.
 
     Words are lower-cased (A-Z) and parted by white space. Texts that are null or without words are linked with
-    nothing; rows that share a key count as one document, and a null key is a group of its own.
+    nothing; rows that share a key count as one document, and a null key is a group of its own. A `threshold` under
+    0.8 is an error, as such documents may share no key.
     """
+    if threshold < LEAST_THRESHOLD:
+        raise ValueError(f"threshold must be {LEAST_THRESHOLD} or more, not {threshold}")
     own = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketches = cut_lineage(sketch(own, "id", "text", size))
     # Equal sets are one class, so that very many copies meet in one count and not in pairs.

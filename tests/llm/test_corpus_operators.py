@@ -227,6 +227,15 @@ def test_near_duplicate_groups_equal_brute_force(docs, rows, empty, size, thresh
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_very_short_near_duplicates_are_linked_and_low_thresholds_refused(spark):
+    rows = [(1, "a b c d e f g"), (2, "a b c d e f"), (3, "a b c d e"), (4, "a b c d e f g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(docs, threshold=0.8))
+    assert [found[i]["component_id"] for i in (1, 2, 3, 4)] == [1, 1, 3, 1]  # 5, 4, 3 and 5 shingles
+    with pytest.raises(ValueError):
+        near_duplicates.near_duplicates(docs, threshold=0.7)
+
+
 @pytest.mark.parametrize("place", [near_duplicates.PLACE, 20_000])
 def test_large_group_of_borderline_copies_without_their_original(spark, monkeypatch, place):
     monkeypatch.setattr(near_duplicates, "PLACE", place)  # the smaller one deals the family over several places
