@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from beatwise.llm.words import SPACED, Words, pieces, shingles, split_words
 from beatwise.operators.components import connected_components
@@ -36,6 +37,9 @@ LOSS = 1e-6
 #: Documents of each list or large family that all its members are compared with first; sketches on each side and values
 #: that are compared at a time; shingles that are compared in one place.
 CENTRES, BLOCK, COLUMNS, PLACE = 3, 500, 4096, 500_000
+#: Documents that are listed for every task by a number each, so that no other texts are shuffled. Of more documents,
+#: the texts are found by a shuffle of all.
+MOST_LISTED = 5_000_000
 
 
 def _sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -223,6 +227,14 @@ def _links(members: DataFrame, docs: DataFrame, threshold: float, size: int) ->
         run, f"src {kind}, dst {kind}")
 
 
+def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that `members` may need."""
+    if members.count() > MOST_LISTED:
+        return docs
+    listed = members.select(F.xxhash64("id").alias("listed")).distinct()
+    return docs.join(F.broadcast(listed), F.xxhash64(docs["id"]) == listed["listed"], "left_semi")
+
+
 def confirm(families: DataFrame, docs: DataFrame, threshold: float, size: int = 3) -> DataFrame:
     """(id, component) for documents whose full shingle sets have a Jaccard similarity of `threshold` or more.
 
@@ -232,6 +244,7 @@ def confirm(families: DataFrame, docs: DataFrame, threshold: float, size: int =
     """
     parts = families.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PLACE).alias("parts"))
     dealt = cut_lineage(families.join(parts, "component"))
+    docs = _texts_of(dealt, docs)
     small, large = dealt.where("parts = 1"), dealt.where("parts > 1")
     places = math.ceil((small.agg(F.sum("n_shingles")).first()[0] or 1) / PLACE)
     part = lambda n: F.pmod(F.xxhash64("id"), n).cast("long")
@@ -277,7 +290,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     sketches = cut_lineage(sketch(own, "id", "text", size))
     # Equal sets are one class, so that very many copies meet in one count and not in pairs.
     classes = cut_lineage(sketches.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("first")))
-    chosen = sketches.join(classes.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi")
+    chosen = cut_lineage(sketches.join(classes.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi"))
     shared = cut_lineage(inverted_lists(chosen))
     pairs = candidates(shared)
     brief = chosen.groupBy("id").agg(F.first("sketch").alias("sketch"))
@@ -300,5 +313,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.85, size: int = 3) -> DataFrame:
     """The rows of `docs` whose key is the smallest of their group, unchanged."""
     found = near_duplicates(docs, key, text, threshold, size)
-    gone = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")).distinct()
+    gone = cut_lineage(found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")).distinct())
+    if isinstance(docs.schema[key].dataType, NumericType) and gone.count() <= MOST_LISTED:
+        gone = F.broadcast(gone)
     return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
