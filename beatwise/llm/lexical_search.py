@@ -53,19 +53,23 @@ def _halve(rows: np.ndarray) -> np.ndarray:
     return np.argsort(rows @ (one - other) / size, kind="stable")
 
 
-def build_tree(rows: np.ndarray, few: int) -> tuple[Group, np.ndarray]:
-    """A balanced tree over the rows, and the order in which they then stand."""
-    order = np.arange(len(rows))
+def _grow(rows: np.ndarray, order: np.ndarray, low: int, high: int, few: int) -> Group:
+    """The tree over the places low:high of `order`, which is put in the tree's order."""
+    if high - low <= few:
+        return Group(low, high, rows[order[low:high]].max(0))
+    order[low:high] = order[low:high][_halve(rows[order[low:high]])]
+    middle = (low + high) // 2
+    parts = _grow(rows, order, low, middle, few), _grow(rows, order, middle, high, few)
+    return Group(low, high, np.maximum(parts[0].most, parts[1].most), parts)
+
 
-    def grow(low: int, high: int) -> Group:
-        if high - low <= few:
-            return Group(low, high, rows[order[low:high]].max(0))
-        order[low:high] = order[low:high][_halve(rows[order[low:high]])]
-        middle = (low + high) // 2
-        parts = grow(low, middle), grow(middle, high)
-        return Group(low, high, np.maximum(parts[0].most, parts[1].most), parts)
+def build_tree(rows: np.ndarray, few: int) -> tuple[Group, np.ndarray]:
+    """A balanced tree over the rows, and the order in which they then stand.
 
-    return grow(0, len(rows)), order
+    Nothing keeps the rows once the caller lets go of them, so a long search holds one block at a time.
+    """
+    order = np.arange(len(rows))
+    return _grow(rows, order, 0, len(rows), few), order
 
 
 class Search:

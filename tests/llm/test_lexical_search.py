@@ -1,15 +1,17 @@
 """Ranked search against scoring every pair, and that whole batches are passed over."""
 
+import gc
 import math
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from beatwise.llm import lexical_search
-from beatwise.llm.lexical_search import Search, rank_documents
+from beatwise.llm.lexical_search import Search, build_tree, rank_documents
 
 TERMS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
@@ -88,3 +90,15 @@ def test_batches_of_pairs_are_ruled_out():
     for query, keys, scores in search.results():
         expected = np.lexsort((np.arange(3000), -everything[:, query]))[:5]
         assert list(keys) == list(expected) and list(scores) == list(everything[expected, query])
+
+
+def test_a_searched_block_is_let_go_at_once():
+    rows = np.random.default_rng(6).random((300, 40), np.float32)
+    held = weakref.ref(rows)
+    gc.disable()  # numpy's memory does not count towards a collection, so blocks that wait for one pile up
+    try:
+        build_tree(rows, 32)
+        del rows
+        assert held() is None
+    finally:
+        gc.enable()
