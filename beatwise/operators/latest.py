@@ -93,6 +93,12 @@ def merge_state(entries: DataFrame) -> DataFrame:
     return entries.groupBy("crime_id").agg(F.max("s").alias("s"), F.max("o").alias("o"))
 
 
+def stored_entries(stored: DataFrame) -> DataFrame:
+    """The merge entries (crime_id, s, o) behind rows of a stored table."""
+    return stored.select(
+        F.col("crimeId").alias("crime_id"), F.col("_street").alias("s"), F.col("_outcome").alias("o"))
+
+
 # District value under which a stored table keeps outcome state of ids that
 # have no street row yet. No real district name contains '/', because names
 # come from the last part of a file path.

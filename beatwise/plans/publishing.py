@@ -77,7 +77,7 @@ def publish(spark: SparkSession, table: str, root: str) -> table_store.Commit:
     A version that has been published is left as it is. A publication that
     stops on the way leaves the last edition in place and can be repeated.
     """
-    version = table_store.latest_commit(spark, table)
+    version = upserts.merge_waiting(spark, table)  # changes are counted as entries are merged
     if version is None:
         raise table_store.IncompleteTableError(f"no completed build at {table}")
     last = table_store.latest_commit(spark, root)

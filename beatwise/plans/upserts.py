@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.functions.parsing import base_name, district_from_file
-from beatwise.operators.latest import feed_entries, merge_state, merged_values, state_to_table
+from beatwise.operators.latest import feed_entries, merge_state, merged_values, state_to_table, stored_entries
 from beatwise.operators.lineage import cut_lineage
 from beatwise.plans import ingest
 from beatwise.plans.feeds import merged_crimes, typed_outcomes, typed_street
@@ -35,9 +35,33 @@ from beatwise.sources import csv_lines, table_store, tables
 WITHDRAWN_PATTERN = r"^2022-\d\d-kestmoor-metropolitan-"
 
 
-def _stored_entries(stored: DataFrame) -> DataFrame:
-    return stored.select(F.col("crimeId").alias("crime_id"), F.col("_street").alias("s"),
-                         F.col("_outcome").alias("o"))
+# Entries wait until they are so many times as large as the table. Each merge then makes it several
+# times larger, so a stream of any length rewrites little more than the final table.
+WAITING_SHARE = 3
+
+
+def add_entries(spark: SparkSession, target: str, entries: DataFrame) -> table_store.Commit:
+    """Add (crime_id, s, o) entries to the table at ``target`` without rewriting it for each few of them.
+
+    Readers see them at once. They are merged into the stored rows when much has gathered, or by the next upsert.
+    """
+    current = table_store.latest_commit(spark, target)
+    if current is None:
+        raise table_store.IncompleteTableError(f"no completed build at {target}")
+    folder = f"{records_folder(target)}/entries"
+    merge_state(entries).write.parquet(folder)
+    added = table_store.commit(spark, target, current.partitions, current, waiting=[*current.waiting, folder])
+    if table_store.waiting_share(spark, target, added) < WAITING_SHARE:
+        return added
+    return merge_waiting(spark, target)
+
+
+def merge_waiting(spark: SparkSession, target: str) -> table_store.Commit | None:
+    """Merge all waiting entries into the stored rows; return the newest commit."""
+    current = table_store.latest_commit(spark, target)
+    if current is None or not current.waiting:
+        return current
+    return upsert_entries(spark, target, spark.createDataFrame([], table_store.ENTRIES))
 
 
 def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, notes: dict[str, str] | None = None,
@@ -48,10 +72,15 @@ def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, notes:
     Crimes whose winning rows stay the same are left out of the rewrite.
     ``notes`` are published with the commit. ``replaced`` lists crime ids whose
     stored rows are given up: the entries alone then decide about them.
+    Entries that wait beside the table are merged, too.
     """
+    if replaced is not None:
+        merge_waiting(spark, target)
     current = table_store.latest_commit(spark, target)
     if current is None:
         raise table_store.IncompleteTableError(f"no completed build at {target}")
+    if current.waiting:
+        entries = entries.unionByName(table_store.read_waiting(spark, current))
     # The affected crimes' old rows and new winners are read several times (to find the
     # folders to rewrite, to write and to count them); they are kept in memory for the
     # length of the update, so each is computed once.
@@ -75,8 +104,8 @@ def _upsert(spark, target, current, entries, notes, replaced, cached):
     stored = table_store.read_stored(
         spark, target, current, [f for f in current.partitions if table_store.folder_slice(f) in named])
     old = keep(stored.join(ids.withColumnRenamed("crime_id", "crimeId"), "crimeId", "left_semi"))
-    new_state = merge_state(entries if replaced is not None else _stored_entries(old).unionByName(entries))
-    before = _stored_entries(old).select("crime_id", F.col("s").alias("s_before"), F.col("o").alias("o_before"))
+    new_state = merge_state(entries if replaced is not None else stored_entries(old).unionByName(entries))
+    before = stored_entries(old).select("crime_id", F.col("s").alias("s_before"), F.col("o").alias("o_before"))
     changed = keep(new_state.join(before, "crime_id", "full").where(
         ~F.col("s").eqNullSafe(F.col("s_before")) | ~F.col("o").eqNullSafe(F.col("o_before"))).select("crime_id", "s", "o"))
     changed_ids = changed.select(F.col("crime_id").alias("crimeId"))

@@ -12,7 +12,8 @@ A build is written by one Spark job. Only after that job has committed (Spark
 leaves ``_SUCCESS`` in the build folder) is a commit file created; it maps
 every slice folder of the table to the build that holds it, and names the
 folders of what its delivery left beside the table (quarantined lines, applied
-files, changed counts). Readers follow the newest commit, so they
+files, changed counts). It can also name merge entries that wait to be merged
+into the builds; readers of the table merge them in. Readers follow the newest commit, so they
 never see a half-written build, and a rebuild or a per-district update
 replaces the table in one step. Nothing is ever deleted: superseded builds
 stay on storage until an operator removes them.
@@ -37,6 +38,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise import schemas
+from beatwise.operators.latest import (
+    OUTCOME_STATE, STREET_STATE, merge_state, state_to_table, stored_entries,
+)
 
 PARTITION_COLUMN = "districtName"
 # Slices that each district's crimes are dealt over. An update of few crimes reads few of them, so a large
@@ -45,6 +49,7 @@ SLICES = 1
 # Partition of outcome state for ids without a street row yet (see operators.latest).
 PENDING_DISTRICT = "/pending"
 COMMITS = "_commits"
+ENTRIES = f"crime_id string, s {STREET_STATE}, o {OUTCOME_STATE}"
 
 
 class IncompleteTableError(RuntimeError):
@@ -58,6 +63,7 @@ class Commit:
     base: int | None = None  # the version this one updates; None for a full build
     slices: int = 1  # slices per district
     notes: dict[str, str] = field(default_factory=dict)  # what else the commit publishes, by name
+    waiting: list[str] = field(default_factory=list)  # folders of merge entries that no build holds yet
 
     def to_json(self) -> str:
         return json.dumps(vars(self), sort_keys=True)
@@ -91,6 +97,10 @@ class _FS:
         found = self.fs.globStatus(self.path(folder, *pattern)) or []
         return sorted("/".join(s.getPath().toString().split("/")[-len(pattern):]) for s in found)
 
+    def size(self, path: str) -> int:
+        """Bytes below a path."""
+        return self.fs.getContentSummary(self._Path(path)).getLength()
+
     def read_text(self, *parts: str) -> str:
         stream = self.fs.open(self.path(*parts))
         try:
@@ -166,13 +176,9 @@ def write_build(df: DataFrame, root: str, build_id: str, slices: int) -> list[st
     a large share of the rows over several tasks while keeping files large.
     """
     path = f"{root.rstrip('/')}/{build_id}"
-    (
-        df.withColumn("slice", slice_of(F.col("crimeId"), slices))
-        .hint("rebalance", PARTITION_COLUMN, "slice")
-        .write.mode("errorifexists")
-        .partitionBy(PARTITION_COLUMN, "slice")
-        .parquet(path)
-    )
+    own_slice = slice_of(F.col("crimeId"), slices)
+    rows = df.withColumn("slice", own_slice).hint("rebalance", PARTITION_COLUMN, "slice")
+    rows.write.mode("errorifexists").partitionBy(PARTITION_COLUMN, "slice").parquet(path)
     fs = _FS(df.sparkSession, root)
     if not fs.exists(build_id, "_SUCCESS"):
         raise RuntimeError(f"build {path} finished without its _SUCCESS marker")
@@ -193,7 +199,7 @@ def folder_slice(folder: str) -> int:
 
 
 def commit(spark: SparkSession, root: str, partitions: dict[str, str], base: Commit | None = None,
-           notes: dict[str, str] | None = None, slices: int = 1) -> Commit:
+           notes: dict[str, str] | None = None, slices: int = 1, waiting: Collection[str] = ()) -> Commit:
     """Record a new version of the table. Fails if another writer took the version first.
 
     An update names the commit it is based on, and fails if that is no longer
@@ -205,7 +211,7 @@ def commit(spark: SparkSession, root: str, partitions: dict[str, str], base: Com
     if base is not None and (newest := next(_commits(fs, versions))).version != base.version:
         raise RuntimeError(f"{root} went from version {base.version} to {newest.version} during an update; repeat it")
     c = Commit((versions[-1] + 1) if versions else 1, dict(sorted(partitions.items())),
-               base.version if base else None, base.slices if base else slices, notes or {})
+               base.version if base else None, base.slices if base else slices, notes or {}, list(waiting))
     fs.create_text(c.to_json(), COMMITS, f"{c.version:020d}.json")
     return c
 
@@ -228,13 +234,30 @@ def read_table(spark: SparkSession, root: str, commit_: Commit | None = None) ->
 
     Spark stores the district '' as its NULL partition; it comes back as ''.
     """
-    return _read(spark, root, schemas.MERGED, commit_, False).select(*schemas.MERGED_COLUMNS)
+    c = commit_ or latest_commit(spark, root)
+    if c and c.waiting:
+        entries = stored_entries(read_stored(spark, root, c)).unionByName(read_waiting(spark, c))
+        return state_to_table(merge_state(entries)).select(*schemas.MERGED_COLUMNS)
+    return _read(spark, root, schemas.MERGED, c, False).select(*schemas.MERGED_COLUMNS)
+
+
+def read_waiting(spark: SparkSession, commit_: Commit) -> DataFrame:
+    """The merge entries (crime_id, s, o) that the commit's builds don't hold yet."""
+    return spark.read.schema(ENTRIES).parquet(*commit_.waiting)
+
+
+def waiting_share(spark: SparkSession, root: str, commit_: Commit) -> float:
+    """How many times as large as the commit's builds its waiting entries are."""
+    fs = _FS(spark, root)
+    built = sum(fs.size(f"{fs.root}/{build}") for build in set(commit_.partitions.values()))
+    return sum(map(fs.size, commit_.waiting)) / max(1, built)
 
 
 def read_stored(spark: SparkSession, root: str, commit_: Commit | None = None,
                 folders: Collection[str] | None = None) -> DataFrame:
     """All stored columns, pending outcome state included: merged columns plus ``_street``, ``_outcome``.
 
+    Only what the builds hold, without waiting entries.
     ``folders`` limits the read to some folders of the commit.
     """
     c = commit_ or latest_commit(spark, root)

@@ -2,8 +2,9 @@
 
 Street and outcome rows arrive as streaming DataFrames (for example a file
 source over a landing folder). Each micro-batch is turned into merge entries
-and applied with the same max-merge upsert as batch deliveries, through
-``foreachBatch``. Because the merge is a ``max`` over rows, applying a batch
+and added to the table through ``foreachBatch``. Entries wait beside the stored
+rows, where readers see them, until enough have gathered to merge them with the
+same max-merge upsert as batch deliveries. Because the merge is a ``max`` over rows, applying a batch
 again after a restart gives the same table, and the order in which rows
 arrive never changes the result. No batch is ever skipped, so a stream that
 starts anew with another checkpoint loses nothing.
@@ -19,7 +20,7 @@ from beatwise import schemas
 from beatwise.operators.latest import feed_entries
 from beatwise.plans import ingest
 from beatwise.plans.feeds import typed_outcomes, typed_street
-from beatwise.plans.upserts import upsert_entries
+from beatwise.plans.upserts import add_entries
 from beatwise.sources import table_store
 
 
@@ -38,12 +39,7 @@ def merge_entries_stream(street_stream: DataFrame | None, outcome_stream: DataFr
 
 def _apply_batch(target: str):
     def apply(batch: DataFrame, epoch: int) -> None:
-        # Cache the micro-batch: the upsert reads it twice (its ids and its rows).
-        cached = batch.select("crime_id", "s", "o").persist()
-        try:
-            upsert_entries(batch.sparkSession, target, cached)
-        finally:
-            cached.unpersist()
+        add_entries(batch.sparkSession, target, batch.select("crime_id", "s", "o"))
 
     return apply
 
@@ -60,7 +56,7 @@ def start_merge_stream(
     """Start the streaming merge into the table at ``target``; returns the running query.
 
     A new table deals each district's crimes over ``slices``: the more, the less
-    of it a micro-batch rewrites.
+    of it a small update rewrites.
     """
     spark = (street_stream if street_stream is not None else outcome_stream).sparkSession
     ensure_table(spark, target, slices)

@@ -102,3 +102,18 @@ def test_an_update_reads_and_rewrites_only_the_slices_it_names(spark, scratch_di
     assert sum(after.partitions.get(f) != b for f, b in before.partitions.items()) <= 2
     got = _rows(spark, target)
     assert len(got) == 60 and got["C7"]["districtName"] == "east shire"
+
+
+def test_small_stream_batches_wait_instead_of_rewriting_the_table(spark, scratch_dir):
+    target = f"{scratch_dir}/t"
+    _table(spark, target, [{"crime_id": f"C{i}"} for i in range(500)], [{"crime_id": "Z", "outcome_type": "Early"}])
+    before, apply = table_store.latest_commit(spark, target), _apply_batch(target)
+    apply(feed_entries(feeds.typed_street(street(spark, [{"crime_id": "Z"}])), None), 0)
+    apply(feed_entries(None, feeds.typed_outcomes(outcomes(spark, [{"crime_id": "C7", "outcome_type": "Charged"}]))), 1)
+    after = table_store.latest_commit(spark, target)
+    assert after.partitions == before.partitions and len(after.waiting) == 2
+    got = _rows(spark, target)
+    assert len(got) == 501 and got["Z"]["lastOutcome"] == "Early" and got["C7"]["lastOutcome"] == "Charged"
+    merged = upserts.merge_waiting(spark, target)
+    assert not merged.waiting and merged.partitions != before.partitions
+    assert _rows(spark, target) == got
