@@ -35,11 +35,19 @@ from beatwise.sources import csv_lines, table_store, tables
 WITHDRAWN_PATTERN = r"^2022-\d\d-kestmoor-metropolitan-"
 
 
+# Up to so many crime ids are sent to every task that looks for them, so that the large tables aren't shuffled.
+FEW_IDS = 1_000_000
 # Entries wait until they are so many times as large as the table. Each merge then makes it several
 # times larger, so a stream of any length rewrites little more than the final table.
 WAITING_SHARE = 3
 
 
+def _few(ids: DataFrame) -> tuple[DataFrame, bool]:
+    """The ids, marked to be sent to every task if they are few, and whether they are."""
+    few = ids.limit(FEW_IDS + 1).count() <= FEW_IDS
+    return (F.broadcast(ids) if few else ids), few
+
+
 def add_entries(spark: SparkSession, target: str, entries: DataFrame) -> table_store.Commit:
     """Add (crime_id, s, o) entries to the table at ``target`` without rewriting it for each few of them.
 
@@ -97,7 +105,8 @@ def _upsert(spark, target, current, entries, notes, replaced, cached):
         cached.append(df.persist())
         return df
 
-    ids = entries.select("crime_id").distinct() if replaced is None else replaced
+    ids = keep(entries.select("crime_id").distinct()) if replaced is None else replaced
+    ids, few = _few(ids)
     slice_of = functools.partial(table_store.slice_of, slices=current.slices)
     named = {0} if current.slices == 1 else {
         r[0] for r in ids.select(slice_of(F.col("crime_id"))).distinct().collect()}
@@ -109,6 +118,7 @@ def _upsert(spark, target, current, entries, notes, replaced, cached):
     changed = keep(new_state.join(before, "crime_id", "full").where(
         ~F.col("s").eqNullSafe(F.col("s_before")) | ~F.col("o").eqNullSafe(F.col("o_before"))).select("crime_id", "s", "o"))
     changed_ids = changed.select(F.col("crime_id").alias("crimeId"))
+    changed_ids = F.broadcast(changed_ids) if few else changed_ids  # they are among the ids
     new_rows = state_to_table(changed.where(F.col("s").isNotNull() | F.col("o").isNotNull()), keep_state=True)
     old_rows = old.join(changed_ids, "crimeId", "left_semi")
     place = ["districtName", slice_of(F.col("crimeId"))]
@@ -119,7 +129,10 @@ def _upsert(spark, target, current, entries, notes, replaced, cached):
                  if (table_store.folder_district(f), table_store.folder_slice(f)) in affected]
     kept = table_store.read_stored(spark, target, current, rewritten).join(changed_ids, "crimeId", "left_anti")
     build = table_store.new_build_id()
-    folders = table_store.write_build(kept.unionByName(new_rows), target, build, current.slices)
+    if few:
+        folders = table_store.write_build(new_rows, target, build, current.slices, kept)
+    else:
+        folders = table_store.write_build(kept.unionByName(new_rows), target, build, current.slices)
     changes = f"{records_folder(target)}/changes"
     count_changes(old_rows, new_rows).write.parquet(changes)
     partitions = {f: b for f, b in current.partitions.items() if f not in set(rewritten)} | {f: build for f in folders}
@@ -236,8 +249,9 @@ def retract_files(spark: SparkSession, target: str, street_reports: DataFrame, o
     named = street_reports.select("crime_id", "source_file").unionByName(outcome_reports.select("crime_id", "source_file"))
     ids = cut_lineage(
         named.where(F.col("crime_id").isNotNull()).join(files, "source_file", "left_semi").select("crime_id").distinct())
+    wanted, _ = _few(ids)
     rest = [
-        feed.join(files, "source_file", "left_anti").join(ids, "crime_id", "left_semi")
+        feed.join(files, "source_file", "left_anti").join(wanted, "crime_id", "left_semi")
         for feed in (street_reports, outcome_reports)]
     folder = f"{records_folder(target)}/withdrawn"
     files.write.parquet(folder)

@@ -169,15 +169,20 @@ def slice_of(crime_id: Column, slices: int) -> Column:
     return F.pmod(F.xxhash64(crime_id), F.lit(slices)).cast("int")
 
 
-def write_build(df: DataFrame, root: str, build_id: str, slices: int) -> list[str]:
+def write_build(df: DataFrame, root: str, build_id: str, slices: int, kept: DataFrame | None = None) -> list[str]:
     """Write ``df`` as a new build partitioned by district and slice; return the folders of its slices.
 
+    ``kept`` are further rows, read from earlier builds. They stand together by
+    folder already and are written as they are read, without a shuffle.
+
     A ``rebalance`` hint lets adaptive execution split a slice that holds
     a large share of the rows over several tasks while keeping files large.
     """
     path = f"{root.rstrip('/')}/{build_id}"
     own_slice = slice_of(F.col("crimeId"), slices)
     rows = df.withColumn("slice", own_slice).hint("rebalance", PARTITION_COLUMN, "slice")
+    if kept is not None:
+        rows = rows.unionByName(kept.withColumn("slice", own_slice))
     rows.write.mode("errorifexists").partitionBy(PARTITION_COLUMN, "slice").parquet(path)
     fs = _FS(df.sparkSession, root)
     if not fs.exists(build_id, "_SUCCESS"):

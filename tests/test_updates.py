@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pytest
 from rows import lines, outcomes, street
 
 from beatwise.operators.latest import feed_entries
@@ -117,3 +118,14 @@ def test_small_stream_batches_wait_instead_of_rewriting_the_table(spark, scratch
     merged = upserts.merge_waiting(spark, target)
     assert not merged.waiting and merged.partitions != before.partitions
     assert _rows(spark, target) == got
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_updates_are_equal_whether_ids_are_few_or_many(spark, scratch_dir, monkeypatch, few):
+    monkeypatch.setattr(upserts, "FEW_IDS", few)
+    target = f"{scratch_dir}/t{few}"
+    _table(spark, target, [{"crime_id": "A"}, {"crime_id": "B"}, {"crime_id": "C", "source_file": SHIRE}], [])
+    newer = feeds.typed_street(street(spark, [{"crime_id": "B", "month": "2021-09", "source_file": SHIRE}]))
+    upserts.upsert_entries(spark, target, feed_entries(newer, None))
+    assert {k: r["districtName"] for k, r in _rows(spark, target).items()} == {
+        "A": "north vale", "B": "east shire", "C": "east shire"}
