@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -59,3 +60,17 @@ def test_learning_weighs_windows_by_how_often_they_occur():
     after.learn(streamed(text))
     assert after.corrected.sum() == 8 * len(text) and after.corrected.shape == (2, ORDERS + 1, STEPS)
     assert after.log10(streamed(text)).sum() > before.log10(streamed(text)).sum()
+
+
+def test_windows_take_few_bytes_of_memory_per_byte_of_text():
+    data = np.frombuffer(bytes(ORDERS) + b"the same words again and again " * 30_000, np.uint8)
+    inside = np.arange(ORDERS, len(data))
+    Stream.of(data, inside)  # loads what it needs
+    tracemalloc.start()
+    try:
+        stream = Stream.of(data, inside)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert stream.count.sum() == len(stream.place) == len(inside)
+    assert peak < 32 * len(data)
