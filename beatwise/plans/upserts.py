@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def add_entries(spark: SparkSession, target: str, entries: DataFrame) -> table_s
     if current is None:
         raise table_store.IncompleteTableError(f"no completed build at {target}")
     folder = f"{records_folder(target)}/entries"
-    merge_state(entries).write.parquet(folder)
+    entries.write.parquet(folder)
     added = table_store.commit(spark, target, current.partitions, current, waiting=[*current.waiting, folder])
     if table_store.waiting_share(spark, target, added) < WAITING_SHARE:
         return added
@@ -69,9 +70,24 @@ def merge_waiting(spark: SparkSession, target: str) -> table_store.Commit | None
     current = table_store.latest_commit(spark, target)
     if current is None or not current.waiting:
         return current
+    if table_store.waiting_share(spark, target, current) >= WAITING_SHARE:
+        return _merge_whole(spark, target, current)
     return upsert_entries(spark, target, spark.createDataFrame([], table_store.ENTRIES))
 
 
+def _merge_whole(spark: SparkSession, target: str, current: table_store.Commit) -> table_store.Commit:
+    """Write the whole table anew with its waiting entries; of many, there is no use in looking for unchanged slices."""
+    stored = table_store.read_stored(spark, target, current)
+    state = merge_state(stored_entries(stored).unionByName(table_store.read_waiting(spark, current)))
+    build = table_store.new_build_id()
+    folders = table_store.write_build(state_to_table(state, keep_state=True), target, build, current.slices)
+    partitions = {f: build for f in folders}
+    changes = f"{records_folder(target)}/changes"
+    merged = table_store.read_stored(spark, target, replace(current, partitions=partitions))
+    count_changes(stored, merged).write.parquet(changes)
+    return table_store.commit(spark, target, partitions, current, {"changes": changes})
+
+
 def upsert_entries(spark: SparkSession, target: str, entries: DataFrame, notes: dict[str, str] | None = None,
                    replaced: DataFrame | None = None) -> table_store.Commit:
     """Merge (crime_id, s, o) entries into the table at ``target`` and commit the result.

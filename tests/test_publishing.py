@@ -4,6 +4,7 @@ import pytest
 from compare import rows_of_spark
 from rows import lines, outcomes, street
 
+from beatwise.operators.latest import feed_entries
 from beatwise.plans import analytics, feeds, ingest, publishing, reports, upserts
 from beatwise.plans.report_counts import report_counts
 from beatwise.sources import table_store
@@ -67,6 +68,25 @@ def test_a_rebuild_is_counted_anew(spark, scratch_dir):
     _assert_current(spark, table, root)
 
 
+def test_many_waiting_entries_are_merged_in_one_write_and_counted(spark, scratch_dir, monkeypatch):
+    table, root = f"{scratch_dir}/t", f"{scratch_dir}/r"
+    _table(spark, table, [{"crime_id": "A"}], [{"crime_id": "Z"}])
+    publishing.publish(spark, table, root)
+
+    def search(*args):
+        raise AssertionError("unchanged slices were looked for")
+
+    monkeypatch.setattr(upserts, "upsert_entries", search)
+    monkeypatch.setattr(upserts, "WAITING_SHARE", 0)
+    newer = street(spark, [{"crime_id": c, "month": "2021-09", "crime_type": "Arson"} for c in "AZN"])
+    merged = upserts.add_entries(spark, table, feed_entries(feeds.typed_street(newer), None))
+    assert not merged.waiting
+    assert {r["crimeId"]: r["lastOutcome"] for r in ingest.load_table(spark, table).collect()} == {
+        "A": "Under investigation", "Z": "Closed", "N": "Under investigation"}
+    publishing.publish(spark, table, root)
+    _assert_current(spark, table, root)
+
+
 def test_a_stop_between_two_reports_leaves_the_last_edition(spark, scratch_dir, monkeypatch):
     table, root = f"{scratch_dir}/t", f"{scratch_dir}/r"
     _table(spark, table, [{"crime_id": c} for c in "ABC"])
