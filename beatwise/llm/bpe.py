@@ -23,18 +23,25 @@ from pyspark.sql import functions as F
 
 #: Unicode's white space; \s would add four control characters.
 _W = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Splits a text into the pieces that are encoded separately.
-SPLIT_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_W}\p{{L}}\p{{N}}]+|[{_W}]+(?![^{_W}])|[{_W}]+"
+
+
+def _pattern(letters: str, numbers: str) -> str:
+    """Splits a text into the pieces that are encoded separately, given the classes of letters and numbers."""
+    return (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{_W}{letters}{numbers}]+"
+            rf"|[{_W}]+(?![^{_W}])|[{_W}]+")
+
+
+SPLIT_PATTERN = _pattern(r"\p{L}", r"\p{N}")
 
 _SPLIT = regex.compile(SPLIT_PATTERN).findall
+#: The same pieces of a text that is ASCII throughout, found in half the time.
+_SPLIT_ASCII = re.compile(_pattern("A-Za-z", "0-9")).findall
 
-#: Parts of a text that can be split and encoded alone: no piece reaches over white space that other text follows.
-_PART = re.compile(rf"[{_W}]?[^{_W}]+|[{_W}]+(?![^{_W}])")
-#: A space that white space or the end follows; a text without any can be cut at every space.
-_WIDE_SPACE = re.compile(rf" (?![^{_W}])")
+#: Encoded pieces and prefixes that a worker remembers; then it starts to collect anew.
+REMEMBERED_PIECES, REMEMBERED_PREFIXES = 200_000, 400_000
 
-#: Encoded parts and pieces, and last tokens of prefixes, that a worker remembers; then it starts to collect anew.
-REMEMBERED_PARTS, REMEMBERED_PREFIXES = 200_000, 400_000
+#: Lengths of tokens that may end anywhere.
+SHORT = (2, 1)
 
 #: Prefixes up to this length are shared between pieces; a longer piece has a table of its own.
 SHARED_BYTES = 48
@@ -62,13 +69,19 @@ class Vocabulary:
         self.token = [b""] * (max(self.rank.values()) + 1)
         for token, rank in self.rank.items():
             self.token[rank] = token
-        self.longest = max(map(len, self.rank))
+        #: Each token's id as it stands in encoded texts.
+        self.packed = {token: struct.pack("<I", rank) for token, rank in self.rank.items()}
+        #: Lengths of the tokens that end with given three bytes, longest first, and those of shorter tokens.
+        self.lengths = {}
+        for token in sorted(self.rank, key=len):
+            known = self.lengths.get(token[-3:], SHORT)
+            if len(token) > known[0]:
+                self.lengths[token[-3:]] = (len(token), *known)
         self._edges: dict[int, tuple[list, list] | None] = {}
-        self._pieces = Remembered(self._encode_piece, REMEMBERED_PARTS)
-        self._parts = Remembered(self._encode_part, REMEMBERED_PARTS)
-        self._spaced = Remembered(lambda word: self._encode_part(f" {word}"), REMEMBERED_PARTS)
-        self._last = Remembered(self._last_token, REMEMBERED_PREFIXES)
-        self.pairs = Remembered(lambda pair: self.may_follow(pair >> 32, pair & 0xFFFFFFFF), REMEMBERED_PREFIXES)
+        self._pieces = Remembered(self._encode_piece, REMEMBERED_PIECES)
+        self._prefixes = Remembered(self._encode_prefix, REMEMBERED_PREFIXES)
+        #: Whether a token may follow another, by their packed ids; one id alone stands at the start.
+        self.pairs = Remembered(self._is_pair, REMEMBERED_PREFIXES)
 
     def merge(self, data: bytes, parts_left: int = 1) -> list[bytes]:
         """Plain BPE on the bytes of a token: join the neighbours of lowest rank, down to `parts_left` parts."""
@@ -123,40 +136,34 @@ class Vocabulary:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if _WIDE_SPACE.search(text):
-            return b"".join(map(self._parts.__getitem__, _PART.findall(text)))
-        first, *words = text.split(" ")
-        return self._encode_part(first) + b"".join(map(self._spaced.__getitem__, words))
-
-    def _encode_part(self, part: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, _SPLIT(part)))
+        split = _SPLIT_ASCII if text.isascii() else _SPLIT
+        return b"".join(map(self._pieces.__getitem__, split(text)))
 
     def _encode_piece(self, piece: str) -> bytes:
         """A piece that is itself a token is that token; others follow from their prefix table."""
         data = piece.encode()
-        whole = self.rank.get(data)
+        whole = self.packed.get(data)
         if whole is not None:
-            return struct.pack("<I", whole)
-        if len(data) > SHARED_BYTES:
-            ids = PrefixTable(self, data).ids()
-            return struct.pack(f"<{len(ids)}I", *ids)
-        ids = []
-        while data:
-            ids.append(self._last[data])
-            data = data[: -len(self.token[ids[-1]])]
-        return struct.pack(f"<{len(ids)}I", *ids[::-1])
-
-    def _last_token(self, data: bytes) -> int:
-        """The last token of `data`; of its prefixes, only those that a token follows are looked at."""
+            return whole
+        return PrefixTable(self, data).packed_ids() if len(data) > SHARED_BYTES else self._prefixes[data]
+
+    def _encode_prefix(self, data: bytes) -> bytes:
+        """The ids of `data`: its last token's behind those of the prefix before it."""
         if not data:
-            return -1
-        rank = self.rank.get
-        for begin in range(max(0, len(data) - self.longest), len(data)):
-            token = rank(data[begin:])
-            if token is not None and self.pairs[self._last[data[:begin]] << 32 | token]:
-                return token
+            return b""
+        packed = self.packed.get
+        for length in self.lengths.get(data[-3:], SHORT):
+            token = packed(data[-length:])
+            if token is not None and length <= len(data):
+                before = self._prefixes[data[:-length]]
+                if self.pairs[before[-4:] + token]:
+                    return before + token
         raise ValueError(f"the vocabulary has no token for byte {data[-1]}")
 
+    def _is_pair(self, ids: bytes) -> bool:
+        *before, token = struct.unpack(f"<{len(ids) // 4}I", ids)
+        return self.may_follow(before[0] if before else -1, token)
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that `encode` was given."""
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -167,7 +174,7 @@ class PrefixTable:
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b"") -> None:
         self.vocabulary, self.data = vocabulary, b""
-        self.last: list[int] = [-1]
+        self.last: list[bytes] = [b""]  # as packed ids
         self.append(data)
 
     def append(self, more: bytes) -> None:
@@ -175,11 +182,12 @@ class PrefixTable:
         start = len(self.data)
         data = self.data = self.data + more
         last = self.last
-        rank, pairs, longest = self.vocabulary.rank.get, self.vocabulary.pairs, self.vocabulary.longest
+        packed, pairs, lengths = self.vocabulary.packed.get, self.vocabulary.pairs, self.vocabulary.lengths.get
         for end in range(start + 1, len(data) + 1):
-            for begin in range(max(0, end - longest), end):
-                token = rank(data[begin:end])
-                if token is not None and pairs[last[begin] << 32 | token]:
+            for length in lengths(data[max(0, end - 3) : end], SHORT):
+                begin = end - length
+                token = packed(data[begin:end]) if begin >= 0 else None
+                if token is not None and pairs[last[begin] + token]:
                     break
             else:
                 raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
@@ -192,13 +200,16 @@ class PrefixTable:
         del self.last[start + 1 :]
         self.append(rest)
 
-    def ids(self) -> list[int]:
+    def packed_ids(self) -> bytes:
         """Follow the last tokens from the end to the start."""
         out, end = [], len(self.data)
         while end:
             out.append(self.last[end])
-            end -= len(self.vocabulary.token[out[-1]])
-        return out[::-1]
+            end -= len(self.vocabulary.token[int.from_bytes(out[-1], "little")])
+        return b"".join(reversed(out))
+
+    def ids(self) -> list[int]:
+        return np.frombuffer(self.packed_ids(), "<u4").tolist()
 
 
 @lru_cache(maxsize=2)

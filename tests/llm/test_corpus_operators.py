@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small texts, odd rows included. All texts are made up for the tests."""
 
+import base64
 import hashlib
 import math
 import os
@@ -331,3 +332,13 @@ def test_url_rules_and_models(spark):
     assert pick(1000)[:3] == pick(1001)[:3] == ("", "", None)
     assert (pick(1004)[3], pick(1005)[3]) == ("allow", "block")
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_bpe_splits_a_text_once_however_many_words_it_has(monkeypatch):
+    single_bytes = b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256))
+    split, texts = bpe._SPLIT, []
+    monkeypatch.setattr(bpe, "_SPLIT", lambda text: texts.append(text) or split(text))
+    text = "\u0436\u044b\u0444 caf\u00e9, 12 \u0449\u044a"
+    vocabulary = bpe.Vocabulary(single_bytes)
+    assert vocabulary.decode(vocabulary.encode(text)) == text.encode()
+    assert texts == [text]
