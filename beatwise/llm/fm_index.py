@@ -8,19 +8,30 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Start places of all suffixes in sorted order, by sorting on ever longer prefixes."""
-    rank, width = np.unique(text, return_inverse=True)[1].astype(np.int64), 1
-    while True:
-        after = np.zeros(len(text), np.int64)
-        after[: len(text) - width] = rank[width:] + 1
-        key = rank * (len(text) + 1) + after
-        order = np.argsort(key, kind="stable")
-        fresh = np.empty(len(text), np.int64)
-        fresh[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        rank, width = fresh, 2 * width
-        if len(text) == 0 or rank[order[-1]] == len(text) - 1 or width >= len(text):
-            return order
+def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
+    """Start places of all suffixes, sorted by at least their first `depth` symbols, which are numbers from 0 up.
+
+    Each round sorts by the ranks of several neighbouring prefixes at once, as many as fit in 63 bits.
+    """
+    rank, width, order = text.astype(np.int64), 1, np.zeros(0, np.int64)
+    while len(text):
+        bits = int(rank.max() + 1).bit_length()
+        joined = min(max(2, 63 // bits), -(-depth // width))
+        key = rank.copy()
+        for k in range(1, joined):
+            key <<= bits
+            key[: max(0, len(text) - k * width)] += rank[k * width :] + 1  # nothing comes before any symbol
+        order, width = np.argsort(key), width * joined
+        key = key[order]
+        fresh = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
+        if width >= depth or fresh[-1] == len(text) - 1:
+            break
+        rank[order] = fresh
+    return order
+
+
+#: The bits below each bit of a word.
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
 class BitVector:
@@ -34,32 +45,38 @@ class BitVector:
 
     def ones(self, end: np.ndarray) -> np.ndarray:
         """How many of the first `end` bits are set."""
-        low = (np.uint64(1) << (end & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[end >> 6] + np.bitwise_count(self.words[end >> 6] & low)
+        word = end >> 6
+        return self.before[word] + np.bitwise_count(self.words[word] & _BELOW[end & 63])
 
 
 class Index:
-    """Finds where sequences of numbers from 0 up stand in `text`."""
+    """Finds where sequences of up to `depth` numbers from 0 up stand in `text`."""
 
-    def __init__(self, text: np.ndarray) -> None:
-        self.order = suffix_order(text)
-        column = text[self.order - 1]
+    def __init__(self, text: np.ndarray, depth: int) -> None:
+        self.order = suffix_order(text, depth)
+        column = text[self.order - 1].astype(np.int32)
         symbols = int(text.max(initial=0)) + 1
         self.levels = []
         for shift in range(max(1, (symbols - 1).bit_length()) - 1, -1, -1):
-            bits = column >> shift & 1
-            self.levels.append((shift, BitVector(bits), int(len(bits) - bits.sum())))
-            column = np.concatenate([column[bits == 0], column[bits == 1]])
-        # Where each symbol's suffixes begin, less where the wavelet matrix puts its first occurrence.
-        smaller = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=symbols))])[:-1]
-        self.shift = smaller - self._walk(np.arange(symbols), np.zeros(symbols, np.int64))
-
-    def _walk(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
-        for shift, bits, zeros in self.levels:
-            ones = bits.ones(place)
-            place = np.where(symbol >> shift & 1, zeros + ones, place - ones)
-        return place
+            bits = (column >> shift & 1).astype(bool)
+            zeros = column[~bits]
+            self.levels.append((shift, BitVector(bits), len(zeros)))
+            column = np.concatenate([zeros, column[bits]])
+        #: Where each symbol's suffixes begin.
+        self.begin = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=symbols))])
+        # The same, less where the wavelet matrix puts the symbol's first occurrence.
+        fresh = np.flatnonzero(np.diff(column, prepend=-1))
+        self.shift = self.begin[:-1].copy()
+        self.shift[column[fresh]] -= fresh
+
+    def find(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranges of suffixes that start with `symbol`."""
+        return self.begin[symbol], self.begin[symbol + 1]
 
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of suffixes that start with `symbol` and go on as those in low:high do."""
-        return self._walk(symbol, low) + self.shift[symbol], self._walk(symbol, high) + self.shift[symbol]
+        for shift, bits, zeros in self.levels:
+            right = (symbol >> shift & 1).astype(bool)
+            before, upto = bits.ones(low), bits.ones(high)
+            low, high = np.where(right, zeros + before, low - before), np.where(right, zeros + upto, high - upto)
+        return low + self.shift[symbol], high + self.shift[symbol]

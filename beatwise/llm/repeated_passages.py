@@ -97,15 +97,15 @@ def first_holders(codes: np.ndarray, start: np.ndarray, size: np.ndarray, holder
     text = np.zeros(len(codes) + len(start), np.int64)
     place = start + np.arange(len(start))
     text[np.arange(len(codes)) + np.repeat(np.arange(len(start)), size)] = symbol
-    index = Index(text)
+    index = Index(text, WINDOW)
     windows = size - WINDOW + 1
     at = np.repeat(place - np.concatenate([[0], np.cumsum(windows)[:-1]]), windows) + np.arange(windows.sum())
     first = np.repeat(holder, windows)
-    open_, low, high = np.arange(len(at)), np.zeros(len(at), np.int64), np.full(len(at), len(text))
-    for k in range(WINDOW - 1, -1, -1):
-        low, high = index.extend(text[at[open_] + k], low, high)
+    open_, (low, high) = np.arange(len(at)), index.find(text[at + WINDOW - 1])
+    for k in range(WINDOW - 2, -1, -1):
         more = high - low > 1  # a single place can only be the window's own
         open_, low, high = open_[more], low[more], high[more]
+        low, high = index.extend(text[at[open_] + k], low, high)
     if len(open_):
         owner = np.append(np.repeat(holder, size + 1)[index.order], np.iinfo(np.int64).max)
         ranges, one, back = np.unique(low, return_index=True, return_inverse=True)

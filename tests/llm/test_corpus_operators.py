@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from beatwise.llm import (
     archives, bpe, decontaminate, language_model, licenses, near_duplicates, quality, repeated_passages, secrets, urls,
 )
+from beatwise.llm.fm_index import Index
 
 LOW = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
@@ -342,3 +343,18 @@ def test_bpe_splits_a_text_once_however_many_words_it_has(monkeypatch):
     vocabulary = bpe.Vocabulary(single_bytes)
     assert vocabulary.decode(vocabulary.encode(text)) == text.encode()
     assert texts == [text]
+
+
+def test_passage_index_sorts_no_further_than_a_window():
+    text = np.append(np.tile(np.arange(1, 4), 5000), 0)  # one repeat as long as the text
+    rounds, sort = [], np.argsort
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(np, "argsort", lambda *a, **k: rounds.append(1) or sort(*a, **k))
+        index = Index(text, 13)
+    assert len(rounds) <= 4
+    window = text[:13]
+    low, high = index.find(window[-1:])
+    for symbol in window[-2::-1]:
+        low, high = index.extend(np.array([symbol]), low, high)
+    found = np.sort(index.order[low[0] : high[0]])
+    assert found.tolist() == [i for i in range(len(text) - 12) if (text[i : i + 13] == window).all()]
