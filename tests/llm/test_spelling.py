@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from beatwise.llm.spelling import ORDERS, STEPS, Speller, Stream, count_bits
+from beatwise.llm.spelling import ORDERS, STEPS, Predicted, Speller, Stream, count_bits
 
 WRAP = (1 << 64) - 1
 
@@ -74,3 +74,21 @@ def test_windows_take_few_bytes_of_memory_per_byte_of_text():
         tracemalloc.stop()
     assert stream.count.sum() == len(stream.place) == len(inside)
     assert peak < 32 * len(data)
+
+
+def test_later_texts_use_what_was_predicted_before():
+    asked = []
+
+    class Counting(Speller):
+        def log10_of_windows(self, stream):
+            asked.extend(stream.windows.tolist())
+            return super().log10_of_windows(stream)
+
+    texts = [b"amber and birch\n", b"birch and cedar\n", b"amber and birch\n"]
+    speller = Counting(count_bits([streamed(b"".join(texts))]).astype(np.float32))
+    predicted = Predicted(speller)
+    for text in texts:
+        stream = Stream.together([streamed(text)])
+        found = predicted.log10(stream)
+        assert np.array_equal(found, Speller(speller.counts).log10_of_windows(stream))
+    assert len(asked) == len(set(asked))
