@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatwise.llm.words import pieces
+
 #: Unicode's white space; \s would add four control characters.
 _W = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -217,6 +219,14 @@ def _vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary(rank_file)
 
 
+def append_values(batches: Iterator[pa.RecordBatch], source: str, target: str, work) -> Iterator[pa.RecordBatch]:
+    """The rows with work(value) in binary column `target`, in small batches, so that few results are held at a time."""
+    for batch in batches:
+        for part in pieces(batch, source):
+            values = pa.array((work(x.as_py()) for x in part.column(source)), pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns, values], [*part.schema.names, target])
+
+
 def _map_column(df: DataFrame, source: str, target: str, rank_file: bytes, work) -> DataFrame:
     """Append binary column `target`, made from `source` by work(vocabulary, value); it replaces one of that name."""
     df = df.drop(target) if target != source else df
@@ -224,9 +234,7 @@ def _map_column(df: DataFrame, source: str, target: str, rank_file: bytes, work)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(rank_file)
-        for batch in batches:
-            values = pa.array((work(vocabulary, x.as_py()) for x in batch.column(source)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, target])
+        return append_values(batches, source, target, lambda value: work(vocabulary, value))
 
     return df.mapInArrow(run, schema)
 

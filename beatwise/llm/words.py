@@ -67,8 +67,8 @@ class Words:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' UTF-8 bytes in one array, and the offsets that part them; a null text is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """All texts' UTF-8 bytes (or binary values) in one array, and the offsets that part them; a null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)

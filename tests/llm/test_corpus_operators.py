@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from beatwise.llm import (
     archives, bpe, decontaminate, language_model, licenses, near_duplicates, quality, repeated_passages, secrets, urls,
 )
 from beatwise.llm.fm_index import Index
+from beatwise.llm.words import PIECE_BYTES
 
 LOW = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
@@ -358,3 +360,13 @@ def test_passage_index_sorts_no_further_than_a_window():
         low, high = index.extend(np.array([symbol]), low, high)
     found = np.sort(index.order[low[0] : high[0]])
     assert found.tolist() == [i for i in range(len(text) - 12) if (text[i : i + 13] == window).all()]
+
+
+def test_tokens_are_handed_on_in_small_batches():
+    texts = ["x" * 300_000, None, "", "öl" * 100_000] * 8
+    for kind, values in ((pa.string(), texts), (pa.binary(), [t and t.encode() for t in texts])):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(values, kind)], ["id", "value"])
+        found = list(bpe.append_values(iter([batch]), "value", "size", lambda v: str(len(v or "")).encode()))
+        assert max(b.column("value").nbytes for b in found) < 1.1 * PIECE_BYTES
+        assert [x for b in found for x in b.column("id").to_pylist()] == list(range(len(texts)))
+        assert [int(x) for b in found for x in b.column("size").to_pylist()] == [len(v or "") for v in values]
